@@ -1,0 +1,46 @@
+"""The per-receipt-id state step run inside Spark's Python workers.
+
+Kept free of package imports and shipped with the task by value, so
+executors need only pandas, not this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+EVENT_COLUMNS = ["kind", "id", "status", "version", "prev_status", "prev_version", "reason"]
+
+
+def step(key, batches, state):
+    """Fold one id's new rows into its state; emit change and quarantine events.
+
+    State is (status, version): 'ok' with the one agreed version, or
+    'conflict'. Rows missing a required value never enter the state.
+    """
+    (rid,) = key
+    status, version = state.get if state.exists else (None, None)
+    prev = (status, version)
+    events = []
+    for pdf in batches:
+        for valid, v in zip(pdf["_valid"], pdf["_version"]):
+            if not valid:
+                events.append(("quarantine", rid, None, v, None, None, "missing_value"))
+            elif status is None:
+                status, version = "ok", v
+            elif status == "ok" and v != version:
+                events.append(("quarantine", rid, None, version, None, None, "conflict"))
+                events.append(("quarantine", rid, None, v, None, None, "conflict"))
+                status = "conflict"
+            elif status == "conflict":
+                events.append(("quarantine", rid, None, v, None, None, "conflict"))
+    if status is not None:
+        state.update((status, version))
+    if (status, version) != prev:
+        events.append(("change", rid, status, version, prev[0], prev[1], None))
+    yield pd.DataFrame(events, columns=EVENT_COLUMNS)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
