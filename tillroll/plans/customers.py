@@ -319,7 +319,12 @@ def _keys(spark: SparkSession, values, name: str, dtype: str) -> DataFrame:
 
 # Sample addresses for the email lookup; any list (or a DataFrame of
 # addresses, for long lists) can be passed instead.
-DEFAULT_EMAILS = ("kirapetskaya@inbox.example.net", "verayakovanina@example.org", "nobody@example.invalid")
+DEFAULT_EMAILS = (
+    "vera.kalech5844@mail.example",
+    "konstantin.boryat9411@example.com",
+    "VERA.KALECH5844@MAIL.EXAMPLE",
+    "nobody@example.invalid",
+)
 
 
 def customers_by_email(spark: SparkSession, source, emails=DEFAULT_EMAILS) -> DataFrame:
@@ -557,3 +562,22 @@ FROM clean_receipts r JOIN customers c ON c.id = r.customer_id
 WHERE r.dt >= TIMESTAMP '2025-02-01' AND r.dt < TIMESTAMP '2025-03-15'
 GROUP BY c.gender
 """)
+
+
+CUSTOMERS_BY_EMAIL_SQL = f"""
+SELECT id, first_name, last_name, phone, email FROM customers
+WHERE email IN ({", ".join(repr(e) for e in DEFAULT_EMAILS)})
+"""
+
+CUSTOMER_RECORD_SQL = """
+SELECT k.id, c.birth_dt, c.first_name, c.last_name, c.phone, c.email, c.gender
+FROM (SELECT DISTINCT id FROM (VALUES (1), (2), (3), (2), (-1)) v(id)) k
+LEFT JOIN customers c ON c.id = k.id
+"""
+
+CUSTOMER_RECEIPT_COUNT_SQL = """
+SELECT k.id AS customer_id, count(DISTINCT r.id) AS receipt_count
+FROM (SELECT DISTINCT id FROM (VALUES (1), (2), (3), (2), (-1)) v(id)) k
+LEFT JOIN receipts r ON r.customer_id = k.id
+GROUP BY k.id
+"""

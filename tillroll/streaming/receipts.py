@@ -1,85 +1,115 @@
 """The receipt feed as a stream: clean receipts and hourly store revenue, kept exact.
 
-A stateful step keyed by receipt id (``applyInPandasWithState``) remembers
-the one agreed version of each id, or that the id is in conflict. Each
-micro-batch it emits, per touched id, a change record holding the new and
-the previous state, and quarantine records for rows missing a required
-value or belonging to a conflicting id. State per id is one short string,
-the grouping key is the receipt id (never hot), and late rows are simply
-more rows of their id: there is no watermark to miss.
-
-* The clean receipts table is the change log resolved to the latest state
-  of each id, keeping ids whose state is 'ok'. A conflicting version that
+A streaming aggregation keyed by receipt id keeps, in Spark's state store,
+the same per-column min / max / non-NULL count that the batch rule uses,
+over the rows with all required values, plus the processing time of the
+batch that first brought a valid row. Every micro-batch then yields, per
+touched id, its current state: 'ok' with the one agreed version, or
+'conflict'. The state is JVM-side and fixed-width per id, the key is the
+receipt id (never hot), and late rows are simply more rows of their id:
+there is no watermark to miss.
+
+* Changes are written to a log, one folder per batch id (replays rewrite
+  the same folder). The clean receipts table is the log resolved to the
+  latest state of each id, keeping 'ok' ids; a conflicting version that
   arrives after its id was written removes the id.
-* Hourly revenue is kept as a log of per-batch deltas: a change retracts
-  the previous version's receipt from its (store, hour) and adds the new
-  one. Summing the deltas gives the current table; a late receipt updates
-  an earlier hour the moment it arrives.
+* Hourly revenue is a log of per-batch deltas: an id becoming 'ok' adds
+  its receipt to its (store, hour); an id turning from 'ok' to 'conflict'
+  retracts the version it had (looked up in the change log for those few
+  ids). Summing the deltas gives the table; a late receipt updates its
+  earlier hour in the batch it arrives.
+* Rows missing dt, store_id or cheque_sum go to a quarantine log by a
+  second, stateless query over the same feed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.sources.schemas import RECEIPT_COLUMNS, RECEIPTS
 from tillroll.sources.storage import new_location
 from tillroll.sources.tables import as_tables
-from tillroll.streaming import receipt_state
 from tillroll.streaming.feeds import feed_of, latest_per_key, read_feed, read_log, run_to_end, write_batch
 
 VALUE_COLUMNS = [c for c in RECEIPT_COLUMNS if c != "id"]
-# Schema of the value columns (all but the id).
-VALUES_SCHEMA = RECEIPTS.split(", ", 1)[1]
-# Versions keep timestamps to the microsecond.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-EVENT_SCHEMA = (
-    "kind string, id string, status string, version string, prev_status string, prev_version string, "
-    "reason string"
-)
-STATE_SCHEMA = "status string, version string"
-
-
-def receipt_events(stream: DataFrame) -> DataFrame:
-    """Change and quarantine events of a receipt stream (see module docs)."""
-    missing = F.col("dt").isNull() | F.col("store_id").isNull() | F.col("cheque_sum").isNull()
-    tagged = stream.select(
-        "id",
-        (~missing).alias("_valid"),
-        F.to_json(F.struct(*[F.col(c) for c in VALUE_COLUMNS]), JSON_OPTIONS).alias("_version"),
+REQUIRED = ["dt", "store_id", "cheque_sum"]
+CHANGE_SCHEMA = RECEIPTS + ", status string"
+DELTA_SCHEMA = "store_id bigint, hour_start timestamp_ntz, receipts bigint, revenue decimal(20,2)"
+
+
+def _missing():
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED])
+
+
+def receipt_state(stream: DataFrame) -> DataFrame:
+    """Per receipt id: agreement statistics over valid rows, updated every batch."""
+    valid = ~_missing()
+    now = F.col("_now")
+    aggs = [
+        F.count(F.when(valid, 1)).alias("_rows"),
+        F.min(F.when(valid, now)).alias("_first"),
+        F.max(now).alias("_last"),
+    ]
+    for c in VALUE_COLUMNS:
+        v = F.when(valid, F.col(c))
+        aggs += [F.min(v).alias(f"_min_{c}"), F.max(v).alias(f"_max_{c}"), F.count(v).alias(f"_n_{c}")]
+    stamped = stream.withColumn("_now", F.current_timestamp())
+    return stamped.groupBy("id").agg(*aggs)
+
+
+def _changes(state: DataFrame) -> DataFrame:
+    """Current status of touched ids, with whether their first valid row came in this batch."""
+    agree = reduce(
+        lambda a, b: a & b,
+        [
+            F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
+            & ((F.col(f"_n_{c}") == 0) | (F.col(f"_n_{c}") == F.col("_rows")))
+            for c in VALUE_COLUMNS
+        ],
     )
-    return tagged.groupBy("id").applyInPandasWithState(
-        receipt_state.step, EVENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return state.filter(F.col("_rows") > 0).select(
+        "id",
+        *[F.col(f"_min_{c}").alias(c) for c in VALUE_COLUMNS],
+        F.when(agree, "ok").otherwise("conflict").alias("status"),
+        (F.col("_first") == F.col("_last")).alias("_new"),
     )
 
 
-def _values(version_col: str, prefix: str = "") -> list:
-    parsed = F.from_json(F.col(version_col), VALUES_SCHEMA, JSON_OPTIONS)
-    return [parsed[c].alias(prefix + c) for c in VALUE_COLUMNS]
+def _hour_cells(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.select(
+        "store_id",
+        F.date_trunc("hour", "dt").cast("timestamp_ntz").alias("hour_start"),
+        F.lit(sign).alias("_sign"),
+        (F.col("cheque_sum") * F.lit(sign)).alias("_amount"),
+    )
 
 
-def resolve_receipts(spark: SparkSession, changes_log: str) -> DataFrame:
-    """The clean receipts table: the latest state of each id, kept when 'ok'."""
-    log = read_log(spark, changes_log, EVENT_SCHEMA)
-    latest = latest_per_key(log.filter(F.col("kind") == "change"), "id", ["status", "version"])
-    return latest.filter(F.col("status") == "ok").select("id", *_values("version"))
-
-
-def hourly_deltas(events: DataFrame) -> DataFrame:
-    """Per (store, hour): receipts and revenue added minus those retracted by this batch."""
-    changes = events.filter(F.col("kind") == "change")
-    new = changes.filter(F.col("status") == "ok").select(*_values("version"), F.lit(1).alias("_sign"))
-    old = changes.filter(F.col("prev_status") == "ok").select(*_values("prev_version"), F.lit(-1).alias("_sign"))
-    both = new.unionByName(old)
-    return both.groupBy("store_id", F.date_trunc("hour", "dt").cast("timestamp_ntz").alias("hour_start")).agg(
-        F.sum("_sign").cast("bigint").alias("receipts"),
-        F.sum(F.col("cheque_sum") * F.col("_sign")).cast("decimal(20,2)").alias("revenue"),
+def hourly_deltas(changes: DataFrame, previous: DataFrame) -> DataFrame:
+    """Per (store, hour): receipts and revenue added by new 'ok' ids minus retracted ones.
+
+    ``previous`` holds the earlier logged state of ids that are now in
+    conflict; those that were 'ok' are retracted.
+    """
+    added = _hour_cells(changes.filter((F.col("status") == "ok") & F.col("_new")), 1)
+    retracted = _hour_cells(previous.filter(F.col("status") == "ok"), -1)
+    return (
+        added.unionByName(retracted)
+        .groupBy("store_id", "hour_start")
+        .agg(
+            F.sum("_sign").cast("bigint").alias("receipts"),
+            F.sum("_amount").cast("decimal(20,2)").alias("revenue"),
+        )
     )
 
 
-DELTA_SCHEMA = "store_id bigint, hour_start timestamp_ntz, receipts bigint, revenue decimal(20,2)"
+def resolve_receipts(spark: SparkSession, changes_log: str) -> DataFrame:
+    """The clean receipts table: the latest state of each id, kept when 'ok'."""
+    log = read_log(spark, changes_log, CHANGE_SCHEMA)
+    latest = latest_per_key(log, "id", ["status", *VALUE_COLUMNS])
+    return latest.filter(F.col("status") == "ok").select(*RECEIPT_COLUMNS)
 
 
 def resolve_hourly(spark: SparkSession, deltas_log: str) -> DataFrame:
@@ -95,17 +125,31 @@ def resolve_hourly(spark: SparkSession, deltas_log: str) -> DataFrame:
 def run_receipt_stream(
     spark: SparkSession, folder: str, pattern: str, out: str, checkpoint: str, max_files: int = 1
 ) -> None:
-    """Drain the receipt feed into ``out``: changes, quarantine and hourly deltas logs."""
-    events = receipt_events(read_feed(spark, folder, pattern, RECEIPTS, max_files))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.filter(F.col("kind") == "change"), f"{out}/changes", batch_id)
-        write_batch(batch.filter(F.col("kind") == "quarantine"), f"{out}/quarantine", batch_id)
-        write_batch(hourly_deltas(batch), f"{out}/hourly_deltas", batch_id)
-        batch.unpersist()
-
-    run_to_end(events.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    """Drain the receipt feed into ``out``: changes, hourly deltas and quarantine logs."""
+    feed = read_feed(spark, folder, pattern, RECEIPTS, max_files)
+    changes_log, deltas_log = f"{out}/changes", f"{out}/hourly_deltas"
+
+    def sink(state: DataFrame, batch_id: int) -> None:
+        changes = _changes(state).persist()
+        conflicts = changes.filter((F.col("status") == "conflict") & ~F.col("_new")).select("id")
+        earlier = read_log(spark, changes_log, CHANGE_SCHEMA).filter(F.col("batch") < batch_id)
+        previous = latest_per_key(
+            earlier.join(conflicts, "id", "left_semi"), "id", ["status", *VALUE_COLUMNS]
+        )
+        write_batch(hourly_deltas(changes, previous), deltas_log, batch_id)
+        logged = changes.filter(F.col("_new") | (F.col("status") == "conflict")).select(*RECEIPT_COLUMNS, "status")
+        write_batch(logged, changes_log, batch_id)
+        changes.unpersist()
+
+    run_to_end(
+        receipt_state(feed).writeStream.outputMode("update").foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    quarantine = read_feed(spark, folder, pattern, RECEIPTS, max_files).filter(_missing())
+    run_to_end(
+        quarantine.withColumn("reason", F.lit("missing_value")).writeStream.format("parquet")
+        .option("path", f"{out}/quarantine").option("checkpointLocation", checkpoint + "-quarantine")
+    )
 
 
 def _stream_receipts(spark: SparkSession, source, output: str | None) -> str:
@@ -122,7 +166,7 @@ def stream_receipts_ingest(spark: SparkSession, source, output: str | None = Non
     Running again with the same ``output`` resumes from the saved progress.
     """
     out = _stream_receipts(spark, source, output)
-    return resolve_receipts(spark, f"{out}/changes").select(*RECEIPT_COLUMNS)
+    return resolve_receipts(spark, f"{out}/changes")
 
 
 def stream_store_hourly_revenue(spark: SparkSession, source, output: str | None = None) -> DataFrame:
