@@ -118,7 +118,7 @@ def _file_stats(df: DataFrame) -> DataFrame:
 def readable_size(col) -> F.Column:
     """Bytes in readable units, switching unit at ten of the next one ('12 MB')."""
     out = F.concat(col.cast("string"), F.lit(" bytes"))
-    for power, unit in ((4, "TB"), (3, "GB"), (2, "MB"), (1, "kB")):
+    for power, unit in ((1, "kB"), (2, "MB"), (3, "GB"), (4, "TB")):
         scaled = F.round(col / F.lit(1024.0**power)).cast("bigint")
         out = F.when(col >= F.lit(10 * 1024**power), F.concat(scaled.cast("string"), F.lit(f" {unit}"))).otherwise(out)
     return out
