@@ -243,3 +243,34 @@ def test_approximate_percentile_rank_error(spark, data_root):
         n = len(vals)
         ranks = [i + 1 for i, v in enumerate(vals) if v == got[store]]
         assert ranks and min(abs(r - 0.5 * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_spread_strategies_equal_windows(spark, data_root):
+    from tillroll.operators.grouping import sum_of_earlier_rows
+    from tillroll.plans import behaviour
+
+    folder = os.path.join(data_root, "odd")
+    for query in (behaviour.spend_trend, behaviour.odd_even_receipt_revenue):
+        window = sorted(query(spark, folder, strategy="window").collect())
+        spread = sorted(query(spark, folder, strategy="spread").collect())
+        assert len(window) == len(spread)
+        for a, b in zip(window, spread):
+            assert a[0] == b[0] and (a[1] == b[1] or abs(a[1] - b[1]) <= 1e-12 * abs(a[1]))
+    rng = random.Random(11)
+    rows = [(rng.choice([None, 1, 2, 3]), i, rng.randint(-9, 9)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g long, o long, v long")
+    got = {}
+    for strategy in ("window", "spread"):
+        out = sum_of_earlier_rows(df, ["g"], [F.col("o")], "v", "before", strategy=strategy)
+        got[strategy] = sorted((r.g or -1, r.o, r.before) for r in out.collect())
+    assert got["window"] == got["spread"]
+    mine = sorted(settle_rows(spark, data_root, "spread"))
+    assert mine == sorted(settle_rows(spark, data_root, "window"))
+
+
+def settle_rows(spark, data_root, strategy):
+    folder = os.path.join(data_root, "sf0.01")
+    accounts = spark.read.parquet(os.path.join(folder, "accounts.parquet"))
+    requests = spark.read.parquet(os.path.join(folder, "transfer_requests.parquet"))
+    outcomes, _ = settle(accounts, requests, strategy=strategy)
+    return [tuple(r) for r in outcomes.collect()]

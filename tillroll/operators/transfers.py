@@ -15,9 +15,10 @@ one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.grouping import choose_strategy, sum_of_earlier_rows
 from tillroll.sources.storage import new_location, write_parquet
 
 
@@ -63,34 +64,46 @@ def _legs(checked: DataFrame, initial: DataFrame) -> DataFrame:
     return debit.unionByName(credit).join(initial, "account")
 
 
-def _balances_before(legs: DataFrame, decisions: DataFrame) -> DataFrame:
+def _balances_before(legs: DataFrame, decisions: DataFrame, strategy: str) -> DataFrame:
     """Per leg: the account's balance just before this request, given decisions."""
-    earlier = Window.partitionBy("account").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     effective = F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(0).cast("bigint"))
-    return legs.join(decisions, "seq", "left").withColumn(
-        "accepted", F.coalesce(F.col("accepted"), F.lit(False))
-    ).withColumn("before", F.col("initial") + F.coalesce(F.sum(effective).over(earlier), F.lit(0)))
+    joined = (
+        legs.join(decisions, "seq", "left")
+        .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+        .withColumn("_effective", effective)
+    )
+    summed = sum_of_earlier_rows(joined, ["account"], [F.col("seq")], "_effective", "_earlier", strategy)
+    return summed.withColumn("before", F.col("initial") + F.col("_earlier")).drop("_effective", "_earlier")
 
 
-def settle(accounts: DataFrame, requests: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def settle(
+    accounts: DataFrame, requests: DataFrame, max_rounds: int = 10_000, strategy: str = "auto"
+) -> tuple[DataFrame, DataFrame]:
     """(outcomes, final balances).
 
     outcomes: seq, status ('accepted'/'rejected'), reason (NULL when
     accepted; 'bad_amount', 'self_transfer', 'unknown_account' or
     'insufficient_funds'), balance_after (payer's balance after the request;
     NULL for an unknown payer). final balances: account id and balance.
+
+    Running balances are windows per account while every account has few
+    requests; when one account holds very many (``strategy`` 'auto'
+    measures once), they are computed over a balanced global order instead
+    (:func:`tillroll.operators.grouping.sum_of_earlier_rows`).
     """
     spark = accounts.sparkSession
     work = new_location(spark, "transfer_rounds")
     initial = accounts.select(F.col("id").alias("account"), F.col("balance").alias("initial"))
     checked = write_parquet(_static_checks(accounts, requests), f"{work}/checked")
     legs = write_parquet(_legs(checked, initial), f"{work}/legs")
+    if strategy == "auto":
+        strategy = choose_strategy(legs, ["account"])
     decisions = write_parquet(
         checked.filter(F.col("_static").isNull()).select("seq", F.lit(True).alias("accepted")),
         f"{work}/round-0",
     )
     for round_no in range(1, max_rounds + 1):
-        before = _balances_before(legs, decisions).filter("is_debit AND valid")
+        before = _balances_before(legs, decisions, strategy).filter("is_debit AND valid")
         proposed = before.select(
             "seq", (F.col("before") >= F.col("amount")).alias("accepted"), F.col("accepted").alias("_was")
         )
@@ -102,7 +115,7 @@ def settle(accounts: DataFrame, requests: DataFrame, max_rounds: int = 10_000) -
     else:
         raise RuntimeError("transfer settlement did not converge")
 
-    final = _balances_before(legs, decisions)
+    final = _balances_before(legs, decisions, strategy)
     payer = final.filter("is_debit").select(
         "seq",
         F.when(F.col("accepted"), F.col("before") + F.col("delta")).otherwise(F.col("before")).alias("balance_after"),

@@ -8,6 +8,8 @@ row order; order-dependent numbering of a group that may be huge uses
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tillroll.functions.dates import (
     whole_days,
 )
 from tillroll.functions.numbers import money, ratio
-from tillroll.operators.grouping import number_within_groups
+from tillroll.operators.grouping import choose_strategy, number_within_groups
 from tillroll.operators.ordering import percentile_disc_timestamp
 from tillroll.plans.shared_sql import money_div_sql, with_clean
 from tillroll.sources.tables import as_tables
@@ -121,7 +123,14 @@ FROM top WHERE total <> 0 GROUP BY 1
 
 
 def spend_trend(
-    spark: SparkSession, source, first="2025-01-01", last="2025-06-30", w=3, min_receipts=6, k=10
+    spark: SparkSession,
+    source,
+    first="2025-01-01",
+    last="2025-06-30",
+    w=3,
+    min_receipts=6,
+    k=10,
+    strategy="auto",
 ) -> DataFrame:
     """Customers whose w-receipt moving average rises fastest against receipt number.
 
@@ -129,23 +138,44 @@ def spend_trend(
     w-th on, avg_s is the mean cheque of the last w. regression_k is the
     least-squares slope of avg_s on the number, for customers with at least
     ``min_receipts`` receipts in the period; steepest first, NULL last.
+
+    Numbering and the moving frame are a window per customer while every
+    customer is small; if one customer holds very many receipts
+    (``strategy`` 'auto' measures), rows are numbered over a balanced global
+    order and the frame's earlier values are fetched by position.
     """
     t = as_tables(spark, source)
-    by_customer = Window.partitionBy("customer_id")
-    ordered = by_customer.orderBy("dt", "id")
-    numbered = (
-        t.clean_receipts.filter(whole_days(F.col("dt"), first, last) & F.col("customer_id").isNotNull())
-        .select(
+    receipts = t.clean_receipts.filter(
+        whole_days(F.col("dt"), first, last) & F.col("customer_id").isNotNull()
+    ).select("customer_id", "dt", "id", F.col("cheque_sum").cast("double").alias("_c"))
+    if strategy == "auto":
+        strategy = choose_strategy(receipts, ["customer_id"])
+    if strategy == "window":
+        ordered = Window.partitionBy("customer_id").orderBy("dt", "id")
+        numbered = receipts.select(
             "customer_id",
             F.row_number().over(ordered).alias("rn"),
-            F.avg("cheque_sum").over(ordered.rowsBetween(-(w - 1), 0)).alias("avg_s"),
-            F.count(F.lit(1)).over(by_customer).alias("_n"),
+            F.avg("_c").over(ordered.rowsBetween(-(w - 1), 0)).alias("avg_s"),
         )
-    )
+    else:
+        indexed = number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")], keep_index=True)
+        frame = indexed.select("_gidx", "customer_id", "rn", "_c")
+        for j in range(1, w):
+            earlier = indexed.select((F.col("_gidx") + j).alias("_gidx"), F.col("_c").alias(f"_c{j}"))
+            frame = frame.join(earlier, "_gidx", "left")
+        values = [F.col(f"_c{j}") for j in range(w - 1, 0, -1)] + [F.col("_c")]
+        total = reduce(lambda a, b: a + b, [F.coalesce(v, F.lit(0.0)) for v in values])
+        present = reduce(lambda a, b: a + b, [F.when(v.isNotNull(), 1).otherwise(0) for v in values])
+        numbered = frame.select("customer_id", "rn", (total / present).alias("avg_s"))
+    full = F.col("rn") >= w
     return (
-        numbered.filter((F.col("rn") >= w) & (F.col("_n") >= min_receipts))
-        .groupBy("customer_id")
-        .agg(F.regr_slope(F.col("avg_s").cast("double"), F.col("rn").cast("double")).alias("regression_k"))
+        numbered.groupBy("customer_id")
+        .agg(
+            F.max("rn").alias("_n"),
+            F.regr_slope(F.when(full, F.col("avg_s")), F.when(full, F.col("rn").cast("double"))).alias("regression_k"),
+        )
+        .filter(F.col("_n") >= min_receipts)
+        .select("customer_id", "regression_k")
         .orderBy(F.desc_nulls_last("regression_k"), "customer_id")
         .limit(k)
     )
@@ -166,7 +196,7 @@ GROUP BY customer_id ORDER BY regression_k DESC NULLS LAST, customer_id LIMIT 10
 """)
 
 
-def odd_even_receipt_revenue(spark: SparkSession, source, category="Сахар") -> DataFrame:
+def odd_even_receipt_revenue(spark: SparkSession, source, category="Сахар", strategy="auto") -> DataFrame:
     """Revenue of customers' odd- and even-numbered receipts among those containing a category.
 
     Only receipts with a line of the category are numbered (per customer, by
@@ -179,7 +209,7 @@ def odd_even_receipt_revenue(spark: SparkSession, source, category="Сахар")
     receipts = t.clean_receipts.join(with_category, "id", "left_semi").select(
         "id", "dt", "customer_id", "cheque_sum"
     )
-    numbered = number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")])
+    numbered = number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")], strategy=strategy)
     return (
         numbered.groupBy((F.col("rn") % 2).cast("int").alias("parity"))
         .agg(F.sum("cheque_sum").alias("revenue"))
