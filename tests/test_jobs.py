@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tempfile
 from decimal import Decimal
 
 import duckdb
@@ -274,3 +275,25 @@ def settle_rows(spark, data_root, strategy):
     requests = spark.read.parquet(os.path.join(folder, "transfer_requests.parquet"))
     outcomes, _ = settle(accounts, requests, strategy=strategy)
     return [tuple(r) for r in outcomes.collect()]
+
+
+def test_grades_numbers_and_log(spark):
+    # Made-up students and scores.
+    grades = spark.createDataFrame(
+        [(1, "math", None), (2, "math", None), (3, "math", None), (4, "math", None), (5, "math", None),
+         (6, "math", None), (7, "art", "B")],
+        "student_id int, subject string, final_grade string",
+    )
+    scores = spark.createDataFrame(
+        [(1, "math", 90, 1), (2, "math", 89, 1), (3, "math", 70, 1), (4, "math", 69, 1), (5, "math", None, 1),
+         (6, "math", 10, 1), (6, "math", 80, 2), (9, "math", 99, 1)],
+        "student_id int, subject string, score int, seq int",
+    )
+    got = {r.student_id: r.final_grade for r in maintenance.assign_grades(grades, scores).collect()}
+    assert got == {1: "A", 2: "B", 3: "C", 4: "F", 5: "F", 6: "B", 7: "B"}
+    assert [r.id for r in maintenance.generate_numbers(spark, 10, 20).orderBy("id").collect()] == list(range(10, 21))
+    assert maintenance.generate_numbers(spark, 5, 4).count() == 0
+    log = os.path.join(tempfile.mkdtemp(prefix="log-"), "logs")
+    maintenance.append_log(spark, ["started"], log)
+    rows = maintenance.append_log(spark, ["finished"], log).collect()
+    assert sorted(r.message for r in rows) == ["finished", "started"] and all(r.created_at for r in rows)

@@ -150,3 +150,45 @@ def transfer_outcomes(spark: SparkSession, source, output: str | None = None) ->
     t = as_tables(spark, source)
     outcomes, _ = _settled(t)
     return write_parquet(outcomes, output or new_location(spark, "transfer_outcomes"))
+
+
+def append_log(spark: SparkSession, messages, log_path: str) -> DataFrame:
+    """Append messages, stamped with the current local time, to a log table.
+
+    ``messages`` is a list of strings or a DataFrame whose first column holds
+    them. Appending never rewrites earlier log files.
+    """
+    if isinstance(messages, DataFrame):
+        rows = messages.select(F.col(messages.columns[0]).cast("string").alias("message"))
+    else:
+        rows = spark.createDataFrame([(m,) for m in messages], "message string")
+    stamped = rows.withColumn("created_at", F.localtimestamp())
+    stamped.write.mode("append").parquet(log_path)
+    return spark.read.schema("message string, created_at timestamp_ntz").parquet(log_path)
+
+
+def grade_of(score) -> F.Column:
+    """Letter grade: 90 and up A, 80 B, 70 C, otherwise (NULL included) F."""
+    return F.when(score >= 90, "A").when(score >= 80, "B").when(score >= 70, "C").otherwise("F")
+
+
+def assign_grades(grades: DataFrame, scores: DataFrame) -> DataFrame:
+    """Set ``final_grade`` from scores for existing (student_id, subject) rows only.
+
+    ``scores`` holds student_id, subject, score and optionally seq; with
+    several scores for one key the highest seq wins. Keys without a grades
+    row are ignored; grades rows without a score keep their grade.
+    """
+    keys = ["student_id", "subject"]
+    order = F.col("seq") if "seq" in scores.columns else F.lit(0)
+    latest = scores.groupBy(*keys).agg(F.max(F.struct(order.alias("_o"), F.col("score"))).alias("_s"))
+    joined = grades.join(latest, keys, "left")
+    return joined.select(
+        *keys,
+        F.when(F.col("_s").isNotNull(), grade_of(F.col("_s.score"))).otherwise(F.col("final_grade")).alias("final_grade"),
+    )
+
+
+def generate_numbers(spark: SparkSession, start: int, end: int) -> DataFrame:
+    """The integers start..end as column ``id`` (none when start > end), generated in parallel."""
+    return spark.range(start, end + 1).select(F.col("id").cast("int").alias("id"))
