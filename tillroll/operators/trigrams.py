@@ -1,9 +1,9 @@
 """Substring search through a trigram posting table.
 
 The posting table holds one row per distinct (three-character piece, text
-id). It is range-partitioned and sorted by piece, so the Parquet min/max
-statistics of each row group let a lookup of a few pieces skip almost all
-of the table. A search keeps the texts holding every piece of the needle,
+id). It is bucketed and sorted by piece, so a lookup of a few pieces reads
+only their buckets and, inside them, the row groups whose min/max
+statistics cover the pieces. A search keeps the texts holding every piece of the needle,
 then confirms each candidate with an exact ``instr`` test, because holding
 all pieces does not imply holding the needle. Needles shorter than three
 characters have no pieces and are answered by a scan.
@@ -35,15 +35,35 @@ def needle_trigrams(needle: str) -> list[str]:
     return sorted({needle[i : i + GRAM] for i in range(len(needle) - GRAM + 1)})
 
 
-def build_postings(texts: DataFrame, key: str, text: str, partitions: int | None = None) -> DataFrame:
-    """(gram, key) rows, one per distinct piece per text, ordered by gram."""
-    parts = partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        texts.select(F.col(key), F.explode(text_trigrams(F.col(text))).alias("gram"))
-        .repartitionByRange(parts, "gram", key)
-        .sortWithinPartitions("gram", key)
-        .select("gram", key)
+def build_postings(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """(gram, key) rows, one per distinct piece per text.
+
+    Texts are spread over at least ``spark.sql.shuffle.partitions`` tasks
+    first: a feed of few large files would otherwise extract pieces on few
+    cores, and moving texts is cheaper than the extraction.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if texts.rdd.getNumPartitions() < parts:
+        texts = texts.repartition(parts)
+    return texts.select(F.col(key), F.explode(text_trigrams(F.col(text))).alias("gram")).select("gram", key)
+
+
+def write_postings(postings: DataFrame, path: str, buckets: int, table: str) -> str:
+    """Write postings as a table bucketed and sorted by piece; return its name.
+
+    A lookup of a few pieces reads only their buckets (bucket pruning), and
+    within a bucket the sort lets row-group statistics skip the other
+    pieces. The write is a single hash shuffle - no sampling pass.
+    """
+    (
+        postings.write.mode("errorifexists")
+        .bucketBy(buckets, "gram")
+        .sortBy("gram")
+        .option("path", path)
+        .format("parquet")
+        .saveAsTable(table)
     )
+    return table
 
 
 def search(postings: DataFrame, texts: DataFrame, key: str, text: str, needle: str) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import ts
-from tillroll.operators.trigrams import build_postings, search
+from tillroll.operators.trigrams import build_postings, search, write_postings
 from tillroll.sources.schemas import RECEIPTS, SCHEMAS
-from tillroll.sources.storage import new_location, write_parquet
+from tillroll.sources.storage import new_location
 from tillroll.sources.tables import as_tables
 
 
@@ -165,14 +165,20 @@ def table_profile(spark: SparkSession, source, buckets=16) -> DataFrame:
 DEFAULT_NEEDLE = "ation"
 
 
-def trigram_search(spark: SparkSession, source, needle=DEFAULT_NEEDLE, output: str | None = None) -> DataFrame:
+def trigram_search(
+    spark: SparkSession, source, needle=DEFAULT_NEEDLE, buckets: int | None = None, output: str | None = None
+) -> DataFrame:
     """Write the trigram posting table of the documents and answer one needle from it."""
     t = as_tables(spark, source)
     docs = t["documents"].select("doc_id", "text")
-    postings = write_parquet(
-        build_postings(docs, "doc_id", "text"), output or new_location(spark, "document_trigrams")
+    count = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = write_postings(
+        build_postings(docs, "doc_id", "text"),
+        output or new_location(spark, "document_trigrams"),
+        count,
+        f"document_trigrams_{uuid.uuid4().hex[:12]}",
     )
-    return search(postings, docs, "doc_id", "text", needle)
+    return search(spark.table(table), docs, "doc_id", "text", needle)
 
 
 TRIGRAM_SEARCH_SQL = f"SELECT doc_id FROM documents WHERE instr(text, '{DEFAULT_NEEDLE}') > 0"
