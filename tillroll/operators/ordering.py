@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,6 +97,12 @@ def kth_smallest(
     )
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write a narrow input once so that the count, sketch and index passes
+    read it instead of recomputing the plan that produced it."""
+    return write_parquet(df, new_location(df.sparkSession, "order_statistic_input"))
+
+
 def percentile_cont(values: DataFrame, col: str, p: float) -> DataFrame:
     """One row ``value double``: the interpolated percentile of non-NULL ``col``.
 
@@ -104,7 +110,7 @@ def percentile_cont(values: DataFrame, col: str, p: float) -> DataFrame:
     linearly between the values at floor(h) and floor(h) + 1. NULL when
     there are no values.
     """
-    v = values.select(F.col(col)).filter(F.col(col).isNotNull())
+    v = _materialised(values.select(F.col(col)).filter(F.col(col).isNotNull()))
     n = v.count()
     if n == 0:
         return v.agg(F.lit(None).cast("double").alias("value"))
@@ -127,23 +133,10 @@ def percentile_disc_timestamp(values: DataFrame, col: str, p: float, name: str)
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col(col))
-    v = values.select(micros.alias("_us")).filter(F.col("_us").isNotNull())
+    v = _materialised(values.select(micros.alias("_us")).filter(F.col("_us").isNotNull()))
     m = v.count()
     if m == 0:
         return v.agg(F.lit(None).cast("timestamp_ntz").alias(name))
     k = max(1, math.ceil(p * m))
     picked = kth_smallest(v, "_us", [k], m)
     return picked.agg(F.timestamp_add("MICROSECOND", F.max("value"), epoch).alias(name))
-
-
-def first_in_order(df: DataFrame, keys: list[str], order: list[Column], fields: list[str]) -> DataFrame:
-    """Per key, the fields of the first row in ``order`` (ascending sort keys).
-
-    Implemented as ``min`` over a struct whose leading fields are the sort
-    keys: an aggregate with a map-side partial step, so a key holding a large
-    share of the rows is reduced on every map task instead of being sent to
-    one window task.
-    """
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(f) for f in fields])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(*keys, *[F.col(f"_first.{f}").alias(f) for f in fields])

@@ -349,3 +349,44 @@ MEDIAN_BULK_PURCHASE_TIME_SQL = with_clean("""
 SELECT quantile_disc(dt, 0.5) AS median_dt FROM clean_receipts WHERE qnty >= 50 AND dt IS NOT NULL
 """)
 
+
+
+def customer_cohort_retention(spark: SparkSession, source) -> DataFrame:
+    """Share of each first-purchase cohort buying again in each later month.
+
+    Cohort = month of a customer's first receipt (receipts counted once per
+    id, known customer id and time). For every cohort and month offset 0, 1,
+    ...: customers = cohort members with a receipt in that month,
+    cohort_size = members, retention = customers / cohort_size. Each
+    customer contributes at most one row per month, so no group can grow
+    beyond the number of months.
+    """
+    t = as_tables(spark, source)
+    months = (
+        t.clean_receipts.filter(F.col("customer_id").isNotNull() & F.col("dt").isNotNull())
+        .select("customer_id", F.trunc(F.to_date("dt"), "month").alias("month"))
+        .distinct()
+    )
+    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(cohorts, "customer_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset")
+    )
+    counts = active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.filter(F.col("month_offset") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "month_offset", "customers", "cohort_size",
+        ratio(F.col("customers"), F.col("cohort_size")).alias("retention"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = with_clean("""
+, months AS (SELECT DISTINCT customer_id, date_trunc('month', dt)::DATE AS month FROM clean_receipts
+             WHERE customer_id IS NOT NULL AND dt IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id),
+counts AS (SELECT c.cohort_month, datediff('month', c.cohort_month, m.month)::INTEGER AS month_offset,
+                  count(*) AS customers
+           FROM months m JOIN cohorts c USING (customer_id) GROUP BY 1, 2)
+SELECT a.cohort_month, a.month_offset, a.customers, b.customers AS cohort_size,
+       a.customers::DOUBLE / b.customers AS retention
+FROM counts a JOIN counts b ON b.cohort_month = a.cohort_month AND b.month_offset = 0
+""")
