@@ -115,8 +115,3 @@ def month_name(col: Column) -> Column:
 def month_start(col: Column) -> Column:
     """First day of the month of a timestamp, as a date."""
     return F.trunc(F.to_date(col), "month")
-
-
-def sql_ts(value) -> str:
-    """A timestamp literal for the SQL texts used as test oracles."""
-    return f"TIMESTAMP '{as_datetime(value).isoformat(sep=' ')}'"

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.schemas import RECEIPT_COLUMNS
 
 
@@ -67,13 +68,9 @@ def receipts_of(receipts: DataFrame, condition: Column) -> DataFrame:
     selective lookups such as one customer's receipts; the cleaning rule
     still sees every version of those ids, so a conflicting version with
     other values still removes the id. Apply ``condition`` again on the
-    result.
+    result. When the matching ids are few they are broadcast, so the second
+    scan of receipts is filtered in place instead of shuffled.
     """
-    ids = receipts.filter(condition).select("id").distinct()
+    ids = broadcast_if_small(receipts.filter(condition).select("id").distinct())
     versions = receipts.join(ids, "id", "left_semi")
     return clean_receipts(versions)
-
-
-def quarantine_reason(col_reason: str, df: DataFrame) -> DataFrame:
-    """Tag rows with a quarantine reason."""
-    return df.withColumn("reason", F.lit(col_reason))

@@ -25,6 +25,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.numbers import money, ratio, whole
 from tillroll.operators.cleaning import receipts_of
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.shared_sql import money_div_sql, with_clean
 from tillroll.sources.schemas import CUSTOMER_COLUMNS
 from tillroll.sources.storage import new_location, write_parquet
@@ -416,7 +417,9 @@ def spend_stats_by_name(spark: SparkSession, source, first_name="Анна") -> D
     Always one row; with no matching receipt it is (NULL, 0, NULL).
     """
     t = as_tables(spark, source)
-    named = t["customers"].filter(F.col("first_name") == first_name).select(F.col("id").alias("customer_id"))
+    named = broadcast_if_small(
+        t["customers"].filter(F.col("first_name") == first_name).select(F.col("id").alias("customer_id"))
+    )
     return (
         t.clean_receipts.join(named, "customer_id", "left_semi")
         .agg(
