@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (
@@ -602,3 +602,63 @@ FROM clean_receipts r LEFT JOIN stores s ON s.id = r.store_id
 WHERE r.dt >= TIMESTAMP '2025-05-01' AND r.cheque_sum IS NOT NULL
 ORDER BY r.cheque_sum DESC, r.id LIMIT 5
 """)
+
+
+def weekday_hour_profile(spark: SparkSession, source, first="2025-01-01", last="2025-06-30") -> DataFrame:
+    """Receipts and revenue per store, ISO weekday (1 = Monday) and hour of day in a period.
+
+    The staffing view of a store's week. Groups are at most 168 per store,
+    so the aggregate combines map-side to a small result even for the
+    flagship store.
+    """
+    t = as_tables(spark, source)
+    return (
+        t.clean_receipts.filter(whole_days(F.col("dt"), first, last))
+        .groupBy(
+            "store_id",
+            (F.weekday("dt") + 1).cast("int").alias("weekday"),
+            F.hour("dt").cast("int").alias("hour_of_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("cheque_sum").alias("revenue"))
+    )
+
+
+WEEKDAY_HOUR_PROFILE_SQL = with_clean("""
+SELECT store_id, isodow(dt)::INTEGER AS weekday, hour(dt)::INTEGER AS hour_of_day,
+       count(*) AS receipts, sum(cheque_sum) AS revenue
+FROM clean_receipts WHERE dt >= TIMESTAMP '2025-01-01' AND dt < TIMESTAMP '2025-07-01'
+GROUP BY 1, 2, 3
+""")
+
+
+def store_format_mix(spark: SparkSession, source) -> DataFrame:
+    """Per city, month and store format: receipts, revenue and the format's share of city revenue.
+
+    Receipts of unknown stores are left out; stores without a format form a
+    NULL format. The share divides within (city, month), a handful of rows
+    after aggregation.
+    """
+    t = as_tables(spark, source)
+    stores = t["stores"].select(F.col("id").alias("store_id"), "city_id", "frmt")
+    formats = t.dim("store_formats").select(F.col("id").alias("frmt"), F.col("name").alias("format"))
+    per_format = (
+        t.clean_receipts.filter(F.col("dt").isNotNull())
+        .join(stores, "store_id")
+        .join(formats, "frmt", "left")
+        .groupBy("city_id", month_start(F.col("dt")).alias("month_start"), "format")
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("cheque_sum").alias("revenue"))
+    )
+    city_month = Window.partitionBy("city_id", "month_start")
+    return per_format.withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(city_month)))
+
+
+STORE_FORMAT_MIX_SQL = with_clean("""
+, per_format AS (
+  SELECT s.city_id, date_trunc('month', r.dt)::DATE AS month_start, f.name AS format,
+         count(*) AS receipts, sum(r.cheque_sum) AS revenue
+  FROM clean_receipts r JOIN stores s ON s.id = r.store_id LEFT JOIN store_formats f ON f.id = s.frmt
+  WHERE r.dt IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY city_id, month_start) = 0 THEN NULL
+               ELSE revenue::DOUBLE / sum(revenue) OVER (PARTITION BY city_id, month_start) END AS revenue_share
+FROM per_format
+""")
