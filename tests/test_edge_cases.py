@@ -165,3 +165,15 @@ def test_namesake_buyers_stay_apart(spark):
     rows = [receipt("r1", "2025-04-08 10:00:00", customer=1), receipt("r2", "2025-04-09 10:00:00", customer=2)]
     t = tables(spark, receipts=rows, customers=people)
     assert customers.period_buyers(spark, t).count() == 2
+
+
+def test_materialised_bundle_gives_the_same_results(spark, data_root):
+    import os
+
+    from tillroll.sources.tables import Tables
+
+    folder = os.path.join(data_root, "odd")
+    plain = sorted(behaviour.monthly_sales(spark, folder).collect())
+    bundle = Tables(spark, folder).materialise()
+    assert sorted(behaviour.monthly_sales(spark, bundle).collect()) == plain
+    assert "FileScan parquet" in bundle.clean_receipts._jdf.queryExecution().executedPlan().toString()

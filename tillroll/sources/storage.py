@@ -51,16 +51,6 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reliably and cut its lineage.
-
-    Uses the shared checkpoint folder, so the result survives the loss of
-    the executors that computed it.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new folder and return it read back from storage."""
     df.write.mode("errorifexists").parquet(path)

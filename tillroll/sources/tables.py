@@ -63,6 +63,22 @@ class Tables:
             self._derived["lines"] = self["receipt_lines"].distinct()
         return self._derived["lines"]
 
+    def materialise(self) -> "Tables":
+        """Write the derived inputs once to the shared folder and read them from there.
+
+        For a series of queries over one bundle: each would otherwise clean
+        the receipts (one shuffle of the receipt table) and de-duplicate the
+        lines again. The written tables also cut the lineage, so a lost
+        executor does not send later queries back to the raw feed.
+        """
+        from tillroll.sources.storage import new_location, write_parquet
+
+        self._derived["clean_receipts"] = write_parquet(
+            self.clean_receipts, new_location(self.spark, "clean_receipts")
+        )
+        self._derived["lines"] = write_parquet(self.lines, new_location(self.spark, "distinct_lines"))
+        return self
+
 
 def as_tables(spark: SparkSession, source) -> Tables:
     """Accept a root folder or an existing bundle."""
