@@ -31,7 +31,7 @@ from tillroll.sources.schemas import CUSTOMER_COLUMNS
 from tillroll.sources.storage import new_location, write_parquet
 from tillroll.sources.tables import as_tables
 
-# Age in DuckDB for the reference SQL texts: PostgreSQL-style age().
+# Age in the DuckDB SQL texts: DuckDB's own age(), a different method from the Spark code.
 AGE_SQL = "date_part('year', age(DATE '{at}', birth_dt))"
 
 
