@@ -54,3 +54,11 @@ def test_receipt_cleaning_is_one_partial_aggregate_and_one_shuffle(spark, folder
 def test_fixed_size_dimensions_are_broadcast(spark, folder):
     plan = _plan(products.cheapest_brands(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_bucketed_lookup_prunes_buckets(spark, data_root):
+    from tillroll.plans import layout
+
+    df = layout.bucketed_lookup(spark, os.path.join(data_root, "sf0.001"), (1, 2, 3), 16)
+    plan = _plan(df)
+    assert "Bucketed: true" in plan and "SelectedBucketsCount" in plan

@@ -72,8 +72,12 @@ def search(postings: DataFrame, texts: DataFrame, key: str, text: str, needle: s
     grams = needle_trigrams(needle)
     if not grams:
         return texts.filter(contains).select(key)
+    pieces = texts.sparkSession.createDataFrame([(g,) for g in grams], "gram string")
+    # A merge-hinted semi join on the piece keeps a bucketed posting scan
+    # (its partitioning is used), so only the needle's buckets are read.
     candidates = (
         postings.filter(F.col("gram").isin(grams))
+        .join(pieces.hint("merge"), "gram", "left_semi")
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_hits"))
         .filter(F.col("_hits") == len(grams))

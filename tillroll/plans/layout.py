@@ -80,14 +80,21 @@ def write_bucketed(receipts: DataFrame, path: str, buckets: int, table: str | No
 def lookup_customers(spark: SparkSession, table: str, customer_ids) -> DataFrame:
     """Rows of the bucketed copy whose customer_id is requested.
 
-    A list becomes an IN filter (pruned to the matching buckets); a
-    DataFrame of ids becomes a semi join.
+    The lookup is a sort-merge semi join with the requested ids: its
+    required partitioning is the copy's bucketing, so Spark keeps the
+    bucketed scan (no shuffle of the copy) and, for a list of ids, prunes
+    the scan to the buckets those ids hash to. A plain filter would make the
+    planner drop the bucketed scan and open every bucket.
     """
     copy = spark.table(table)
     if isinstance(customer_ids, DataFrame):
-        ids = customer_ids.select(F.col(customer_ids.columns[0]).cast("bigint").alias("customer_id"))
-        return copy.join(ids, "customer_id", "left_semi").select(*copy.columns)
-    return copy.filter(F.col("customer_id").isin([int(i) for i in customer_ids if i is not None]))
+        keys = customer_ids.select(F.col(customer_ids.columns[0]).cast("bigint").alias("customer_id"))
+        scan = copy
+    else:
+        wanted = sorted({int(i) for i in customer_ids if i is not None})
+        keys = spark.createDataFrame([(i,) for i in wanted], "customer_id bigint")
+        scan = copy.filter(F.col("customer_id").isin(wanted))
+    return scan.join(keys.distinct().hint("merge"), "customer_id", "left_semi").select(*copy.columns)
 
 
 def bucketed_lookup(
