@@ -177,3 +177,27 @@ def test_materialised_bundle_gives_the_same_results(spark, data_root):
     bundle = Tables(spark, folder).materialise()
     assert sorted(behaviour.monthly_sales(spark, bundle).collect()) == plain
     assert "FileScan parquet" in bundle.clean_receipts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cadence_per_customer_and_months_by_year(spark):
+    lines = [
+        (f"l{i}", ts(f"2025-03-{day:02d} 10:00:00"), cust, 1, 10, m("1.000"))
+        for i, (cust, day) in enumerate([(1, 1), (1, 3), (1, 5), (2, 1), (2, 11)])
+    ]
+    t = tables(
+        spark,
+        receipt_lines=lines,
+        products=[(10, 2, None, m("5.00"), "шт")],
+        categories=[(2, "Кофе")],
+    )
+    pooled = behaviour.purchase_cadence(spark, t).collect()[0]
+    per_customer = behaviour.purchase_cadence(spark, t, mode="per_customer").collect()[0]
+    assert pooled.avg_gap == pytest.approx(14 / 3) and per_customer.avg_gap == pytest.approx(6.0)
+    assert (per_customer.min_gap, per_customer.max_gap) == (2, 10)
+
+    rows = [receipt("a", "2024-10-05 10:00:00"), receipt("b", "2025-09-05 10:00:00"), receipt("c", "2024-10-06 10:00:00")]
+    t = tables(spark, receipts=rows)
+    merged = {r.month_name: r.transactions for r in behaviour.monthly_sales(spark, t, months=13).collect()}
+    split = {r.month_name: r.transactions for r in behaviour.monthly_sales(spark, t, months=13, merge_years=False).collect()}
+    assert merged == {"October  ": 2, "September": 1}
+    assert split == {"October 2024": 2, "September 2025": 1}

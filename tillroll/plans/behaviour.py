@@ -28,16 +28,21 @@ from tillroll.plans.shared_sql import money_div_sql, with_clean
 from tillroll.sources.tables import as_tables
 
 
-def monthly_sales(spark: SparkSession, source, as_of="2025-10-01 00:00", months=12) -> DataFrame:
+def monthly_sales(
+    spark: SparkSession, source, as_of="2025-10-01 00:00", months=12, merge_years=True
+) -> DataFrame:
     """Per month name over the trailing months: receipts, revenue, mean, buyers, revenue per buyer.
 
-    Grouped by month name only, so the same month of two years merges.
+    Grouped by month name only, so the same month of two years merges; with
+    ``merge_years=False`` each calendar month is its own row, labelled
+    'May 2025'.
     """
     t = as_tables(spark, source)
     since = shift_months(as_datetime(as_of), -months)
+    label = month_name(F.col("dt")) if merge_years else F.date_format("dt", "MMMM yyyy")
     return (
         t.clean_receipts.filter(F.col("dt") >= ts(since))
-        .groupBy(month_name(F.col("dt")).alias("month_name"))
+        .groupBy(label.alias("month_name"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("cheque_sum").alias("revenue"),
@@ -266,14 +271,23 @@ ORDER BY cus_share DESC, customer_id, receipt_id LIMIT 10
 
 
 def purchase_cadence(
-    spark: SparkSession, source, categories=("Кофе", "Сахар"), first="2025-03-01", last="2025-07-31"
+    spark: SparkSession,
+    source,
+    categories=("Кофе", "Сахар"),
+    first="2025-03-01",
+    last="2025-07-31",
+    mode="pooled",
 ) -> DataFrame:
     """Per category: mean, shortest and longest gap in days between a customer's purchase days.
 
-    Gaps of all customers are pooled per category. Each (customer, category)
-    window holds at most one row per day of the period, so no window
-    partition can grow with the data.
+    ``mode='pooled'`` pools the gaps of all customers per category;
+    ``mode='per_customer'`` first averages each customer's gaps, so avg_gap
+    is the mean of customers' mean gaps (shortest and longest are the same
+    either way). Each (customer, category) window holds at most one row per
+    day of the period, so no window partition can grow with the data.
     """
+    if mode not in ("pooled", "per_customer"):
+        raise ValueError("mode must be 'pooled' or 'per_customer'")
     t = as_tables(spark, source)
     names = t.dim("categories").filter(F.col("name").isin(list(categories))).select(
         F.col("id").alias("category_id"), F.col("name").alias("category")
@@ -286,7 +300,16 @@ def purchase_cadence(
         .distinct()
     )
     previous = F.lag("day").over(Window.partitionBy("customer_id", "category").orderBy("day"))
-    gaps = days.select("category", F.datediff(F.col("day"), previous).alias("_gap"))
+    gaps = days.select("customer_id", "category", F.datediff(F.col("day"), previous).alias("_gap"))
+    if mode == "per_customer":
+        gaps = gaps.groupBy("customer_id", "category").agg(
+            F.avg("_gap").alias("_mean"), F.min("_gap").alias("_lo"), F.max("_gap").alias("_hi")
+        )
+        return gaps.groupBy("category").agg(
+            F.avg("_mean").alias("avg_gap"),
+            F.min("_lo").cast("int").alias("min_gap"),
+            F.max("_hi").cast("int").alias("max_gap"),
+        )
     return gaps.groupBy("category").agg(
         F.avg("_gap").alias("avg_gap"),
         F.min("_gap").cast("int").alias("min_gap"),
