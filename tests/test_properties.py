@@ -90,3 +90,22 @@ def test_transfers_match_python(spark, rows, strategy):
     outcomes, balances = settle(t["accounts"], t["transfer_requests"], strategy=strategy)
     assert {r.seq: (r.status, r.reason, r.balance_after) for r in outcomes.collect()} == want
     assert {r.id: r.balance for r in balances.collect()} == bal
+
+
+ALPHABET = "abcЁёе😀 \n"
+
+
+@SETTINGS
+@given(
+    st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)), min_size=1, max_size=8),
+    st.lists(st.text(alphabet=ALPHABET, max_size=5), min_size=1, max_size=4),
+)
+def test_trigram_search_equals_contains(spark, texts, needles):
+    from tillroll.operators.trigrams import build_postings, search
+
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    postings = build_postings(df, "doc_id", "text")
+    for needle in needles + [t[1:4] for t in texts if t]:
+        got = {r.doc_id for r in search(postings, df, "doc_id", "text", needle).collect()}
+        assert got == {k for k, v in rows if v is not None and needle in v}, needle

@@ -18,7 +18,7 @@ from tillroll.plans.maintenance import customer_request_report, next_customers
 from tillroll.sources.schemas import CUSTOMER_REQUESTS
 from tillroll.sources.storage import new_location, write_parquet
 from tillroll.sources.tables import as_tables
-from tillroll.streaming.feeds import feed_of, read_feed, read_log, run_to_end, write_batch
+from tillroll.streaming.feeds import feed_of, path_exists, read_feed, read_log, run_to_end, write_batch
 
 
 def run_request_stream(
@@ -51,10 +51,9 @@ def stream_customer_requests(spark: SparkSession, source, output: str | None = N
     t = as_tables(spark, source)
     out = output or new_location(spark, "customer_stream")
     base_path = f"{out}/base_customers"
-    try:
+    if path_exists(spark, base_path):
         base = spark.read.schema(t["customers"].schema).parquet(base_path)
-        base.limit(1).collect()
-    except Exception:
+    else:
         base = write_parquet(t["customers"], base_path)
     folder, pattern = feed_of(t, "customer_requests")
     run_request_stream(spark, base, folder, pattern, out, f"{out}/_checkpoint")

@@ -38,12 +38,13 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     """All batches of a log with their ``batch`` number; empty if none was written."""
     full = f"{schema}, batch bigint"
-    if not _exists(spark, log):
+    if not path_exists(spark, log):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(log)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the storage the session writes to."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
