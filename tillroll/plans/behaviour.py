@@ -17,6 +17,7 @@ from tillroll.functions.dates import (
     as_datetime,
     month_bounds,
     month_name,
+    month_start,
     shift_months,
     ts,
     whole_days,
@@ -413,3 +414,38 @@ SELECT a.cohort_month, a.month_offset, a.customers, b.customers AS cohort_size,
        a.customers::DOUBLE / b.customers AS retention
 FROM counts a JOIN counts b ON b.cohort_month = a.cohort_month AND b.month_offset = 0
 """)
+
+
+def returning_buyer_share(spark: SparkSession, source) -> DataFrame:
+    """Per store and month: buyers, those who also bought there the month before, and their share.
+
+    Buyers are distinct known customers of the cleaned receipts. Each
+    (store, customer, month) is matched with the same store and customer one
+    month earlier - an equi-join on all three keys, one partner at most.
+    """
+    t = as_tables(spark, source)
+    buyers = (
+        t.clean_receipts.filter(F.col("customer_id").isNotNull() & F.col("dt").isNotNull())
+        .select("store_id", "customer_id", month_start(F.col("dt")).alias("month_start"))
+        .distinct()
+    )
+    before = buyers.select(
+        "store_id", "customer_id", F.add_months("month_start", 1).alias("month_start"), F.lit(1).alias("_back")
+    )
+    return (
+        buyers.join(before, ["store_id", "customer_id", "month_start"], "left")
+        .groupBy("store_id", "month_start")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count("_back").alias("returning_buyers"))
+        .withColumn("returning_share", ratio(F.col("returning_buyers"), F.col("buyers")))
+    )
+
+
+RETURNING_BUYER_SHARE_SQL = with_clean("""
+, buyers AS (SELECT DISTINCT store_id, customer_id, date_trunc('month', dt)::DATE AS month_start
+             FROM clean_receipts WHERE customer_id IS NOT NULL AND dt IS NOT NULL)
+SELECT b.store_id, b.month_start, count(*) AS buyers, count(p.customer_id) AS returning_buyers,
+       count(p.customer_id)::DOUBLE / count(*) AS returning_share
+FROM buyers b LEFT JOIN buyers p
+  ON p.store_id = b.store_id AND p.customer_id = b.customer_id AND p.month_start = b.month_start - INTERVAL 1 MONTH
+GROUP BY 1, 2
+""")
