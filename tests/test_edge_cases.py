@@ -177,6 +177,8 @@ def test_materialised_bundle_gives_the_same_results(spark, data_root):
     bundle = Tables(spark, folder).materialise()
     assert sorted(behaviour.monthly_sales(spark, bundle).collect()) == plain
     assert "FileScan parquet" in bundle.clean_receipts._jdf.queryExecution().executedPlan().toString()
+    plan = stores.busiest_store(spark, bundle)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(dt,2025-03-01T00:00)" in plan
 
 
 def test_cadence_per_customer_and_months_by_year(spark):

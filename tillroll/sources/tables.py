@@ -68,15 +68,23 @@ class Tables:
 
         For a series of queries over one bundle: each would otherwise clean
         the receipts (one shuffle of the receipt table) and de-duplicate the
-        lines again. The written tables also cut the lineage, so a lost
-        executor does not send later queries back to the raw feed.
+        lines again. Both are written range-partitioned and sorted by sale
+        time, so the period filters of later queries are pushed into the
+        scan and skip the files and row groups outside the period. The
+        written tables also cut the lineage, so a lost executor does not
+        send later queries back to the raw feed.
         """
         from tillroll.sources.storage import new_location, write_parquet
 
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def by_time(df: DataFrame) -> DataFrame:
+            return df.repartitionByRange(parts, "dt").sortWithinPartitions("dt")
+
         self._derived["clean_receipts"] = write_parquet(
-            self.clean_receipts, new_location(self.spark, "clean_receipts")
+            by_time(self.clean_receipts), new_location(self.spark, "clean_receipts")
         )
-        self._derived["lines"] = write_parquet(self.lines, new_location(self.spark, "distinct_lines"))
+        self._derived["lines"] = write_parquet(by_time(self.lines), new_location(self.spark, "distinct_lines"))
         return self
 
 
