@@ -53,10 +53,14 @@ def write_postings(postings: DataFrame, path: str, buckets: int, table: str) ->
 
     A lookup of a few pieces reads only their buckets (bucket pruning), and
     within a bucket the sort lets row-group statistics skip the other
-    pieces. The write is a single hash shuffle - no sampling pass.
+    pieces. The write is a single hash shuffle - no sampling pass - into
+    one partition per bucket, so each bucket is one file rather than one
+    file per writing task. No piece can be hot: a text adds at most one
+    row per piece, so a piece holds at most one row per document.
     """
     (
-        postings.write.mode("errorifexists")
+        postings.repartition(buckets, "gram")
+        .write.mode("errorifexists")
         .bucketBy(buckets, "gram")
         .sortBy("gram")
         .option("path", path)

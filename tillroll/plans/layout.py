@@ -63,11 +63,16 @@ WHERE store_id = 1 AND dt >= TIMESTAMP '2025-03-01' AND dt < TIMESTAMP '2025-04-
 def write_bucketed(receipts: DataFrame, path: str, buckets: int, table: str | None = None) -> str:
     """Write receipts bucketed (and sorted) by customer_id as a catalog table at ``path``.
 
-    Returns the table name. NULL customer ids all hash to one bucket.
+    Returns the table name. NULL customer ids all hash to one bucket. Rows
+    are first rebalanced by the bucket key into one partition per bucket,
+    so each bucket is one file rather than one file per writing task;
+    adaptive execution still splits a hot bucket (anonymous sales) over
+    several tasks.
     """
     name = table or f"receipts_by_customer_{uuid.uuid4().hex[:12]}"
     (
-        receipts.write.mode("errorifexists")
+        receipts.hint("rebalance", buckets, "customer_id")
+        .write.mode("errorifexists")
         .bucketBy(buckets, "customer_id")
         .sortBy("customer_id")
         .option("path", path)
