@@ -5,8 +5,9 @@ accepted transfers before it. Written as a loop this is one long chain; but
 the decision of a transfer depends only on decisions of earlier transfers,
 so the system is triangular and a fixed-point iteration reaches the one
 sequential answer: start from "every valid transfer accepted", recompute
-every decision from the previous round's decisions with one window pass
-per account, and stop when no decision changes. After round k the first k
+every decision from the previous round's decisions with one running-balance
+pass per account (a window, or a balanced global order when one account
+has very many transfers), and stop when no decision changes. After round k the first k
 transfers (at least) are final, so the loop always ends, and in practice a
 handful of rounds settle a batch. Every round is written to the shared
 folder, which keeps lineage short and lets a lost executor recompute only
