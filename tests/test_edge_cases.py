@@ -203,3 +203,23 @@ def test_cadence_per_customer_and_months_by_year(spark):
     split = {r.month_name: r.transactions for r in behaviour.monthly_sales(spark, t, months=13, merge_years=False).collect()}
     assert merged == {"October  ": 2, "September": 1}
     assert split == {"October 2024": 2, "September 2025": 1}
+
+
+def test_tables_stored_as_folders(spark, data_root):
+    import os
+    import tempfile
+
+    from tillroll.plans.quality import split_receipts
+    from tillroll.sources.tables import Tables
+    from tillroll.streaming.receipts import stream_receipts_ingest
+
+    root = tempfile.mkdtemp(prefix="folders-")
+    source = Tables(spark, os.path.join(data_root, "sf0.001"))
+    for name in ("receipts", "stores"):
+        source[name].repartition(3).write.parquet(os.path.join(root, name))
+    t = Tables(spark, root)
+    assert t.is_folder("receipts") and t.path("receipts").endswith("/receipts")
+    assert sorted(stores.busiest_store(spark, t).collect()) == sorted(stores.busiest_store(spark, source).collect())
+    streamed = stream_receipts_ingest(spark, Tables(spark, root))
+    clean, _ = split_receipts(source["receipts"])
+    assert sorted(streamed.collect()) == sorted(clean.collect())

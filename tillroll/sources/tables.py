@@ -30,9 +30,18 @@ class Tables:
         self._derived: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        """Location of a table: ``<root>/<name>.parquet`` (a file or a folder of
+        files) or, failing that, a folder ``<root>/<name>``."""
         if self.root is None:
             raise KeyError(f"table {name!r} has no file location")
-        return f"{self.root}/{name}.parquet"
+        single = f"{self.root}/{name}.parquet"
+        if not _exists(self.spark, single) and _exists(self.spark, f"{self.root}/{name}"):
+            return f"{self.root}/{name}"
+        return single
+
+    def is_folder(self, name: str) -> bool:
+        """Whether a table is stored as a folder of files."""
+        return _is_dir(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -88,6 +97,22 @@ class Tables:
         return self
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def as_tables(spark: SparkSession, source) -> Tables:
     """Accept a root folder or an existing bundle."""
     if isinstance(source, Tables):

@@ -69,8 +69,12 @@ def run_to_end(writer) -> None:
 
 
 def feed_of(tables, name: str) -> tuple[str, str]:
-    """(folder, pattern) of a table file in a bundle's root folder."""
+    """(folder, pattern) of a table's files: a table folder is read as a
+    folder of arriving Parquet files; a single table file is picked from its
+    folder by name."""
     path = tables.path(name)
+    if tables.is_folder(name):
+        return path, "*.parquet"
     return os.path.dirname(path), os.path.basename(path)
 
 
