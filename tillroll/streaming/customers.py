@@ -18,11 +18,11 @@ from tillroll.plans.maintenance import customer_request_report, next_customers
 from tillroll.sources.schemas import CUSTOMER_REQUESTS
 from tillroll.sources.storage import new_location, write_parquet
 from tillroll.sources.tables import as_tables
-from tillroll.streaming.feeds import feed_of, path_exists, read_feed, read_log, run_to_end, write_batch
+from tillroll.streaming.feeds import MAX_FILES_PER_BATCH, feed_of, path_exists, read_feed, read_log, run_to_end, write_batch
 
 
 def run_request_stream(
-    spark: SparkSession, base: DataFrame, folder: str, pattern: str, out: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, base: DataFrame, folder: str, pattern: str, out: str, checkpoint: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> None:
     """Drain the request feed into ``out``: request log and report log."""
     requests = read_feed(spark, folder, pattern, CUSTOMER_REQUESTS, max_files)

@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_feed(spark: SparkSession, folder: str, pattern: str, schema: str, max_files: int = 1) -> DataFrame:
+# Files admitted per micro-batch: a backlog drains in large batches, a
+# trickle of new files in small ones.
+MAX_FILES_PER_BATCH = 1000
+
+
+def read_feed(spark: SparkSession, folder: str, pattern: str, schema: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The files of ``folder`` matching ``pattern`` as a stream, in arrival order."""
     return (
         spark.readStream.schema(schema)

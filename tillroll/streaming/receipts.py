@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.schemas import RECEIPT_COLUMNS, RECEIPTS
 from tillroll.sources.storage import new_location
 from tillroll.sources.tables import as_tables
-from tillroll.streaming.feeds import feed_of, latest_per_key, read_feed, read_log, run_to_end, write_batch
+from tillroll.streaming.feeds import MAX_FILES_PER_BATCH, feed_of, latest_per_key, read_feed, read_log, run_to_end, write_batch
 
 VALUE_COLUMNS = [c for c in RECEIPT_COLUMNS if c != "id"]
 REQUIRED = ["dt", "store_id", "cheque_sum"]
@@ -123,7 +123,7 @@ def resolve_hourly(spark: SparkSession, deltas_log: str) -> DataFrame:
 
 
 def run_receipt_stream(
-    spark: SparkSession, folder: str, pattern: str, out: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, folder: str, pattern: str, out: str, checkpoint: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> None:
     """Drain the receipt feed into ``out``: changes, hourly deltas and quarantine logs."""
     feed = read_feed(spark, folder, pattern, RECEIPTS, max_files)
