@@ -223,3 +223,15 @@ def test_tables_stored_as_folders(spark, data_root):
     streamed = stream_receipts_ingest(spark, Tables(spark, root))
     clean, _ = split_receipts(source["receipts"])
     assert sorted(streamed.collect()) == sorted(clean.collect())
+
+
+def test_customer_lookup_sees_versions_of_other_customers(spark):
+    rows = [
+        receipt("x", "2025-03-01 10:00:00", customer=1),
+        receipt("x", "2025-03-01 10:00:00", customer=2),  # re-sent under another card
+        receipt("y", "2025-03-02 10:00:00", customer=1),
+        receipt("y", "2025-03-02 10:00:00", customer=1),
+    ]
+    t = tables(spark, receipts=rows, stores=[STORE])
+    assert [r.id for r in customers.customer_receipts(spark, t, 1).collect()] == ["y"]
+    assert [r.transaction_id for r in customers.customer_statement(spark, t, 2).collect()] == []
