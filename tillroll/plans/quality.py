@@ -120,52 +120,59 @@ WHERE l.dt IS NOT NULL AND l.qnty IS NOT NULL
 def _duplicate_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """One row: rows whose key occurs more than once (every such row counted)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).alias("violations"))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).alias("duplicate_id"))
 
 
-def _report(table: str, rule: str, rows: DataFrame, violations: DataFrame) -> DataFrame:
-    return rows.crossJoin(violations).select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.col("rows_checked").cast("bigint"),
-        F.col("violations").cast("bigint"),
+def _table_report(table: str, df: DataFrame, rules: dict) -> DataFrame:
+    """Report rows of one table: one pass counts every row-level rule, one
+    grouped pass counts duplicate ids; the result is unpivoted to
+    (table_name, rule, rows_checked, violations)."""
+    counted = df.agg(
+        F.count(F.lit(1)).alias("rows_checked"),
+        *[F.count(F.when(cond, 1)).alias(rule) for rule, cond in rules.items()],
+    )
+    names = ["duplicate_id", *rules]
+    both = counted.crossJoin(_duplicate_rows(df))
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in names])
+    )
+    return both.select(F.lit(table).alias("table_name"), F.col("rows_checked").cast("bigint"), stacked.alias("_r")).select(
+        "table_name", "_r.rule", "rows_checked", "_r.violations"
     )
 
 
 def validate_reference_frame(spark: SparkSession, source) -> DataFrame:
     """The 13-row violation report over master and reference tables."""
     t = as_tables(spark, source)
-    names = ["customers", "stores", "products", "cities", "store_formats", "categories", "brands"]
-    counted = {n: t[n].agg(F.count(F.lit(1)).alias("rows_checked")) for n in names}
-    parts = [_report(n, "duplicate_id", counted[n], _duplicate_rows(t[n])) for n in names]
-
-    def count_where(df: DataFrame, cond) -> DataFrame:
-        return df.agg(F.count(F.when(cond, 1)).alias("violations"))
-
-    customers, stores, products = t["customers"], t["stores"], t["products"]
-    parts.append(_report("customers", "missing_required", counted["customers"],
-                         count_where(customers, F.col("last_name").isNull())))
-    parts.append(_report("stores", "missing_required", counted["stores"],
-                         count_where(stores, _missing(["name", "city_id", "open_dt"]))))
-    parts.append(_report("products", "missing_required", counted["products"],
-                         count_where(products, F.col("category_id").isNull())))
-
     city_ids = t.dim("cities").select(F.col("id").alias("city_id"), F.lit(True).alias("_city")).distinct()
     fmt_ids = t.dim("store_formats").select(F.col("id").alias("frmt"), F.lit(True).alias("_fmt")).distinct()
-    s = stores.join(city_ids, "city_id", "left").join(fmt_ids, "frmt", "left")
-    dangling_store = (F.col("city_id").isNotNull() & F.col("_city").isNull()) | (
-        F.col("frmt").isNotNull() & F.col("_fmt").isNull()
-    )
-    parts.append(_report("stores", "dangling_reference", counted["stores"], count_where(s, dangling_store)))
-
     cat_ids = t.dim("categories").select(F.col("id").alias("category_id"), F.lit(True).alias("_cat")).distinct()
     brand_ids = t.dim("brands").select(F.col("id").alias("brand_id"), F.lit(True).alias("_brand")).distinct()
-    p = products.join(cat_ids, "category_id", "left").join(brand_ids, "brand_id", "left")
-    dangling_product = F.col("_cat").isNull() | (F.col("brand_id").isNotNull() & F.col("_brand").isNull())
-    parts.append(_report("products", "dangling_reference", counted["products"], count_where(p, dangling_product)))
-
-    parts.append(_report("stores", "closed_before_open", counted["stores"],
-                         count_where(stores, F.col("close_dt") < F.col("open_dt"))))
+    stores = t["stores"].join(city_ids, "city_id", "left").join(fmt_ids, "frmt", "left")
+    products = t["products"].join(cat_ids, "category_id", "left").join(brand_ids, "brand_id", "left")
+    parts = [
+        _table_report("customers", t["customers"], {"missing_required": F.col("last_name").isNull()}),
+        _table_report(
+            "stores",
+            stores,
+            {
+                "missing_required": _missing(["name", "city_id", "open_dt"]),
+                "dangling_reference": (F.col("city_id").isNotNull() & F.col("_city").isNull())
+                | (F.col("frmt").isNotNull() & F.col("_fmt").isNull()),
+                "closed_before_open": F.col("close_dt") < F.col("open_dt"),
+            },
+        ),
+        _table_report(
+            "products",
+            products,
+            {
+                "missing_required": F.col("category_id").isNull(),
+                "dangling_reference": F.col("_cat").isNull()
+                | (F.col("brand_id").isNotNull() & F.col("_brand").isNull()),
+            },
+        ),
+    ]
+    parts += [_table_report(n, t[n], {}) for n in ("cities", "store_formats", "categories", "brands")]
     return reduce(DataFrame.unionByName, parts)
 
 
