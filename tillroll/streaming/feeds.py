@@ -38,14 +38,15 @@ def read_feed(spark: SparkSession, folder: str, pattern: str, schema: str, max_f
 ROWS_PER_FILE = 1_000_000
 
 
-def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, log: str, batch_id: int, rows: int | None = None) -> None:
     """Write one micro-batch's rows to its own folder of ``log`` (idempotent).
 
     Files hold about a million rows: a small batch becomes one file instead
     of one file per state partition, so the log does not collect many tiny
-    files over thousands of micro-batches.
+    files over thousands of micro-batches. ``rows`` is an upper bound on
+    the row count when the caller knows one; otherwise the rows are counted.
     """
-    files = max(1, -(-df.count() // ROWS_PER_FILE))
+    files = max(1, -(-(df.count() if rows is None else rows) // ROWS_PER_FILE))
     df.coalesce(files).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
 

@@ -131,14 +131,16 @@ def run_receipt_stream(
 
     def sink(state: DataFrame, batch_id: int) -> None:
         changes = _changes(state).persist()
+        touched = changes.count()
         conflicts = changes.filter((F.col("status") == "conflict") & ~F.col("_new")).select("id")
         earlier = read_log(spark, changes_log, CHANGE_SCHEMA).filter(F.col("batch") < batch_id)
         previous = latest_per_key(
             earlier.join(conflicts, "id", "left_semi"), "id", ["status", *VALUE_COLUMNS]
         )
-        write_batch(hourly_deltas(changes, previous), deltas_log, batch_id)
+        # At most one added and one retracted cell per touched id.
+        write_batch(hourly_deltas(changes, previous), deltas_log, batch_id, rows=2 * touched)
         logged = changes.filter(F.col("_new") | (F.col("status") == "conflict")).select(*RECEIPT_COLUMNS, "status")
-        write_batch(logged, changes_log, batch_id)
+        write_batch(logged, changes_log, batch_id, rows=touched)
         changes.unpersist()
 
     run_to_end(
