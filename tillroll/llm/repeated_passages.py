@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.filters import hash_filter, may_hold
 from tillroll.llm.texts import blocks, flat, read_table
 from tillroll.llm.words import mix, prefix_hashes, span_hashes
-from tillroll.sources.storage import new_location, write_parquet
 
 #: Low bits of a sort key that hold a position in a batch; the others hold the hash.
 _PLACE = np.uint64((1 << 30) - 1)
@@ -80,8 +79,8 @@ def _around(data: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndar
     return out
 
 
-_RUNS = "bucket int, run binary, size long, contexts array<long>, texts array<long>, places array<long>"
-_RUN_TYPES = [pa.int32(), pa.binary(), pa.int64(), *[pa.list_(pa.int64())] * 3]
+_RUNS = "bucket int, run binary, size long"
+_PLACES = "context long, text_id long, place long"
 
 
 def _record(length: int) -> np.dtype:
@@ -89,9 +88,9 @@ def _record(length: int) -> np.dtype:
     return np.dtype([("key", "<i8"), ("context", "<i8"), ("copies", "<i4"), ("left", "<i4"), ("right", "<i4"), ("shared", "<i4"), ("before", "u1", length - half)])
 
 
-def _sorted_runs(length: int, buckets: int, held, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted suffixes at repeated anchors by bucket, and where each of their surroundings stands."""
-    half, names = length // 2, [c.split()[0] for c in _RUNS.split(", ")]
+def _at_repeated(length: int, buckets: int | None, held, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Front-coded sorted suffixes at repeated anchors by bucket; without ``buckets``, where their surroundings stand."""
+    half = length // 2
     for batch in blocks(batches):
         data, ends = flat(batch.column("text"))
         at, sums = anchors(data, ends, length)
@@ -103,8 +102,10 @@ def _sorted_runs(length: int, buckets: int, held, batches: Iterator[pa.RecordBat
         text = np.searchsorted(ends, at, "right") - 1
         low, high = np.maximum(ends[text], at - (length - half)), np.minimum(ends[text + 1], at + length)
         contexts = mix(span_hashes(sums, low, high) + ((at - low) * 4096 + high - at).astype(np.uint64)).view(np.int64)
-        own = batch.column("text_id").to_numpy()[text]
-        yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip([None, None, None, contexts, own, at - ends[text]], _RUN_TYPES, strict=True)], names)
+        if buckets is None:
+            own = batch.column("text_id").to_numpy()[text]
+            yield pa.RecordBatch.from_arrays([pa.array(contexts), pa.array(own), pa.array(at - ends[text])], ["context", "text_id", "place"])
+            continue
 
         _, first, copies = np.unique(contexts, return_index=True, return_counts=True)
         suffixes = _around(data, at[first], low[first], high[first], length)
@@ -124,8 +125,8 @@ def _sorted_runs(length: int, buckets: int, held, batches: Iterator[pa.RecordBat
         for b in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[b], bounds[b + 1])
             raw = records[own].tobytes() + suffixes[own][rest[own]].tobytes()
-            rows.append((int(b), pa.compress(raw, "zstd", asbytes=True), len(raw), None, None, None))
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), _RUN_TYPES, strict=True)], names)
+            rows.append((int(b), pa.compress(raw, "zstd", asbytes=True), len(raw)))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.int64()), strict=True)], ["bucket", "run", "size"])
 
 
 def _unpacked(run: bytes, size: int, length: int) -> tuple[np.ndarray, list[bytes]]:
@@ -265,11 +266,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     keys = texts.select("text").mapInArrow(lambda b: _anchor_keys(length, b), "key long, n long")
     held = hash_filter(keys.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1"), "key")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = write_parquet(texts.select("text", "text_id").mapInArrow(lambda b: _sorted_runs(length, buckets, held, b), _RUNS), new_location(spark, "suffix_runs"))
-    runs = found.filter("bucket is not null").select("bucket", "run", "size").repartition(buckets // 4, "bucket")
+    # The texts are read once for the runs and once for the places: less to write than both together.
+    runs = texts.select("text").mapInArrow(lambda b: _at_repeated(length, buckets, held, b), _RUNS).repartition(buckets // 4, "bucket")
     repeats = runs.mapInArrow(lambda b: _repeats(length, b), "context long, start long, stop long")
-    places = found.filter("bucket is null").select(F.explode(F.arrays_zip("contexts", "texts", "places")).alias("p"))
-    places = places.select(F.col("p.contexts").alias("context"), F.col("p.texts").alias("text_id"), F.col("p.places").alias("place"))
+    places = texts.select("text", "text_id").mapInArrow(lambda b: _at_repeated(length, None, held, b), _PLACES)
     spans = places.join(repeats, "context").select("text_id", F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("stop")).alias("end")).alias("span"))
     spans = spans.groupBy("text_id").agg(F.collect_set("span").alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
