@@ -5,10 +5,11 @@ documents link when the sets' intersection is at least ``percent`` of their
 union. No link is missed and none is guessed:
 
 1. Documents with equal sets form a class and are handled as one from here on.
-2. Two linked sets differ in few shingles. Cut the range of hashes into one part
-   more than that, and some part is the same in both. Sets of similar size
-   that share a part's content get into one cluster; all others are never
-   compared.
+2. Order all shingles from rare to frequent. Two linked sets then share one of
+   the first shingles of each, as many as may be missing from the other and one
+   more. Sets that share one of these get into a cluster; all others are never
+   compared. Passages that many documents share come last in the order, so they
+   bring no documents together that have little else in common.
 3. The sets of a cluster are dealt into blocks by size band. Tiles of two blocks,
    of the same band or neighbouring ones, are compared in tasks of their own.
    Bitmaps of hashed shingles bound the overlap from above by counting bits; what
@@ -37,8 +38,8 @@ from tillroll.sources.storage import new_location, write_parquet
 
 #: Documents in a block of a tile.
 BLOCK_DOCUMENTS = 256
-#: Parts with fewer shingles say little; they count only for sets with many of them.
-LIGHT = 3
+#: Counters for the frequency of shingles; hashed, as any order will do that all sets share.
+COUNTERS = 1 << 21
 BITMAP_WORDS = 16
 
 
@@ -67,22 +68,36 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(tops)
 
 
-def tiles_of(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the contents of a set's parts; linked sets have one in common."""
-    own = int(np.searchsorted(size_bands(percent), len(hashes)))
-    keys = []
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(hashes))))
-    for band in (own, own + 1):
-        differ = 2 * int(size_bands(percent)[band]) * (100 - percent) // (100 + percent)
-        spare = differ // 12
-        parts = differ + 1 + spare
-        # Each set may leave out as many light parts as there are spare ones: one of the equal parts remains.
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        at = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        content = mix(sums[at[1:]] - sums[at[:-1]] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        light = np.diff(at) < LIGHT
-        keys.append(content[~light] if light.sum() <= spare else content)
-    return np.concatenate(keys)
+def rarest(hashes: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """Keys of a set's rarest shingles; linked sets have one in common."""
+    count = len(hashes) - -(-percent * len(hashes) // 100) + 1
+    keys = (levels[(hashes >> np.uint64(43)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
+    return np.partition(keys, count - 1)[:count]
+
+
+def _counted(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in blocks(batches):
+        found = [np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), size)]
+        total += np.bincount((np.concatenate(found) >> np.uint64(43)).astype(np.int64), minlength=COUNTERS)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for counts in batch.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+
+def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
+    """How frequent the shingles of each counter are over all texts, in eighths of a doubling."""
+    parts = texts.mapInArrow(lambda b: _counted(size, b), "counts binary").repartition(4).mapInArrow(_added, "counts binary")
+    total = np.zeros(COUNTERS, np.int64)
+    for row in parts.toLocalIterator():
+        total += np.frombuffer(row.counts, np.int64)
+    return np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8)
 
 
 def _identity(hashes: np.ndarray) -> int:
@@ -95,15 +110,15 @@ def _sizes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
 
-def _tile_rows(size: int, percent: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Part keys with their sets, sorted out by bucket: one row per bucket and block of texts."""
+def _rare_shingles(size: int, percent: int, buckets: int, levels, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of rare shingles with their sets, sorted out by bucket: one row per bucket and block of texts."""
     for batch in blocks(batches, size=8_000_000):
         seen, keys, owners = set(), [], []
         for part in blocks(iter([batch])):
             for s in shingle_sets(part.column("text"), size):
                 if len(s) and (own := _identity(s)) not in seen:
                     seen.add(own)
-                    keys.append(tiles_of(s, percent))
+                    keys.append(rarest(s, percent, levels.value))
                     owners.append(np.full(len(keys[-1]), own, np.int64))
         if not keys:
             continue
@@ -119,7 +134,7 @@ def _tile_rows(size: int, percent: int, buckets: int, batches: Iterator[pa.Recor
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every part key of several sets, links from the least of them to the others."""
+    """For every key of several sets, links from the least of them to the others."""
     keys, sets = [], []
     for batch in batches:
         keys += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("keys")]
@@ -209,7 +224,8 @@ def link_near_copies(documents: DataFrame, size: int, percent: int) -> DataFrame
     sizes = write_parquet(sizes, new_location(spark, "shingle_sets"))
 
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = texts.select("text").mapInArrow(lambda b: _tile_rows(size, percent, buckets, b), "bucket int, keys binary, sets binary")
+    levels = spark.sparkContext.broadcast(frequency_levels(texts.select("text"), size))
+    parts = texts.select("text").mapInArrow(lambda b: _rare_shingles(size, percent, buckets, levels, b), "bucket int, keys binary, sets binary")
     near = parts.repartition(buckets // 4, "bucket").mapInArrow(_neighbours, "a long, b long")
     clusters = write_parquet(components(near).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
 
