@@ -8,7 +8,8 @@ the least hash. Equal strings have equal anchors at equal places, so only
 suffixes at anchors are sorted, one in about fifty, and of those only the ones
 whose run occurs again.
 
-1. Count the runs at anchors, with a filter of fixed size for the repeated ones.
+1. Count the runs at anchors. Where all copies of a run have the same surroundings,
+   these are repeated as a whole, and the next two steps leave them out.
 2. Each task sorts its suffixes at repeated anchors and front-codes them: the
    length of the prefix shared with the one before, and the rest. Equal
    surroundings are kept once for a task, however many copies it has.
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.filters import hash_filter, may_hold
 from tillroll.llm.texts import blocks, flat, read_table
 from tillroll.llm.words import mix, prefix_hashes, span_hashes
+from tillroll.sources.storage import new_location, write_parquet
 
 #: Low bits of a sort key that hold a position in a batch; the others hold the hash.
 _PLACE = np.uint64((1 << 30) - 1)
@@ -64,11 +66,19 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return np.flatnonzero(chosen), sums
 
 
+def _surroundings(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For all anchors: position, text, hash of the run there, bounds and hash of what strings with it can cover."""
+    at, sums = anchors(data, ends, length)
+    text = np.searchsorted(ends, at, "right") - 1
+    low, high = np.maximum(ends[text], at - (length - length // 2)), np.minimum(ends[text + 1], at + length)
+    contexts = mix(span_hashes(sums, low, high) + ((at - low) * 4096 + high - at).astype(np.uint64)).view(np.int64)
+    return at, text, span_hashes(sums, at, at + length // 2), low, high, contexts
+
+
 def _anchor_keys(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
-        at, sums = anchors(*flat(batch.column("text")), length)
-        keys, counts = np.unique(span_hashes(sums, at, at + length // 2).view(np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+        _, _, keys, _, _, contexts = _surroundings(*flat(batch.column("text")), length)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(contexts)], ["key", "context"])
 
 
 def _around(data: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
@@ -80,7 +90,7 @@ def _around(data: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndar
 
 
 _RUNS = "bucket int, run binary, size long"
-_PLACES = "context long, text_id long, place long"
+_PLACES = "context long, text_id long, place long, left long, right long"
 
 
 def _record(length: int) -> np.dtype:
@@ -93,18 +103,14 @@ def _at_repeated(length: int, buckets: int | None, held, batches: Iterator[pa.Re
     half = length // 2
     for batch in blocks(batches):
         data, ends = flat(batch.column("text"))
-        at, sums = anchors(data, ends, length)
-        keys = span_hashes(sums, at, at + half)
-        some = may_hold(held.value, keys)
-        at, keys = at[some], keys[some]
+        found = _surroundings(data, ends, length)
+        some = may_hold(held.value, found[2])
+        at, text, keys, low, high, contexts = (x[some] for x in found)
         if not len(at):
             continue
-        text = np.searchsorted(ends, at, "right") - 1
-        low, high = np.maximum(ends[text], at - (length - half)), np.minimum(ends[text + 1], at + length)
-        contexts = mix(span_hashes(sums, low, high) + ((at - low) * 4096 + high - at).astype(np.uint64)).view(np.int64)
         if buckets is None:
             own = batch.column("text_id").to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(contexts), pa.array(own), pa.array(at - ends[text])], ["context", "text_id", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(contexts), pa.array(own), pa.array(at - ends[text]), pa.array(at - low), pa.array(high - at)], ["context", "text_id", "place", "left", "right"])
             continue
 
         _, first, copies = np.unique(contexts, return_index=True, return_counts=True)
@@ -263,14 +269,18 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("text_id", F.xxhash64("doc_id", "text"))
-    keys = texts.select("text").mapInArrow(lambda b: _anchor_keys(length, b), "key long, n long")
-    held = hash_filter(keys.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1"), "key")
+    keys = texts.select("text").mapInArrow(lambda b: _anchor_keys(length, b), "key long, context long")
+    keys = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("context"), F.max("context").alias("other")).filter("n > 1")
+    keys = write_parquet(keys, new_location(spark, "repeated_runs"))
+    repeated, mixed = hash_filter(keys, "key"), hash_filter(keys.filter("context <> other"), "key")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The texts are read once for the runs and once for the places: less to write than both together.
-    runs = texts.select("text").mapInArrow(lambda b: _at_repeated(length, buckets, held, b), _RUNS).repartition(buckets // 4, "bucket")
+    runs = texts.select("text").mapInArrow(lambda b: _at_repeated(length, buckets, mixed, b), _RUNS).repartition(buckets // 4, "bucket")
     repeats = runs.mapInArrow(lambda b: _repeats(length, b), "context long, start long, stop long")
-    places = texts.select("text", "text_id").mapInArrow(lambda b: _at_repeated(length, None, held, b), _PLACES)
-    spans = places.join(repeats, "context").select("text_id", F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("stop")).alias("end")).alias("span"))
+    places = texts.select("text", "text_id").mapInArrow(lambda b: _at_repeated(length, None, repeated, b), _PLACES)
+    whole = keys.filter("context = other").select("context", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("stop"))
+    start, stop = F.coalesce("start", -F.col("left")), F.coalesce("stop", "right")
+    spans = places.join(repeats.union(whole), "context").select("text_id", F.struct((F.col("place") + start).alias("start"), (F.col("place") + stop).alias("end")).alias("span"))
     spans = spans.groupBy("text_id").agg(F.collect_set("span").alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     joined = texts.join(spans, "text_id", "left").select("doc_id", "text", "spans")
