@@ -229,25 +229,30 @@ def link_near_copies(documents: DataFrame, size: int, percent: int) -> DataFrame
     near = parts.repartition(buckets // 4, "bucket").mapInArrow(_neighbours, "a long, b long")
     clusters = write_parquet(components(near).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
 
-    held = hash_filter(clusters.select(F.col("set_id").alias("h")), "h")
-    sets = texts.select("text").mapInArrow(lambda b: _held_sets(size, held, b), "set_id long, hashes binary")
-    sets = sets.groupBy("set_id").agg(F.first("hashes").alias("hashes")).join(clusters, "set_id")
     tops = size_bands(percent).tolist()
-    band = F.expr(f"size(filter(array({', '.join(f'{t}L' for t in tops)}), t -> t < length(hashes) div 8))")
-    sets = write_parquet(sets.select("component", "set_id", "hashes", band.alias("band")), new_location(spark, "clustered_sets"))
-    counts = sets.groupBy("component", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("n"))
-    dealt = sets.join(counts, ["component", "band"]).withColumn("block", F.expr("cast(pmod(xxhash64(set_id), n) as int)")).drop("n")
+    band = F.expr(f"size(filter(array({', '.join(f'{t}L' for t in tops)}), t -> t < n))")
+    lengths = sizes.filter("set_id is not null").groupBy("set_id").agg(F.max("n_shingles").alias("n"))
+    dealt = lengths.join(clusters, "set_id").select("set_id", F.col("component").alias("cluster"), band.alias("band"))
+    counts = dealt.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("n"))
     counts = write_parquet(counts, new_location(spark, "blocks"))
+    dealt = dealt.join(counts, ["cluster", "band"]).withColumn("block", F.expr("cast(pmod(xxhash64(set_id), n) as int)")).drop("n")
     # each block with itself, the later blocks of its band and those of the next band
-    one = counts.select(F.col("component").alias("cluster"), "band", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"))
-    two = counts.select(F.col("component").alias("cluster"), F.col("band").alias("band2"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block2"))
+    one = counts.select("cluster", "band", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"))
+    two = one.select("cluster", F.col("band").alias("band2"), F.col("block").alias("block2"))
     near_bands = two.withColumn("band", F.explode(F.array("band2", F.col("band2") - 1)))
     tiles = one.join(near_bands, ["cluster", "band"]).filter("band2 > band or block2 >= block")
     sides = tiles.withColumn("side", F.explode(F.expr("if(band = band2 and block = block2, array(0), array(0, 1))")))
     sides = sides.withColumns({"_band": F.expr("if(side = 0, band, band2)"), "_block": F.expr("if(side = 0, block, block2)")})
-    key = dealt.select(F.col("component").alias("cluster"), F.col("band").alias("_band"), F.col("block").alias("_block"), "set_id", "hashes")
     order = ["cluster", "band", "block", "band2", "block2"]
-    rows = key.join(sides, ["cluster", "_band", "_block"]).select(*order, "side", "set_id", "hashes")
+    placed = dealt.select("cluster", F.col("band").alias("_band"), F.col("block").alias("_block"), "set_id").join(sides, ["cluster", "_band", "_block"])
+    placed = write_parquet(placed.select(*order, "side", "set_id"), new_location(spark, "tiles"))
+    # a tile needs a set on either side, or two in its only block; the others' shingles aren't fetched
+    full = placed.groupBy(*order).agg(F.count(F.lit(1)).alias("n"), F.min("side").alias("low"), F.max("side").alias("high"))
+    full = full.filter("if(band = band2 and block = block2, n > 1, low < high)").select(*order)
+    placed = write_parquet(placed.join(full, order), new_location(spark, "full_tiles"))
+    held = hash_filter(placed, "set_id")
+    sets = texts.select("text").mapInArrow(lambda b: _held_sets(size, held, b), "set_id long, hashes binary")
+    rows = sets.groupBy("set_id").agg(F.first("hashes").alias("hashes")).join(placed, "set_id")
     links = rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _compared(percent, b), "a long, b long")
 
     # from classes of equal sets to documents

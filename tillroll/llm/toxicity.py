@@ -115,15 +115,13 @@ def fit(labelled: DataFrame, trained: int = TRAINED) -> np.ndarray:
     for _ in range(EPOCHS):
         for i in order.permutation(len(examples)):
             toxic, stands_for, at, other = examples[i]
-            weights = leader.weights(at)
-            score = sigmoid(weights.sum())
-            pull = (score - toxic) * min(stands_for, 5.0)
             if other is not None:
-                others = leader.weights(other)
-                apart = score - (away := sigmoid(others.sum()))
-                pull += 2 * FAIRNESS * apart * score * (1 - score)
-                leader.learn(other, others, np.full((len(other), 1), -2 * FAIRNESS * apart * away * (1 - away)))
-                weights = leader.weights(at)
+                # Before the logistic curve, where a difference shows however sure the model is; only what was swapped moves.
+                for apart, own in ((1, np.setdiff1d(at, other)), (-1, np.setdiff1d(other, at))):
+                    change = leader.weights(at).sum() - leader.weights(other).sum()
+                    leader.learn(own, leader.weights(own), np.full((len(own), 1), 2 * FAIRNESS * apart * change))
+            weights = leader.weights(at)
+            pull = (sigmoid(weights.sum()) - toxic) * min(stands_for, 5.0)
             leader.learn(at, weights, np.full((len(at), 1), pull))
     return leader.weights()[:, 0].astype(np.float32)
 
