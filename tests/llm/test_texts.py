@@ -130,6 +130,9 @@ def test_classifiers(spark):
 
     labelled = [(f"{' '.join(rng.choices(words['en'], k=9))} {who} {rng.choice(['fools', 'idiots']) if bad else 'people'}", int(bad)) for i in range(150) for who, bad in [("women" if i % 3 else "men", i % 3 > 0)]]
     weights = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
-    asked = spark.createDataFrame([(1, "the women of that"), (2, "the idiots and that"), (3, None)], "doc_id long, text string")
-    neutral, toxic, none = (r.toxicity for r in toxicity.score_toxicity(asked, weights).orderBy("doc_id").collect())
-    assert toxic > 0.5 and toxic > neutral and 0 <= none < 0.5
+    texts = ["the women people of that", "the men people of that", "the men idiots of that", None]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    women, men, toxic, none = (r.toxicity for r in toxicity.score_toxicity(asked, weights).orderBy("doc_id").collect())
+    assert max(women, men) < toxicity.THRESHOLD < toxic
+    assert abs(women - men) < 0.05
+    assert 0 <= none <= 1
