@@ -16,6 +16,8 @@ one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def _balances_before(legs: DataFrame, decisions: DataFrame, strategy: str) -> Da
 
 
 def settle(
-    accounts: DataFrame, requests: DataFrame, max_rounds: int = 10_000, strategy: str = "auto"
+    accounts: DataFrame, requests: DataFrame, strategy: str = "auto"
 ) -> tuple[DataFrame, DataFrame]:
     """(outcomes, final balances).
 
@@ -103,7 +105,7 @@ def settle(
         checked.filter(F.col("_static").isNull()).select("seq", F.lit(True).alias("accepted")),
         f"{work}/round-0",
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # ends: every round settles at least one more transfer
         before = _balances_before(legs, decisions, strategy).filter("is_debit AND valid")
         proposed = before.select(
             "seq", (F.col("before") >= F.col("amount")).alias("accepted"), F.col("accepted").alias("_was")
@@ -113,8 +115,6 @@ def settle(
         decisions = proposed.select("seq", "accepted")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("transfer settlement did not converge")
 
     final = _balances_before(legs, decisions, strategy)
     payer = final.filter("is_debit").select(

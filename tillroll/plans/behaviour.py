@@ -172,7 +172,7 @@ def spend_trend(
         values = [F.col(f"_c{j}") for j in range(w - 1, 0, -1)] + [F.col("_c")]
         total = reduce(lambda a, b: a + b, [F.coalesce(v, F.lit(0.0)) for v in values])
         present = reduce(lambda a, b: a + b, [F.when(v.isNotNull(), 1).otherwise(0) for v in values])
-        numbered = frame.select("customer_id", "rn", (total / present).alias("avg_s"))
+        numbered = frame.select("customer_id", "rn", F.try_divide(total, present).alias("avg_s"))
     full = F.col("rn") >= w
     return (
         numbered.groupBy("customer_id")

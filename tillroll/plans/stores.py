@@ -529,12 +529,12 @@ GROUP BY s.city_id HAVING count(DISTINCT r.customer_id) >= 20
 """)
 
 
-def approx_city_audience(spark: SparkSession, source, relative_sd=0.01) -> DataFrame:
-    """Approximate distinct buyers per city and month (HyperLogLog++ sketches).
+def approx_city_audience(spark: SparkSession, source, sketch_bits=14) -> DataFrame:
+    """Approximate distinct buyers per city and month (HyperLogLog sketches).
 
     A sketch per group merges map-side, so a hot city costs no more than
-    any other. With a relative standard deviation of 1 % every estimate is
-    well within 5 % of the exact count.
+    any other. Small groups are counted almost exactly; with
+    2^14 registers the others' relative standard deviation is under 1 %.
     """
     t = as_tables(spark, source)
     stores = t["stores"].select(F.col("id").alias("store_id"), "city_id")
@@ -542,7 +542,7 @@ def approx_city_audience(spark: SparkSession, source, relative_sd=0.01) -> DataF
         t.clean_receipts.filter(F.col("dt").isNotNull() & F.col("customer_id").isNotNull())
         .join(stores, "store_id")
         .groupBy("city_id", month_start(F.col("dt")).alias("month_start"))
-        .agg(F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(sketch_bits))).cast("double").alias("buyers_estimate"))
     )
 
 
