@@ -5,9 +5,9 @@ documents link when the sets' intersection is at least ``percent`` of their
 union. No link is missed and none is guessed:
 
 1. Documents with equal sets form a class and are handled as one from here on.
-2. Order all shingles from rare to frequent. Two linked sets then share one of
-   the first shingles of each, as many as may be missing from the other and one
-   more. Sets that share one of these get into a cluster; all others are never
+2. Order all shingles by the number of sets that have them. Two linked sets then
+   share one of the rarest shingles of each, as many as may be missing from the
+   other and one more. Sets that share one of these get into a cluster; all others are never
    compared. Passages that many documents share come last in the order, so they
    bring no documents together that have little else in common.
 3. The sets of a cluster are dealt into blocks by size band. Tiles of two blocks,
@@ -38,8 +38,6 @@ from tillroll.sources.storage import new_location, write_parquet
 
 #: Documents in a block of a tile.
 BLOCK_DOCUMENTS = 256
-#: Counters for the frequency of shingles; hashed, as any order will do that all sets share.
-COUNTERS = 1 << 21
 BITMAP_WORDS = 16
 
 
@@ -68,88 +66,140 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(tops)
 
 
-def rarest(hashes: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
-    """Keys of a set's rarest shingles; linked sets have one in common."""
-    count = len(hashes) - -(-percent * len(hashes) // 100) + 1
-    keys = (levels[(hashes >> np.uint64(43)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
-    return np.partition(keys, count - 1)[:count]
+def _identity(hashes: np.ndarray) -> int:
+    return int(np.sum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64).view(np.int64))
 
 
-def _counted(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.int64)
+def _sizes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
-        found = [np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), size)]
-        total += np.bincount((np.concatenate(found) >> np.uint64(43)).astype(np.int64), minlength=COUNTERS)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+        sets = [(len(s), _identity(s) if len(s) else None) for s in shingle_sets(batch.column("text"), size)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        for counts in batch.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+def _dealt(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Arrays of equal length cut up by bucket: one row for each bucket, with the bytes of its part of every array."""
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    has = np.flatnonzero(np.diff(bounds))
+    parts = [pa.array([x[bounds[b] : bounds[b + 1]].tobytes() for b in has], pa.binary()) for x in (column[order] for column in columns.values())]
+    return pa.RecordBatch.from_arrays([pa.array(has.astype(np.int32)), *parts], ["bucket", *columns])
 
 
-def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """How frequent the shingles of each counter are over all texts, in eighths of a doubling."""
-    parts = texts.mapInArrow(lambda b: _counted(size, b), "counts binary").repartition(4).mapInArrow(_added, "counts binary")
-    total = np.zeros(COUNTERS, np.int64)
-    for row in parts.toLocalIterator():
-        total += np.frombuffer(row.counts, np.int64)
-    return np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8)
+def _gathered(batches: Iterator[pa.RecordBatch], columns: dict[str, type]) -> list[np.ndarray]:
+    """The arrays of all rows of a task, joined."""
+    parts: dict[str, list] = {name: [np.zeros(0, kind)] for name, kind in columns.items()}
+    for batch in batches:
+        for name, kind in columns.items():
+            parts[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+    return [np.concatenate(x) for x in parts.values()]
 
 
-def _identity(hashes: np.ndarray) -> int:
-    return int(np.sum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64).view(np.int64))
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
 
 
-def _sizes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
-        sets = [(len(s), _identity(s) if len(s) else None) for s in shingle_sets(batch.column("text"), size)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
-
+def _occurrences(size: int, percent: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of all sets by bucket, as half a hash each, and how many of them each set has there.
 
-def _rare_shingles(size: int, percent: int, buckets: int, levels, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of rare shingles with their sets, sorted out by bucket: one row per bucket and block of texts."""
+    Bucket and half hash are a shingle's key. ``spare`` says how many of its keys a
+    set can leave out, from the most frequent on, and still share one with every
+    set it links with.
+    """
     for batch in blocks(batches, size=8_000_000):
-        seen, keys, owners = set(), [], []
+        sets: dict[int, np.ndarray] = {}
         for part in blocks(iter([batch])):
-            for s in shingle_sets(part.column("text"), size):
-                if len(s) and (own := _identity(s)) not in seen:
-                    seen.add(own)
-                    keys.append(rarest(s, percent, levels.value))
-                    owners.append(np.full(len(keys[-1]), own, np.int64))
-        if not keys:
+            sets.update((_identity(s), s) for s in shingle_sets(part.column("text"), size) if len(s))
+        if not sets:
             continue
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        bucket = (key % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        key, owner = key[order], owner[order]
-        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        has = np.flatnonzero(np.diff(bounds))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(has.astype(np.int32))] + [pa.array([x[bounds[b] : bounds[b + 1]].tobytes() for b in has], pa.binary()) for x in (key, owner)], ["bucket", "keys", "sets"]
-        )
+        own, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
+        hashes, place = np.concatenate(list(sets.values())), np.repeat(np.arange(len(own)), sizes)
+        bucket, half = (hashes % np.uint64(buckets)).astype(np.int32), (hashes >> np.uint64(32)).astype(np.uint32)
+        # shingles of a set that have the same key stand side by side, and count as one
+        same = np.zeros(len(half), bool)
+        same[1:] = (half[1:] == half[:-1]) & (bucket[1:] == bucket[:-1]) & (place[1:] == place[:-1])
+        spare = -(-percent * sizes // 100) - 1 - np.bincount(place[same], minlength=len(own))
+        order = np.argsort(bucket[~same], kind="stable")
+        bucket, half, place = (x[~same][order] for x in (bucket, half, place))
+        runs = _starts(bucket, place)
+        ends = np.searchsorted(bucket, np.arange(buckets), "right")
+        shingles = [half[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True) if b > a]
+        counts = np.diff(np.append(runs, len(half))).astype(np.uint32)
+        by_set = _dealt(bucket[runs], buckets, {"sets": own[place[runs]], "counts": counts, "spare": spare[place[runs]].astype(np.int32)})
+        yield by_set.append_column("shingles", pa.array(shingles, pa.binary()))
+
+
+def _shared(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each key that several sets have: its sets and their number, dealt by set."""
+    keys, sets, spare = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+            own, counts, left, half = (
+                np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in (("sets", np.int64), ("counts", np.uint32), ("spare", np.int32), ("shingles", np.uint32))
+            )
+            keys.append(half.astype(np.uint64) | np.uint64(bucket << 32))
+            sets.append(np.repeat(own, counts))
+            spare.append(np.repeat(left, counts))
+    key, own, left = np.concatenate(keys), np.concatenate(sets), np.concatenate(spare)
+    del keys, sets, spare
+
+    def several(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of rows in the order of their keys, those whose key has more than one, and how many it has."""
+        starts = _starts(key[order])
+        counts = np.diff(np.append(starts, len(order)))
+        return order[np.repeat(counts > 1, counts)], np.repeat(counts, counts)[np.repeat(counts > 1, counts)]
+
+    some, _ = several(np.argsort(key))
+    some = some[np.lexsort((own[some], key[some]))]
+    some, number = several(some[_starts(key[some], own[some])])  # equal sets from several tasks are one
+    if len(some):
+        columns = {"keys": key[some], "sets": own[some], "number": number.astype(np.uint32), "spare": left[some]}
+        yield _dealt((own[some].view(np.uint64) % np.uint64(buckets)).astype(np.int32), buckets, columns)
+
+
+def _rarest(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's shared keys without the most frequent ones that it can spare, dealt by key."""
+    key, own, number, spare = _gathered(batches, {"keys": np.uint64, "sets": np.int64, "number": np.uint32, "spare": np.int32})
+    if not len(key):
+        return
+    order = np.lexsort((key, number, own))
+    key, own, spare = key[order], own[order], spare[order]
+    starts = _starts(own)
+    ends = np.append(starts[1:], len(own))
+    kept = np.repeat(ends, ends - starts) - np.arange(len(own)) > spare
+    if kept.any():
+        yield _dealt((key[kept] % np.uint64(buckets)).astype(np.int32), buckets, {"keys": key[kept], "sets": own[kept]})
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every key of several sets, links from the least of them to the others."""
-    keys, sets = [], []
-    for batch in batches:
-        keys += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("keys")]
-        sets += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("sets")]
-    if not keys:
+    key, own = _gathered(batches, {"keys": np.uint64, "sets": np.int64})
+    if not len(key):
         return
-    key, own = np.concatenate(keys), np.concatenate(sets)
     order = np.argsort(key)
     key, own = key[order], own[order]
-    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    starts = _starts(key)
     least = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(key))))
     links = np.unique(np.stack([least, own], 1)[least != own], axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
+def candidate_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between sets that hold together all sets with a rare shingle in common.
+
+    How many sets have a shingle is counted exactly, each bucket of shingles in a task
+    of its own, so the order stays as sharp in a large corpus as in a small one.
+    """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * partitions
+    found = texts.select("text").mapInArrow(lambda b: _occurrences(size, percent, buckets, b), "bucket int, sets binary, counts binary, spare binary, shingles binary")
+    shared = found.repartition(partitions, "bucket").mapInArrow(lambda b: _shared(buckets, b), "bucket int, keys binary, sets binary, number binary, spare binary")
+    rare = shared.repartition(partitions, "bucket").mapInArrow(lambda b: _rarest(buckets, b), "bucket int, keys binary, sets binary")
+    return rare.repartition(partitions, "bucket").mapInArrow(_neighbours, "a long, b long")
+
+
 def _held_sets(size: int, held, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         found = [(own, s) for s in shingle_sets(batch.column("text"), size) if len(s) and may_hold(held.value, np.array([own := _identity(s)]))[0]]
@@ -165,7 +215,7 @@ def links_within(ids: list[int], sets: list[np.ndarray], percent: int, split: in
     sizes = np.array([len(s) for s in sets])
     bitmap = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
     for i, s in enumerate(sets):
-        np.bitwise_or.at(bitmap[i], (s >> np.uint64(6)) % np.uint64(BITMAP_WORDS), np.uint64(1) << (s & np.uint64(63)))
+        np.bitwise_xor.at(bitmap[i], (s >> np.uint64(6)) % np.uint64(BITMAP_WORDS), np.uint64(1) << (s & np.uint64(63)))
     root = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -223,11 +273,7 @@ def link_near_copies(documents: DataFrame, size: int, percent: int) -> DataFrame
     sizes = texts.mapInArrow(lambda b: _sizes(size, b), "doc_id long, n_shingles long, set_id long")
     sizes = write_parquet(sizes, new_location(spark, "shingle_sets"))
 
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    levels = spark.sparkContext.broadcast(frequency_levels(texts.select("text"), size))
-    parts = texts.select("text").mapInArrow(lambda b: _rare_shingles(size, percent, buckets, levels, b), "bucket int, keys binary, sets binary")
-    near = parts.repartition(buckets // 4, "bucket").mapInArrow(_neighbours, "a long, b long")
-    clusters = write_parquet(components(near).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
+    clusters = write_parquet(components(candidate_links(texts, size, percent)).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
 
     tops = size_bands(percent).tolist()
     band = F.expr(f"size(filter(array({', '.join(f'{t}L' for t in tops)}), t -> t < n))")
