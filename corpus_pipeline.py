@@ -13,32 +13,27 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, near_copies, packing, personal_data, toxicity
 from tillroll.llm.encoding import tokenizer_path
+from tillroll.llm.filters import keep_decided
 from tillroll.llm.texts import read_table
 from tillroll.sources.storage import new_location, write_parquet
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is among ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-
-
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the folder's labels finds toxic."""
-    weights = toxicity.fit(toxicity.learning_rows(spark, folder))
+    weights = toxicity.fit_folder(spark, folder)
     return toxicity.score_toxicity(docs, weights, "_toxicity").filter(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share at least 80 in 100 of their five-word shingles, keep the one with the smallest id."""
     found = near_copies.link_near_copies(docs, size=5, percent=80)
-    return _only(docs, found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    return keep_decided(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")), once=True)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that share ten words in a row, or a whole shorter item, with the folder's benchmark."""
     found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return _only(docs, found.filter("n_hit = 0"))
+    return keep_decided(docs, found.select("doc_id", (F.col("n_hit") == 0).alias("kept")))
 
 
 def with_masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

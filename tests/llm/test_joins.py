@@ -11,6 +11,7 @@ import pytest
 
 from tillroll.llm.components import components
 from tillroll.llm.embedding_copies import link_vectors
+from tillroll.llm.filters import keep_decided
 from tillroll.llm.near_copies import link_near_copies
 from tillroll.llm.repeated_passages import merge_runs, remove_repeated_passages
 
@@ -100,3 +101,13 @@ def test_repeated_passages(spark, length):
         expected.add((doc, len(raw), sum(j - 1 not in gone for j in gone), hashlib.sha256(bytes(c for j, c in enumerate(raw) if j not in gone)).hexdigest()))
     found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length)
     assert {tuple(r) for r in found.selectExpr("doc_id", "n_bytes", "size(removed)", "sha2(kept, 256)").collect()} == expected
+
+
+def test_keep_decided(spark):
+    documents = spark.createDataFrame([(i, f"t{i}", "x") for i in (1, 2, 2, 3, 4, 4, None, None)], "doc_id int, text string, _mark string")
+    decisions = spark.createDataFrame([(1, True), (2, False), (2, True), (3, False), (4, False), (4, False), (None, True), (None, True)], "doc_id long, kept boolean")
+    found = keep_decided(documents, decisions)
+    assert found.columns == documents.columns
+    assert sorted(str(r.doc_id) for r in found.collect()) == ["1", "2", "2", "None", "None"]
+    assert sorted(str(r.doc_id) for r in keep_decided(documents, decisions, once=True).collect()) == ["1", "2", "None"]
+    assert keep_decided(documents.limit(0), decisions.limit(0)).count() == 0

@@ -8,11 +8,16 @@ with too many hashes it lets more rows pass, and the result stays the same.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.storage import new_location, write_parquet
+
 #: 2^26 bits, or 8 MB.
 FILTER_BITS = 26
 
@@ -36,3 +41,31 @@ def may_hold(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the filter may hold each of the 64-bit hashes."""
     place = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
     return (held[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)).astype(np.int64)) & 1 == 1
+
+
+def keep_decided(documents: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
+    """``documents`` without the rows whose doc_id no row of ``decisions`` (doc_id, kept) keeps.
+
+    With ``once``, one row stays of those with the same doc_id; a null counts as an
+    id. Whole texts are costly to shuffle, so only rows that may be dropped or
+    repeated are joined, and the others stay where they are.
+    """
+    own_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id")
+    decided = decisions.select(own_id, "kept").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    doubtful = decided.filter("not kept or n > 1").select(F.col("doc_id").alias("_id"), "kept", F.xxhash64("doc_id").alias("mark"))
+    doubtful = write_parquet(doubtful, new_location(documents.sparkSession, "decisions"))
+    held = hash_filter(doubtful, "mark")
+    mark = "_mark"
+    while mark in documents.columns:
+        mark += "_"
+
+    def part(doubted: bool) -> DataFrame:
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                fits = may_hold(held.value, batch.column(mark).to_numpy()) == doubted
+                yield batch.drop_columns([mark]).filter(pa.array(fits))
+
+        return documents.withColumn(mark, F.xxhash64("doc_id")).mapInArrow(chosen, documents.schema)
+
+    rest = part(True).join(doubtful.filter("not kept").select("_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return part(False).union(rest.dropDuplicates(["doc_id"]) if once else rest)

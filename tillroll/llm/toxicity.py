@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.linear import FollowTheLeader, sigmoid
 from tillroll.llm.texts import blocks, read_table
 from tillroll.llm.words import ALPHANUMERIC, Words, mix, prefix_hashes, span_hashes
+from tillroll.sources.storage import new_location, write_parquet
 
 FEATURES = 1 << 20
 #: Labelled texts of each label that the model is fitted on, at most.
@@ -93,8 +94,11 @@ def telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     return ratio >= EVIDENCE
 
 
-def fit(labelled: DataFrame, trained: int = TRAINED) -> np.ndarray:
-    """Weights of the features and, at the end, the constant; from ``labelled`` (text, toxic)."""
+def fit(labelled: DataFrame, trained: int = TRAINED, drawn_from: dict[int, int] | None = None) -> np.ndarray:
+    """Weights of the features and, at the end, the constant; from ``labelled`` (text, toxic).
+
+    If ``labelled`` is itself a sample, ``drawn_from`` has the number of rows of each label behind it.
+    """
     known = labelled.filter("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"))
     rows, counts = [], {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     for label in sorted(counts):
@@ -109,7 +113,7 @@ def fit(labelled: DataFrame, trained: int = TRAINED) -> np.ndarray:
     for at, row in zip(own, rows, strict=True):
         other = np.frombuffer(row.swapped, np.int32) if row.swapped is not None else None
         kept = [np.append(x[counted[x]], constant) if x is not None else None for x in (at, other)]
-        examples.append((int(row.toxic > 0), counts[row.toxic] / taken[row.toxic], *kept))
+        examples.append((int(row.toxic > 0), (drawn_from or counts)[row.toxic] / taken[row.toxic], *kept))
     leader = FollowTheLeader(FEATURES + 1, 1, rate=0.5, l1=0.1, l2=0.01)
     order = np.random.default_rng(7)
     for _ in range(EPOCHS):
@@ -139,15 +143,30 @@ def score_toxicity(documents: DataFrame, weights: np.ndarray, column: str = "tox
     return kept.mapInArrow(scored, kept.withColumn(column, F.lit(0.0)).schema)
 
 
-def learning_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled texts of a folder to learn from: all but those whose id's CRC-32 leaves 2 modulo 4."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+def fit_by_id(documents: DataFrame, labels: DataFrame, trained: int = TRAINED) -> np.ndarray:
+    """Fit on the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
+
+    The sample is drawn from the labels, so no more than ``trained`` ids of each label
+    go out to the texts, and the texts aren't shuffled.
+    """
+    known = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    sample = known.limit(0)
+    for label in sorted(counts):
+        sample = sample.union(known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(trained))
+    labelled = documents.join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    return fit(write_parquet(labelled, new_location(documents.sparkSession, "labelled")), trained, counts)
+
+
+def fit_folder(spark: SparkSession, folder: str) -> np.ndarray:
+    """Fit on a folder's ``documents`` and ``labels``, but for ids whose CRC-32 leaves 2 modulo 4."""
+    labels = read_table(spark, folder, "labels").filter(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
+    return fit_by_id(read_table(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document of a folder, learning from the labels outside the held-out quarter."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = score_toxicity(documents, fit(learning_rows(spark, folder)), "score")
+    found = score_toxicity(documents, fit_folder(spark, folder), "score")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
