@@ -25,8 +25,8 @@ from tillroll.llm.texts import flat, spread
 
 #: Distinct pieces that a task process keeps before it starts over (about 170 MB).
 KEPT_PIECES = 1_000_000
-#: Bytes of text encoded at once: the more, the fewer look-ups of pieces that the texts share.
-ENCODED_BYTES = 8_000_000
+#: Bytes of text encoded at once, which bounds the arrays made of them; with less, more look-ups of pieces that the texts share.
+ENCODED_BYTES = 3_000_000
 
 _SIGN, _LETTER, _SPACE, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)

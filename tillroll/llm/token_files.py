@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.encoding import ENCODED_BYTES, encoder, tokenizer_path, with_end
+from tillroll.llm.encoding import encoder, tokenizer_path, with_end
 from tillroll.llm.texts import blocks, read_table
 from tillroll.sources.storage import new_location
 
@@ -38,6 +38,9 @@ SHARD = pa.schema(
 )
 SHARD_SCHEMA = from_arrow_schema(SHARD)
 
+#: Bytes of text whose ids go to one file.
+SHARD_BYTES = 8_000_000
+
 
 class EliasFano:
     """An ascending sequence of integers (repeats allowed) in a compact byte string."""
@@ -96,7 +99,7 @@ def _shards(path: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     own = encoder(path)
     width = 2 if max(own.vocabulary, end_id + 1) <= 1 << 16 else 4
     part, before = TaskContext.get().partitionId(), 0
-    for shard, batch in enumerate(blocks(batches, size=ENCODED_BYTES)):
+    for shard, batch in enumerate(blocks(batches, size=SHARD_BYTES)):
         ids, ends = with_end(*own.encode(batch.column("text")), end_id)
         doc_ids = batch.column("doc_id")
         known = doc_ids.drop_null().to_numpy()
