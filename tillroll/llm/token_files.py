@@ -38,7 +38,7 @@ SHARD = pa.schema(
 )
 SHARD_SCHEMA = from_arrow_schema(SHARD)
 
-#: Bytes of text whose ids go to one file.
+#: Bytes of text whose ids make up one shard.
 SHARD_BYTES = 8_000_000
 
 
