@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -17,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import d, m, tables, ts
+from tillroll import Tables
 from tillroll.operators.grouping import number_within_groups
 from tillroll.operators.ordering import kth_smallest, percentile_cont, sequential_index
 from tillroll.operators.transfers import settle
@@ -185,13 +187,20 @@ def test_layouts_return_what_a_filter_returns(spark, data_root):
         assert sorted(got.collect()) == sorted(raw.filter(F.col("customer_id").isin(ids)).collect())
 
 
-def test_table_profile_laws(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+def test_table_profile_laws(spark, data_root, tmp_path):
+    source, folder = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    for name in layout.PROFILED_TABLES:
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+    before = {r.table_name: r.derived_bytes for r in layout.table_profile(spark, folder).collect()}
+    assert set(before.values()) == {0}
+    layout.range_clustered_lookup(spark, folder)
+    one = layout.table_profile(spark, folder).filter("table_name = 'receipts'").first().derived_bytes
+    layout.bucketed_lookup(spark, folder)
     rows = {r.table_name: r for r in layout.table_profile(spark, folder).collect()}
     assert set(rows) == {"receipts", "receipt_lines", "customers", "stores", "products"}
     for r in rows.values():
         assert r.total_bytes == r.table_bytes + r.derived_bytes and r.table_bytes > 0
-    assert rows["receipts"].derived_bytes > 0 and rows["stores"].derived_bytes == 0
+    assert rows["receipts"].derived_bytes > one > 0 and rows["stores"].derived_bytes == 0
     assert rows["receipts"].row_count == spark.read.parquet(os.path.join(folder, "receipts.parquet")).count()
 
 
@@ -248,15 +257,12 @@ def test_approximate_percentile_rank_error(spark, data_root):
 
 def test_spread_strategies_equal_windows(spark, data_root):
     from tillroll.operators.grouping import sum_of_earlier_rows
-    from tillroll.plans import behaviour
 
-    folder = os.path.join(data_root, "odd")
-    for query in (behaviour.spend_trend, behaviour.odd_even_receipt_revenue):
-        window = sorted(query(spark, folder, strategy="window").collect())
-        spread = sorted(query(spark, folder, strategy="spread").collect())
-        assert len(window) == len(spread)
-        for a, b in zip(window, spread):
-            assert a[0] == b[0] and (a[1] == b[1] or abs(a[1] - b[1]) <= 1e-12 * abs(a[1]))
+    receipts = Tables(spark, root=os.path.join(data_root, "odd")).clean_receipts.select("customer_id", "dt", "id")
+    window, spread = (
+        number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")], strategy=strategy) for strategy in ("window", "spread")
+    )
+    assert window.exceptAll(spread).isEmpty() and spread.exceptAll(window).isEmpty()
     rng = random.Random(11)
     rows = [(rng.choice([None, 1, 2, 3]), i, rng.randint(-9, 9)) for i in range(400)]
     df = spark.createDataFrame(rows, "g long, o long, v long")

@@ -18,11 +18,34 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_period_filter_reaches_receipt_scan(spark, folder):
-    plan = _plan(stores.busiest_store(spark, folder))
-    # The period bounds sit above the id aggregation (they test agreed values),
-    # but the scan still prunes columns to what the query needs.
-    assert "ReadSchema" in plan or "FileScan" in plan
+@pytest.mark.parametrize(
+    ("query", "bound"),
+    [
+        (stores.busiest_store, "GreaterThanOrEqual(dt,2025-03-01T00:00)"),
+        (stores.store_units_sold, "EqualTo(store_id,1)"),
+        (stores.busiest_store_units, "GreaterThanOrEqual(dt,"),
+        (stores.stores_with_large_receipt, "GreaterThanOrEqual(cheque_sum,35000"),
+        (stores.large_receipts_with_store, "GreaterThan(cheque_sum,10000"),
+        (customers.period_buyers, "GreaterThanOrEqual(dt,2025-04-07T00:00)"),
+        (customers.period_receipts_with_buyer, "GreaterThanOrEqual(dt,2025-01-01T00:00)"),
+        (customers.receipts_per_buyer_by_gender, "GreaterThanOrEqual(dt,"),
+        (behaviour.first_purchases_by_day, "GreaterThanOrEqual(dt,2025-03-01T00:00)"),
+        (behaviour.basket_size_range, "GreaterThanOrEqual(dt,2025-04-01T00:00)"),
+    ],
+)
+def test_narrow_filters_reach_the_receipt_scan(spark, folder, query, bound):
+    pushed = [line.split("PushedFilters:")[1] for line in _plan(query(spark, folder)).splitlines() if "PushedFilters:" in line]
+    assert any(bound in filters for filters in pushed), pushed
+
+
+def test_large_inputs_are_reduced_before_semi_joins(spark, folder):
+    for query in (customers.customers_with_large_receipt, customers.lapsed_customers):
+        below = _plan(query(spark, folder)).split("Join", 1)[1]
+        assert "HashAggregate(keys=[id" in below
+
+
+def test_distinct_counts_do_not_multiply_lines(spark, folder):
+    assert "Expand" not in _plan(products.category_city_monthly_units(spark, folder))
 
 
 def test_lookup_filter_is_pushed_down(spark, folder):
@@ -51,7 +74,7 @@ def test_receipt_cleaning_is_one_partial_aggregate_and_one_shuffle(spark, folder
     assert "partial_min" in plan and "SortAggregate" not in plan
 
 
-def test_fixed_size_dimensions_are_broadcast(spark, folder):
+def test_small_dimensions_are_broadcast(spark, folder):
     plan = _plan(products.cheapest_brands(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 

@@ -71,6 +71,6 @@ def receipts_of(receipts: DataFrame, condition: Column) -> DataFrame:
     result. When the matching ids are few they are broadcast, so the second
     scan of receipts is filtered in place instead of shuffled.
     """
-    ids = broadcast_if_small(receipts.filter(condition).select("id").distinct())
-    versions = receipts.join(ids, "id", "left_semi")
+    ids = broadcast_if_small(receipts.filter(condition).select(F.col("id").alias("_id")).distinct())
+    versions = receipts.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
     return clean_receipts(versions)

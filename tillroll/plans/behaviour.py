@@ -8,8 +8,6 @@ row order; order-dependent numbering of a group that may be huge uses
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +21,7 @@ from tillroll.functions.dates import (
     whole_days,
 )
 from tillroll.functions.numbers import money, ratio
-from tillroll.operators.grouping import choose_strategy, number_within_groups
-from tillroll.operators.ordering import percentile_disc_timestamp
+from tillroll.operators.ordering import percentile_disc_timestamp, sequential_index
 from tillroll.plans.shared_sql import money_div_sql, with_clean
 from tillroll.sources.tables import as_tables
 
@@ -76,7 +73,7 @@ def first_purchases_by_day(spark: SparkSession, source, first="2025-03-01", last
     """Per day, customers whose earliest receipt of the period falls on it."""
     t = as_tables(spark, source)
     return (
-        t.clean_receipts.filter(whole_days(F.col("dt"), first, last) & F.col("customer_id").isNotNull())
+        t.receipts_where(whole_days(F.col("dt"), first, last) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("dt").alias("_first"))
         .groupBy(F.to_date("_first").alias("dt"))
@@ -136,7 +133,6 @@ def spend_trend(
     w=3,
     min_receipts=6,
     k=10,
-    strategy="auto",
 ) -> DataFrame:
     """Customers whose w-receipt moving average rises fastest against receipt number.
 
@@ -145,34 +141,19 @@ def spend_trend(
     least-squares slope of avg_s on the number, for customers with at least
     ``min_receipts`` receipts in the period; steepest first, NULL last.
 
-    Numbering and the moving frame are a window per customer while every
-    customer is small; if one customer holds very many receipts
-    (``strategy`` 'auto' measures), rows are numbered over a balanced global
-    order and the frame's earlier values are fetched by position.
+    Anonymous sales, the one group that grows with the feed, take no part, so
+    a window per customer holds no more than one person's receipts.
     """
     t = as_tables(spark, source)
     receipts = t.clean_receipts.filter(
         whole_days(F.col("dt"), first, last) & F.col("customer_id").isNotNull()
     ).select("customer_id", "dt", "id", F.col("cheque_sum").cast("double").alias("_c"))
-    if strategy == "auto":
-        strategy = choose_strategy(receipts, ["customer_id"])
-    if strategy == "window":
-        ordered = Window.partitionBy("customer_id").orderBy("dt", "id")
-        numbered = receipts.select(
-            "customer_id",
-            F.row_number().over(ordered).alias("rn"),
-            F.avg("_c").over(ordered.rowsBetween(-(w - 1), 0)).alias("avg_s"),
-        )
-    else:
-        indexed = number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")], keep_index=True)
-        frame = indexed.select("_gidx", "customer_id", "rn", "_c")
-        for j in range(1, w):
-            earlier = indexed.select((F.col("_gidx") + j).alias("_gidx"), F.col("_c").alias(f"_c{j}"))
-            frame = frame.join(earlier, "_gidx", "left")
-        values = [F.col(f"_c{j}") for j in range(w - 1, 0, -1)] + [F.col("_c")]
-        total = reduce(lambda a, b: a + b, [F.coalesce(v, F.lit(0.0)) for v in values])
-        present = reduce(lambda a, b: a + b, [F.when(v.isNotNull(), 1).otherwise(0) for v in values])
-        numbered = frame.select("customer_id", "rn", F.try_divide(total, present).alias("avg_s"))
+    ordered = Window.partitionBy("customer_id").orderBy("dt", "id")
+    numbered = receipts.select(
+        "customer_id",
+        F.row_number().over(ordered).alias("rn"),
+        F.avg("_c").over(ordered.rowsBetween(-(w - 1), 0)).alias("avg_s"),
+    )
     full = F.col("rn") >= w
     return (
         numbered.groupBy("customer_id")
@@ -202,20 +183,25 @@ GROUP BY customer_id ORDER BY regression_k DESC NULLS LAST, customer_id LIMIT 10
 """)
 
 
-def odd_even_receipt_revenue(spark: SparkSession, source, category="Сахар", strategy="auto") -> DataFrame:
+def odd_even_receipt_revenue(spark: SparkSession, source, category="Сахар") -> DataFrame:
     """Revenue of customers' odd- and even-numbered receipts among those containing a category.
 
     Only receipts with a line of the category are numbered (per customer, by
-    dt then id; anonymous receipts numbered together as one group).
+    dt then id; anonymous receipts numbered together as one group). That group
+    may hold a large share of the feed, so it is numbered in sorted ranges
+    rather than in one window.
     """
     t = as_tables(spark, source)
-    cat = t.dim("categories").filter(F.col("name") == category).select(F.col("id").alias("category_id"))
+    cat = t["categories"].filter(F.col("name") == category).select(F.col("id").alias("category_id"))
     products = t["products"].join(cat, "category_id", "left_semi").select(F.col("id").alias("art_id"))
     with_category = t["receipt_lines"].join(products, "art_id", "left_semi").select("id")
     receipts = t.clean_receipts.join(with_category, "id", "left_semi").select(
         "id", "dt", "customer_id", "cheque_sum"
     )
-    numbered = number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")], strategy=strategy)
+    ordered = Window.partitionBy("customer_id").orderBy("dt", "id")
+    known = receipts.filter(F.col("customer_id").isNotNull()).withColumn("rn", F.row_number().over(ordered))
+    anonymous = sequential_index(receipts.filter(F.col("customer_id").isNull()), [F.col("dt"), F.col("id")], name="rn")
+    numbered = known.select("rn", "cheque_sum").union(anonymous.select("rn", "cheque_sum"))
     return (
         numbered.groupBy((F.col("rn") % 2).cast("int").alias("parity"))
         .agg(F.sum("cheque_sum").alias("revenue"))
@@ -290,7 +276,7 @@ def purchase_cadence(
     if mode not in ("pooled", "per_customer"):
         raise ValueError("mode must be 'pooled' or 'per_customer'")
     t = as_tables(spark, source)
-    names = t.dim("categories").filter(F.col("name").isin(list(categories))).select(
+    names = t["categories"].filter(F.col("name").isin(list(categories))).select(
         F.col("id").alias("category_id"), F.col("name").alias("category")
     )
     products = t["products"].select(F.col("id").alias("art_id"), "category_id").join(names, "category_id")
@@ -351,7 +337,7 @@ def basket_size_range(spark: SparkSession, source, month="2025-04") -> DataFrame
     t = as_tables(spark, source)
     start, end = month_bounds(month)
     return (
-        t.clean_receipts.filter((F.col("dt") >= ts(start)) & (F.col("dt") < ts(end)))
+        t.receipts_where((F.col("dt") >= ts(start)) & (F.col("dt") < ts(end)))
         .agg((F.max("qnty") - F.min("qnty")).alias("size_range"))
     )
 
@@ -365,7 +351,7 @@ WHERE dt >= TIMESTAMP '2025-04-01' AND dt < TIMESTAMP '2025-05-01'
 def median_bulk_purchase_time(spark: SparkSession, source, n=50) -> DataFrame:
     """Discrete median time of receipts with at least n items, exact to the microsecond."""
     t = as_tables(spark, source)
-    bulk = t.clean_receipts.filter((F.col("qnty") >= n) & F.col("dt").isNotNull()).select("dt")
+    bulk = t.receipts_where((F.col("qnty") >= n) & F.col("dt").isNotNull()).select("dt")
     return percentile_disc_timestamp(bulk, "dt", 0.5, "median_dt")
 
 

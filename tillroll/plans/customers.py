@@ -108,7 +108,7 @@ WHERE birth_dt IS NOT NULL AND {_age_sql('2025-09-01')} >= 40
 def customers_with_large_receipt(spark: SparkSession, source, threshold=1000) -> DataFrame:
     """Customers (all columns) with at least one receipt above a threshold."""
     t = as_tables(spark, source)
-    buyers = t.clean_receipts.filter(F.col("cheque_sum") > F.lit(threshold)).select(F.col("customer_id").alias("id"))
+    buyers = t.clean_receipts.filter(F.col("cheque_sum") > F.lit(threshold)).select(F.col("customer_id").alias("id")).distinct()
     return t["customers"].join(buyers, "id", "left_semi")
 
 
@@ -182,7 +182,7 @@ def lapsed_customers(spark: SparkSession, source, min_age=26, days=90, k=5, as_o
     born_by = shift_years(at, -min_age)
     recent = t.clean_receipts.filter(F.col("dt") >= ts(at - timedelta(days=days))).select(
         F.col("customer_id").alias("id")
-    )
+    ).distinct()
     return (
         t["customers"].filter(F.col("birth_dt") <= F.lit(born_by.isoformat()).cast("date"))
         .join(recent, "id", "left_anti")
@@ -503,7 +503,7 @@ def period_buyers(spark: SparkSession, source, first="2025-04-07", last="2025-04
     """Buyers of a period with spend and last purchase, earliest last purchase first."""
     t = as_tables(spark, source)
     spend = (
-        t.clean_receipts.filter(whole_days(F.col("dt"), first, last))
+        t.receipts_where(whole_days(F.col("dt"), first, last))
         .groupBy("customer_id")
         .agg(F.sum("cheque_sum").alias("total_spent"), F.max("dt").alias("last_purchase_date"))
     )
@@ -532,7 +532,7 @@ def period_receipts_with_buyer(spark: SparkSession, source, first="2025-01-01",
     t = as_tables(spark, source)
     people = t["customers"].select(F.col("id").alias("customer_id"), "first_name")
     return (
-        t.clean_receipts.filter((F.col("dt") >= ts(as_date(first))) & (F.col("dt") <= ts(as_date(last))))
+        t.receipts_where((F.col("dt") >= ts(as_date(first))) & (F.col("dt") <= ts(as_date(last))))
         .join(people, "customer_id")
         .select("id", "dt", "cheque_sum", "first_name")
         .orderBy(F.desc_nulls_last("cheque_sum"), "id")
@@ -552,7 +552,7 @@ def receipts_per_buyer_by_gender(spark: SparkSession, source, first="2025-02-01"
     t = as_tables(spark, source)
     people = t["customers"].select(F.col("id").alias("customer_id"), "gender")
     return (
-        t.clean_receipts.filter(whole_days(F.col("dt"), first, last))
+        t.receipts_where(whole_days(F.col("dt"), first, last))
         .join(people, "customer_id")
         .groupBy("gender")
         .agg(ratio(F.count(F.lit(1)), F.countDistinct("customer_id")).alias("ratio"))

@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import ts
 from tillroll.operators.trigrams import build_postings, search, write_postings
-from tillroll.sources.schemas import RECEIPTS, SCHEMAS
-from tillroll.sources.storage import new_location
-from tillroll.sources.tables import as_tables
+from tillroll.sources.schemas import RECEIPTS
+from tillroll.sources.storage import new_location, shared_root
+from tillroll.sources.tables import Tables, as_tables, stored_bytes
+
+
+def _copies(t: Tables, layout: str = "") -> str:
+    """The folder, below the shared one, of all copies made of a bundle's receipts."""
+    table = t.path("receipts") if t.root else "unstored"
+    return f"receipt_copies/{uuid.uuid5(uuid.NAMESPACE_URL, table).hex}/{layout}".rstrip("/")
 
 
 def write_range_clustered(receipts: DataFrame, path: str, partitions: int | None = None) -> str:
@@ -50,7 +56,7 @@ def range_clustered_lookup(
 ) -> DataFrame:
     """Write the (store_id, dt)-ordered copy of receipts and answer one store-period lookup from it."""
     t = as_tables(spark, source)
-    path = write_range_clustered(t["receipts"], output or new_location(spark, "receipts_by_store_time"))
+    path = write_range_clustered(t["receipts"], output or new_location(spark, _copies(t, "by_store_time")))
     return lookup_store_period(spark, path, store_id, start, end)
 
 
@@ -107,7 +113,7 @@ def bucketed_lookup(
 ) -> DataFrame:
     """Write the customer-bucketed copy of receipts and answer one id-list lookup from it."""
     t = as_tables(spark, source)
-    name = write_bucketed(t["receipts"], output or new_location(spark, "receipts_by_customer"), buckets)
+    name = write_bucketed(t["receipts"], output or new_location(spark, _copies(t, "by_customer")), buckets)
     return lookup_customers(spark, name, customer_ids).select(*t["receipts"].columns)
 
 
@@ -136,43 +142,27 @@ def readable_size(col) -> F.Column:
     return out
 
 
-def profile(spark: SparkSession, source, derived: dict[str, list[str]] | None = None, tables=PROFILED_TABLES) -> DataFrame:
-    """Row count and stored bytes of tables and of the copies derived from them."""
+def table_profile(spark: SparkSession, source, tables=PROFILED_TABLES) -> DataFrame:
+    """Row count and stored bytes of tables and of the receipt copies that the two lookups wrote.
+
+    Nothing is written. Copies sent to an ``output`` of the caller's aren't counted.
+    """
     t = as_tables(spark, source)
-    derived = derived or {}
     rows = []
     for name in tables:
-        stats = _file_stats(t[name])
-        copies = [
-            _file_stats(spark.read.schema(SCHEMAS[name]).parquet(p)).select(F.col("bytes").alias("_d"))
-            for p in derived.get(name, [])
-        ]
-        extra = (
-            reduce(DataFrame.unionByName, copies).agg(F.sum("_d").alias("derived_bytes"))
-            if copies
-            else spark.range(1).select(F.lit(0).cast("bigint").alias("derived_bytes"))
-        )
+        copies = stored_bytes(spark, f"{shared_root(spark)}/{_copies(t)}") if name == "receipts" and t.root else 0
         rows.append(
-            stats.crossJoin(extra).select(
+            _file_stats(t[name]).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
                 F.col("bytes").alias("table_bytes"),
-                F.col("derived_bytes").cast("bigint").alias("derived_bytes"),
+                F.lit(copies).cast("bigint").alias("derived_bytes"),
             )
         )
     out = reduce(DataFrame.unionByName, rows).withColumn("total_bytes", F.col("table_bytes") + F.col("derived_bytes"))
     return out.withColumn("total_size", readable_size(F.col("total_bytes")))
 
 
-def table_profile(spark: SparkSession, source, buckets=16) -> DataFrame:
-    """Build both receipt layouts, then profile the tables and their derived copies."""
-    t = as_tables(spark, source)
-    ranged = write_range_clustered(t["receipts"], new_location(spark, "receipts_by_store_time"))
-    bucketed = new_location(spark, "receipts_by_customer")
-    write_bucketed(t["receipts"], bucketed, buckets)
-    return profile(spark, t, {"receipts": [ranged, bucketed]})
-
-
 # A sample needle for the registered search: a common word ending.
 DEFAULT_NEEDLE = "ation"
 

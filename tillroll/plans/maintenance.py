@@ -117,7 +117,7 @@ FROM req WHERE k = 'new'
 def delete_inactive_customers(spark: SparkSession, source, output: str | None = None) -> DataFrame:
     """Keep customers with at least one receipt row and write the next snapshot."""
     t = as_tables(spark, source)
-    buyers = t["receipts"].filter(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id"))
+    buyers = t["receipts"].filter(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
     kept = t["customers"].join(buyers, "id", "left_semi")
     return write_parquet(kept, output or new_location(spark, "customers_snapshot"))
 

@@ -144,10 +144,10 @@ def _table_report(table: str, df: DataFrame, rules: dict) -> DataFrame:
 def validate_reference_frame(spark: SparkSession, source) -> DataFrame:
     """The 13-row violation report over master and reference tables."""
     t = as_tables(spark, source)
-    city_ids = t.dim("cities").select(F.col("id").alias("city_id"), F.lit(True).alias("_city")).distinct()
-    fmt_ids = t.dim("store_formats").select(F.col("id").alias("frmt"), F.lit(True).alias("_fmt")).distinct()
-    cat_ids = t.dim("categories").select(F.col("id").alias("category_id"), F.lit(True).alias("_cat")).distinct()
-    brand_ids = t.dim("brands").select(F.col("id").alias("brand_id"), F.lit(True).alias("_brand")).distinct()
+    city_ids = t["cities"].select(F.col("id").alias("city_id"), F.lit(True).alias("_city")).distinct()
+    fmt_ids = t["store_formats"].select(F.col("id").alias("frmt"), F.lit(True).alias("_fmt")).distinct()
+    cat_ids = t["categories"].select(F.col("id").alias("category_id"), F.lit(True).alias("_cat")).distinct()
+    brand_ids = t["brands"].select(F.col("id").alias("brand_id"), F.lit(True).alias("_brand")).distinct()
     stores = t["stores"].join(city_ids, "city_id", "left").join(fmt_ids, "frmt", "left")
     products = t["products"].join(cat_ids, "category_id", "left").join(brand_ids, "brand_id", "left")
     parts = [

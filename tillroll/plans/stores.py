@@ -1,10 +1,9 @@
 """Store rankings, traffic and store-city lookups.
 
 Receipts are counted once per id (see :mod:`tillroll.operators.cleaning`).
-Period bounds are literals on the raw ``dt`` column so they reach the scan.
-Fixed-size reference tables (cities, formats) are broadcast; ``stores``
-grows with the chain and is left to adaptive execution, which broadcasts
-it only after measuring it.
+Queries on a narrow part of the feed clean only the receipts that have a row
+there, so their bounds reach the scan. Which reference tables are broadcast
+is left to Spark, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ def busiest_store(spark: SparkSession, source, first="2025-03-01", last="2025-03
     """
     t = as_tables(spark, source)
     per_store = (
-        t.clean_receipts.filter(whole_days(F.col("dt"), first, last))
+        t.receipts_where(whole_days(F.col("dt"), first, last))
         .groupBy("store_id")
         .agg(F.count(F.lit(1)).alias("receipts"), F.sum("qnty").alias("items"))
     )
@@ -57,7 +56,7 @@ def store_units_sold(spark: SparkSession, source, store_id=1, first="2025-04-06"
     """Items sold by one store over a whole-day period, from receipt item counts."""
     t = as_tables(spark, source)
     return (
-        t.clean_receipts.filter((F.col("store_id") == store_id) & whole_days(F.col("dt"), first, last))
+        t.receipts_where((F.col("store_id") == store_id) & whole_days(F.col("dt"), first, last))
         .agg(F.sum("qnty").alias("units"))
     )
 
@@ -80,7 +79,7 @@ def busiest_store_units(
     t = as_tables(spark, source)
     top = busiest_store(spark, t, rank_first, rank_last).select("store_id")
     sold = (
-        t.clean_receipts.filter(whole_days(F.col("dt"), sales_first, sales_last))
+        t.receipts_where(whole_days(F.col("dt"), sales_first, sales_last))
         .join(top, "store_id", "left_semi")
         .groupBy("store_id")
         .agg(F.sum("qnty").alias("units"))
@@ -105,7 +104,7 @@ def stores_with_large_receipt(spark: SparkSession, source, threshold=35000) -> D
     """How many stores issued at least one receipt at or above a threshold."""
     t = as_tables(spark, source)
     return (
-        t.clean_receipts.filter(F.col("cheque_sum") >= F.lit(threshold))
+        t.receipts_where(F.col("cheque_sum") >= F.lit(threshold))
         .select("store_id")
         .distinct()
         .agg(F.count(F.lit(1)).alias("stores"))
@@ -120,7 +119,7 @@ SELECT count(DISTINCT store_id) AS stores FROM clean_receipts WHERE cheque_sum >
 def receipt_percentile(spark: SparkSession, source, p=0.8, store_ids=(1, 2, 3)) -> DataFrame:
     """Interpolated percentile of receipt totals pooled over chosen stores."""
     t = as_tables(spark, source)
-    values = t.clean_receipts.filter(F.col("store_id").isin(list(store_ids))).select("cheque_sum")
+    values = t.receipts_where(F.col("store_id").isin(list(store_ids))).select("cheque_sum")
     return percentile_cont(values, "cheque_sum", p)
 
 
@@ -174,7 +173,7 @@ WHERE transaction_count > (SELECT avg(transaction_count) FROM per_store)
 def store_city_names(spark: SparkSession, source) -> DataFrame:
     """Every store with the name of its city (NULL when the city is unknown)."""
     t = as_tables(spark, source)
-    cities = t.dim("cities").select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
+    cities = t["cities"].select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
     return t["stores"].join(cities, "city_id", "left").select(
         F.col("id").alias("store_id"), "name", "city_id", "city_name"
     )
@@ -190,7 +189,7 @@ def cities_with_format(spark: SparkSession, source, frmt=1) -> DataFrame:
     """Cities having at least one store, open or closed, of a format."""
     t = as_tables(spark, source)
     stores = t["stores"].filter(F.col("frmt") == frmt).select(F.col("city_id").alias("id"))
-    return t.dim("cities").join(stores, "id", "left_semi").select(
+    return t["cities"].join(stores, "id", "left_semi").select(
         F.col("id").alias("city_id"), F.col("name").alias("city_name")
     )
 
@@ -236,7 +235,7 @@ def hypermarket_cohorts(spark: SparkSession, source, format_name="hypermarket",
     Per year: mean area, first opening date and number of distinct cities.
     """
     t = as_tables(spark, source)
-    fmt = t.dim("store_formats").filter(F.col("name") == format_name).select(F.col("id").alias("frmt"))
+    fmt = t["store_formats"].filter(F.col("name") == format_name).select(F.col("id").alias("frmt"))
     live = (F.col("close_dt").isNull()) | (F.col("close_dt") >= F.lit(as_date(since).isoformat()).cast("date"))
     return (
         t["stores"].join(fmt, "frmt", "left_semi")
@@ -268,7 +267,7 @@ def weakest_active_stores(spark: SparkSession, source, months=9, k=5, as_of="202
         .groupBy("store_id")
         .agg(F.count(F.lit(1)).alias("receipts"), F.sum("cheque_sum").alias("revenue"))
     )
-    cities = t.dim("cities").select(F.col("id").alias("city_id"), F.col("population").alias("city_population"))
+    cities = t["cities"].select(F.col("id").alias("city_id"), F.col("population").alias("city_population"))
     active = t["stores"].filter(F.col("close_dt").isNull()).select(
         F.col("id").alias("store_id"), F.col("name").alias("store_name"), "city_id"
     )
@@ -313,7 +312,7 @@ ACTIVE_STORES_SQL = "SELECT * FROM stores WHERE close_dt IS NULL"
 
 def _closed_store_city_names(t) -> DataFrame:
     closed = t["stores"].filter(F.col("close_dt").isNotNull()).select(F.col("city_id").alias("id"))
-    return t.dim("cities").join(closed, "id", "left_semi").select(F.col("name").alias("city_name")).distinct()
+    return t["cities"].join(closed, "id", "left_semi").select(F.col("name").alias("city_name")).distinct()
 
 
 def cities_with_closed_stores(spark: SparkSession, source, x=5) -> DataFrame:
@@ -344,7 +343,7 @@ def cities_with_closed_stores_ru_order(spark: SparkSession, source, collation="r
 def recently_opened_stores(spark: SparkSession, source, since="2025-01-01") -> DataFrame:
     """Stores opened on or after a date, newest first, with their city."""
     t = as_tables(spark, source)
-    cities = t.dim("cities").select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
+    cities = t["cities"].select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
     return (
         t["stores"].filter(F.col("open_dt") >= F.lit(as_date(since).isoformat()).cast("date"))
         .join(cities, "city_id")
@@ -367,7 +366,7 @@ DEFAULT_STORE_NAME = "АО «Гиперцентр Главный»"
 def store_by_name(spark: SparkSession, source, name=DEFAULT_STORE_NAME) -> DataFrame:
     """Format, area and city of every store with exactly this name."""
     t = as_tables(spark, source)
-    cities = t.dim("cities").select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
+    cities = t["cities"].select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
     return (
         t["stores"].filter(F.col("name") == name)
         .join(cities, "city_id", "left")
@@ -565,7 +564,7 @@ def large_receipts_with_store(spark: SparkSession, source, threshold=10000) -> D
     t = as_tables(spark, source)
     stores = t["stores"].select(F.col("id").alias("store_id"), F.col("name").alias("store_name"))
     return (
-        t.clean_receipts.filter(F.col("cheque_sum") > F.lit(threshold))
+        t.receipts_where(F.col("cheque_sum") > F.lit(threshold))
         .join(stores, "store_id")
         .select("id", "dt", "cheque_sum", "store_name")
         .orderBy(F.desc("cheque_sum"), "id")
@@ -640,7 +639,7 @@ def store_format_mix(spark: SparkSession, source) -> DataFrame:
     """
     t = as_tables(spark, source)
     stores = t["stores"].select(F.col("id").alias("store_id"), "city_id", "frmt")
-    formats = t.dim("store_formats").select(F.col("id").alias("frmt"), F.col("name").alias("format"))
+    formats = t["store_formats"].select(F.col("id").alias("frmt"), F.col("name").alias("format"))
     per_format = (
         t.clean_receipts.filter(F.col("dt").isNotNull())
         .join(stores, "store_id")

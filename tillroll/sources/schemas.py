@@ -52,11 +52,6 @@ SCHEMAS = {
     "documents": DOCUMENTS,
 }
 
-# Reference tables whose row count does not grow with the business (formats
-# 3, cities 60, categories 40, brands 300 rows), so broadcasting them is
-# always safe.
-FIXED_SIZE = frozenset({"store_formats", "cities", "categories", "brands"})
-
 RECEIPT_COLUMNS = ["id", "dt", "customer_id", "store_id", "qnty", "cheque_sum"]
 LINE_COLUMNS = ["id", "dt", "customer_id", "store_id", "art_id", "qnty"]
 CUSTOMER_COLUMNS = ["id", "birth_dt", "first_name", "last_name", "phone", "email", "gender"]

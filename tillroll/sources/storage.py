@@ -3,12 +3,11 @@
 Jobs never overwrite their input. Each snapshot, side table or layout copy
 goes to a new folder below ``spark.checkpoint.dir``, which on a cluster must
 name shared storage that every executor can reach. Only a local session
-without that setting gets a private temporary folder.
+without that setting uses a folder of its own in the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` from the session. A local session without
-    it gets a temporary folder (also registered as the checkpoint folder);
+    it gets a new folder below spark.sql.warehouse.dir (also registered as the checkpoint folder);
     a cluster session without it is an error, since a machine-local folder
     would not survive the loss of that machine.
     """
@@ -39,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write"
             )
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tillroll-")
+        _LOCAL_ROOTS[key] = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillroll-{uuid.uuid4().hex}"
     root = _LOCAL_ROOTS[key]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")

@@ -9,10 +9,9 @@ bundle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.sources.schemas import FIXED_SIZE, SCHEMAS
+from tillroll.sources.schemas import SCHEMAS
 
 
 class Tables:
@@ -28,6 +27,7 @@ class Tables:
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
+        self._materialised = False
 
     def path(self, name: str) -> str:
         """Location of a table: ``<root>/<name>.parquet`` (a file or a folder of
@@ -51,11 +51,6 @@ class Tables:
             self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
-    def dim(self, name: str) -> DataFrame:
-        """A reference table, broadcast when its size is bounded by design."""
-        df = self[name]
-        return F.broadcast(df) if name in FIXED_SIZE else df
-
     @property
     def clean_receipts(self) -> DataFrame:
         """Receipts counted once per id (see :func:`clean_receipts`)."""
@@ -65,6 +60,19 @@ class Tables:
             self._derived["clean_receipts"] = clean_receipts(self["receipts"])
         return self._derived["clean_receipts"]
 
+    def receipts_where(self, condition: Column) -> DataFrame:
+        """Receipts counted once per id that meet a condition met by a small part of them.
+
+        Only the versions of ids with a matching row are shuffled, at the cost
+        of a second scan (see :func:`receipts_of`). For wide conditions filter
+        ``clean_receipts`` instead.
+        """
+        if self._materialised:
+            return self.clean_receipts.filter(condition)
+        from tillroll.operators.cleaning import receipts_of
+
+        return receipts_of(self["receipts"], condition).filter(condition)
+
     @property
     def lines(self) -> DataFrame:
         """Receipt lines with exact repeated rows counted once."""
@@ -94,6 +102,7 @@ class Tables:
             by_time(self.clean_receipts), new_location(self.spark, "clean_receipts")
         )
         self._derived["lines"] = write_parquet(by_time(self.lines), new_location(self.spark, "distinct_lines"))
+        self._materialised = True
         return self
 
 
@@ -113,6 +122,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a path; 0 if there is none."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def as_tables(spark: SparkSession, source) -> Tables:
     """Accept a root folder or an existing bundle."""
     if isinstance(source, Tables):
