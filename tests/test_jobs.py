@@ -22,7 +22,7 @@ from tillroll import Tables
 from tillroll.operators.grouping import number_within_groups
 from tillroll.operators.ordering import kth_smallest, percentile_cont, sequential_index
 from tillroll.operators.transfers import settle
-from tillroll.operators.trigrams import build_postings, search
+from tillroll.operators.trigrams import build_postings, search, write_postings
 from tillroll.plans import layout, maintenance, stores
 
 
@@ -156,6 +156,14 @@ def test_trigram_search_equals_contains(spark):
         assert got == want, needle
 
 
+def test_a_piece_that_every_text_has_is_spread_over_files(spark, tmp_path):
+    texts = spark.range(20_000).selectExpr("id", "'abc' as text")
+    postings = write_postings(build_postings(texts, "id", "text"), "id", str(tmp_path / "postings"))
+    assert postings.count() == 20_000
+    largest = postings.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+    assert largest < 10_000
+
+
 def test_trigram_search_on_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")

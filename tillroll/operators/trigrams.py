@@ -1,9 +1,8 @@
 """Substring search through a trigram posting table.
 
 The posting table holds one row per distinct (three-character piece, text
-id). It is bucketed and sorted by piece, so a lookup of a few pieces reads
-only their buckets and, inside them, the row groups whose min/max
-statistics cover the pieces. A search keeps the texts holding every piece of the needle,
+id). It is written in sorted ranges of (piece, id), so a lookup of a few pieces
+reads only the files and row groups whose min/max statistics cover them. A search keeps the texts holding every piece of the needle,
 then confirms each candidate with an exact ``instr`` test, because holding
 all pieces does not imply holding the needle. Needles shorter than three
 characters have no pieces and are answered by a scan.
@@ -17,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.storage import write_parquet
+
 GRAM = 3
 
 
@@ -48,26 +49,15 @@ def build_postings(texts: DataFrame, key: str, text: str) -> DataFrame:
     return texts.select(F.col(key), F.explode(text_trigrams(F.col(text))).alias("gram")).select("gram", key)
 
 
-def write_postings(postings: DataFrame, path: str, buckets: int, table: str) -> str:
-    """Write postings as a table bucketed and sorted by piece; return its name.
+def write_postings(postings: DataFrame, key: str, path: str) -> DataFrame:
+    """Write postings in sorted ranges of (gram, ``key``); returns them read back.
 
-    A lookup of a few pieces reads only their buckets (bucket pruning), and
-    within a bucket the sort lets row-group statistics skip the other
-    pieces. The write is a single hash shuffle - no sampling pass - into
-    one partition per bucket, so each bucket is one file rather than one
-    file per writing task. No piece can be hot: a text adds at most one
-    row per piece, so a piece holds at most one row per document.
+    A frequent piece has a row for most texts. As the ranges are cut on the
+    text's key too, its rows spread over several tasks and files, both when
+    written and when read.
     """
-    (
-        postings.repartition(buckets, "gram")
-        .write.mode("errorifexists")
-        .bucketBy(buckets, "gram")
-        .sortBy("gram")
-        .option("path", path)
-        .format("parquet")
-        .saveAsTable(table)
-    )
-    return table
+    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_parquet(postings.repartitionByRange(parts, "gram", key).sortWithinPartitions("gram", key), path)
 
 
 def search(postings: DataFrame, texts: DataFrame, key: str, text: str, needle: str) -> DataFrame:
@@ -76,12 +66,8 @@ def search(postings: DataFrame, texts: DataFrame, key: str, text: str, needle: s
     grams = needle_trigrams(needle)
     if not grams:
         return texts.filter(contains).select(key)
-    pieces = texts.sparkSession.createDataFrame([(g,) for g in grams], "gram string")
-    # A merge-hinted semi join on the piece keeps a bucketed posting scan
-    # (its partitioning is used), so only the needle's buckets are read.
     candidates = (
         postings.filter(F.col("gram").isin(grams))
-        .join(pieces.hint("merge"), "gram", "left_semi")
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_hits"))
         .filter(F.col("_hits") == len(grams))

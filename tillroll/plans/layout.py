@@ -167,20 +167,11 @@ def table_profile(spark: SparkSession, source, tables=PROFILED_TABLES) -> DataFr
 DEFAULT_NEEDLE = "ation"
 
 
-def trigram_search(
-    spark: SparkSession, source, needle=DEFAULT_NEEDLE, buckets: int | None = None, output: str | None = None
-) -> DataFrame:
+def trigram_search(spark: SparkSession, source, needle=DEFAULT_NEEDLE, output: str | None = None) -> DataFrame:
     """Write the trigram posting table of the documents and answer one needle from it."""
-    t = as_tables(spark, source)
-    docs = t["documents"].select("doc_id", "text")
-    count = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = write_postings(
-        build_postings(docs, "doc_id", "text"),
-        output or new_location(spark, "document_trigrams"),
-        count,
-        f"document_trigrams_{uuid.uuid4().hex[:12]}",
-    )
-    return search(spark.table(table), docs, "doc_id", "text", needle)
+    docs = as_tables(spark, source)["documents"].select("doc_id", "text")
+    postings = write_postings(build_postings(docs, "doc_id", "text"), "doc_id", output or new_location(spark, "document_trigrams"))
+    return search(postings, docs, "doc_id", "text", needle)
 
 
 TRIGRAM_SEARCH_SQL = f"SELECT doc_id FROM documents WHERE instr(text, '{DEFAULT_NEEDLE}') > 0"
