@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, near_copies, packing, personal_data, toxicity
 from tillroll.llm.encoding import tokenizer_path
-from tillroll.llm.filters import keep_decided
+from tillroll.llm.filters import keep_decided, row_id
 from tillroll.llm.texts import read_table
 from tillroll.sources.storage import new_location, write_parquet
 
@@ -25,15 +25,19 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share at least 80 in 100 of their five-word shingles, keep the one with the smallest id."""
-    found = near_copies.link_near_copies(docs, size=5, percent=80)
-    return keep_decided(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")), once=True)
+    """Of documents that share at least 80 in 100 of their five-word shingles, keep the one with the smallest id.
+
+    Where some have no id, one that has an id stays. Documents without words are copies of nothing and stay.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row_id().alias("row_id"))
+    found = near_copies.link_near_copies(docs.select(own.alias("doc_id"), "text"), size=5, percent=80).filter("n_shingles > 0")
+    return keep_decided(docs, found.select("doc_id.row_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")), once=True)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that share ten words in a row, or a whole shorter item, with the folder's benchmark."""
-    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return keep_decided(docs, found.select("doc_id", (F.col("n_hit") == 0).alias("kept")))
+    found = decontamination.find_leaks(docs.select(row_id().alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keep_decided(docs, found.select(F.col("doc_id").alias("row_id"), (F.col("n_hit") == 0).alias("kept")))
 
 
 def with_masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

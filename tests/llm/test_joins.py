@@ -8,10 +8,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from corpus_pipeline import without_benchmark, without_near_copies
 from tillroll.llm.components import components
 from tillroll.llm.embedding_copies import link_vectors
-from tillroll.llm.filters import keep_decided
+from tillroll.llm.filters import keep_decided, row_id
 from tillroll.llm.near_copies import link_near_copies
 from tillroll.llm.repeated_passages import merge_runs, remove_repeated_passages
 
@@ -104,10 +107,23 @@ def test_repeated_passages(spark, length):
 
 
 def test_keep_decided(spark):
-    documents = spark.createDataFrame([(i, f"t{i}", "x") for i in (1, 2, 2, 3, 4, 4, None, None)], "doc_id int, text string, _mark string")
-    decisions = spark.createDataFrame([(1, True), (2, False), (2, True), (3, False), (4, False), (4, False), (None, True), (None, True)], "doc_id long, kept boolean")
+    rows = [(1, "a"), (2, "b"), (2, "c"), (2, "c"), (None, "d"), (None, "e"), (None, "f"), (None, "f"), (3, None), (3, None)]
+    documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id int, text string, _mark string")
+    decisions = documents.filter("text is not null").select(row_id().alias("row_id"), (~F.col("text").isin("b", "d")).alias("kept"))
     found = keep_decided(documents, decisions)
     assert found.columns == documents.columns
-    assert sorted(str(r.doc_id) for r in found.collect()) == ["1", "2", "2", "None", "None"]
-    assert sorted(str(r.doc_id) for r in keep_decided(documents, decisions, once=True).collect()) == ["1", "2", "None"]
+    assert sorted(str(r.text) for r in found.collect()) == ["None", "None", "a", "c", "c", "e", "f", "f"]
+    assert sorted(str(r.text) for r in keep_decided(documents, decisions, once=True).collect()) == ["None", "None", "a", "c", "e", "f"]
     assert keep_decided(documents.limit(0), decisions.limit(0)).count() == 0
+
+
+def test_documents_without_own_id_stay(spark, tmp_path):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[3]), (None, texts[2]), (7, texts[4]), (7, texts[4]), (None, None), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(str, without_near_copies(spark, documents, "").collect()))
+    assert kept == sorted(str(Row(doc_id=d, text=t)) for d, t in [rows[0], rows[1], rows[2], rows[3], rows[6], rows[8], rows[9]])
+
+    spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = without_benchmark(spark, documents, str(tmp_path)).collect()
+    assert sorted(str(r.text) for r in clean) == sorted(str(t) for _, t in rows if t not in (texts[0], texts[2]))

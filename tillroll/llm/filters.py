@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.storage import new_location, write_parquet
@@ -43,21 +43,27 @@ def may_hold(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (held[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)).astype(np.int64)) & 1 == 1
 
 
+def row_id() -> Column:
+    """A row's key for decisions: documents without an id, or sources that number theirs alike, are told apart by the text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_decided(documents: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
-    """``documents`` without the rows whose doc_id no row of ``decisions`` (doc_id, kept) keeps.
+    """``documents`` (doc_id, text and others) without the rows that ``decisions`` (row_id, kept) drops.
 
-    With ``once``, one row stays of those with the same doc_id; a null counts as an
-    id. Whole texts are costly to shuffle, so only rows that may be dropped or
-    repeated are joined, and the others stay where they are.
+    With ``once``, one row stays of those that ``decisions`` keeps under the same
+    row_id, which are equal in id and text. Rows without a decision stay. Whole texts
+    are costly to shuffle, so only rows that may be dropped or repeated are joined,
+    and the others stay where they are.
     """
-    own_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id")
-    decided = decisions.select(own_id, "kept").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    doubtful = decided.filter("not kept or n > 1").select(F.col("doc_id").alias("_id"), "kept", F.xxhash64("doc_id").alias("mark"))
-    doubtful = write_parquet(doubtful, new_location(documents.sparkSession, "decisions"))
-    held = hash_filter(doubtful, "mark")
     mark = "_mark"
-    while mark in documents.columns:
+    while any(c.startswith(mark) for c in documents.columns):
         mark += "_"
+    kept, repeated = f"{mark}kept", f"{mark}repeated"
+    decided = decisions.groupBy(F.col("row_id").alias(mark)).agg(F.max("kept").alias(kept), (F.count(F.lit(1)) > 1).alias(repeated))
+    doubtful = decided.filter(~F.col(kept) | F.col(repeated) if once else ~F.col(kept))
+    doubtful = write_parquet(doubtful, new_location(documents.sparkSession, "decisions"))
+    held = hash_filter(doubtful, mark)
 
     def part(doubted: bool) -> DataFrame:
         def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +71,10 @@ def keep_decided(documents: DataFrame, decisions: DataFrame, once: bool = False)
                 fits = may_hold(held.value, batch.column(mark).to_numpy()) == doubted
                 yield batch.drop_columns([mark]).filter(pa.array(fits))
 
-        return documents.withColumn(mark, F.xxhash64("doc_id")).mapInArrow(chosen, documents.schema)
+        return documents.withColumn(mark, row_id()).mapInArrow(chosen, documents.schema)
 
-    rest = part(True).join(doubtful.filter("not kept").select("_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    return part(False).union(rest.dropDuplicates(["doc_id"]) if once else rest)
+    rest = part(True).withColumn(mark, row_id()).join(doubtful, mark, "left").filter(F.coalesce(kept, F.lit(True)))
+    if once:
+        copy = F.when(F.col(repeated), F.lit(-1)).otherwise(F.monotonically_increasing_id())
+        rest = rest.withColumn(repeated, copy).dropDuplicates([mark, repeated])
+    return part(False).union(rest.select(*documents.columns))

@@ -266,11 +266,12 @@ def link_near_copies(documents: DataFrame, size: int, percent: int) -> DataFrame
     """For each row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id.
 
     ``component_id`` is the smallest doc_id that links lead to from the document,
-    its own included.
+    its own included. A doc_id can be of any type that has an order.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sizes = texts.mapInArrow(lambda b: _sizes(size, b), "doc_id long, n_shingles long, set_id long")
+    texts = documents.select("doc_id", F.col("text").cast("string"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    sizes = texts.mapInArrow(lambda b: _sizes(size, b), f"doc_id {kind}, n_shingles long, set_id long")
     sizes = write_parquet(sizes, new_location(spark, "shingle_sets"))
 
     clusters = write_parquet(components(candidate_links(texts, size, percent)).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
@@ -312,4 +313,5 @@ def link_near_copies(documents: DataFrame, size: int, percent: int) -> DataFrame
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among a folder's ``documents``: three-word shingles, at least 90 in 100 of them shared."""
-    return link_near_copies(read_table(spark, folder, "documents"), size=3, percent=90)
+    documents = read_table(spark, folder, "documents").withColumn("doc_id", F.col("doc_id").cast("long"))
+    return link_near_copies(documents, size=3, percent=90)
