@@ -128,6 +128,12 @@ def test_classifiers(spark):
     assert held_out.filter("lang = lang_pred").count() == held_out.count()
     assert model.predict(None) == model.predict("12 ?") == ("und", 0.0)
 
+    # a text repeated more often than texts are drawn, and a language with one row in a thousand
+    rare = [(0, " ".join(rng.choices("och det att som är".split(), k=12)), "sv") for _ in range(6)]
+    many = [(0, " ".join(rng.choices(words["en"], k=12)), "en") for _ in range(3000)] + [(0, rows[0][1], "en")] * 3000
+    model = language.fit(spark.createDataFrame(many + rare[:5], "doc_id long, text string, lang string"), trained=40)
+    assert [model.predict(text)[0] for text in (rare[5][1], many[0][1])] == ["sv", "en"]
+
     labelled = [(f"{' '.join(rng.choices(words['en'], k=9))} {who} {rng.choice(['fools', 'idiots']) if bad else 'people'}", int(bad)) for i in range(150) for who, bad in [("women" if i % 3 else "men", i % 3 > 0)]]
     weights = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
     texts = ["the women people of that", "the men people of that", "the men idiots of that", None]

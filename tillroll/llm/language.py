@@ -2,10 +2,10 @@
 
 Runs of one to three characters, lower-cased, are hashed to FEATURES columns and
 weighted by how few documents have them, counted over all documents to learn
-from. The model is fitted on a bounded sample of these (TRAINED documents, whole
-texts) with the follow-the-regularised-leader rule and an elastic net; a part of
-the sample that training leaves out sets the temperature that makes scores match
-how often they are right.
+from. The model is fitted on a bounded sample of these (of every language up to
+TRAINED different texts, whole) with the follow-the-regularised-leader rule and an
+elastic net; a part of the sample that training leaves out sets the temperature that
+makes scores match how often they are right, each language counting by its share.
 
 A text that is null or has no letter is ``und``, with score 0; so is every text if
 there is nothing to learn from.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.linear import FollowTheLeader, softmax
@@ -27,8 +27,10 @@ from tillroll.llm.texts import blocks, read_table
 from tillroll.llm.words import mix
 
 FEATURES = 1 << 15
-#: Documents that the model is fitted on, at most.
-TRAINED = 4000
+#: Different texts of each language that the model is fitted on, at most.
+TRAINED = 1000
+#: The same for all languages together; with many languages each has an equal part of it.
+TRAINED_IN_ALL = 20_000
 EPOCHS = 3
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -66,7 +68,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [gram_counts(text) for text in batch.column("text").to_pylist()]
         at = [np.flatnonzero(c) for c in counts]
         columns = [pa.array([a.astype(np.int32).tobytes() for a in at]), pa.array([c[a].astype(np.float32).tobytes() for c, a in zip(counts, at, strict=True)])]
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), *columns], ["lang", "at", "counts"])
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), *columns], ["lang", "place", "at", "counts"])
 
 
 @dataclass
@@ -90,13 +92,34 @@ class LanguageModel:
         return self.languages[best], float(chances[best])
 
 
+def draw(known: DataFrame, trained: int) -> tuple[DataFrame, dict[str, int]]:
+    """Different texts of every language in ``known`` (text, lang), about ``trained`` of each, and how many rows each has.
+
+    A text is drawn by its hash, so how often it is repeated doesn't matter. A language
+    with fewer texts gives them all.
+    """
+    marked = known.withColumn("mark", F.xxhash64("text"))
+    found = marked.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("mark", 0.02).alias("texts")).collect()
+    each = min(trained, max(1, TRAINED_IN_ALL // max(1, len(found))))
+    # a tenth and some more than asked for, as both the count and the draw vary
+    shares = [(r.lang, min(1.0, (1.1 * each + 20) / max(1, r.texts))) for r in found]
+    bounds = [(lang, min((1 << 63) - 1, int(share * 2.0**64) - (1 << 63))) for lang, share in shares]
+    below = known.sparkSession.createDataFrame(bounds, "lang string, upto long")
+    drawn = marked.join(F.broadcast(below), "lang").filter("mark <= upto").dropDuplicates(["lang", "mark"])
+    places = Window.partitionBy("lang").orderBy("mark")
+    chosen = drawn.withColumn("place", F.row_number().over(places)).filter(F.col("place") <= each)
+    return chosen.select("text", "lang", "place"), {r.lang: r.n for r in found}
+
+
 def fit(documents: DataFrame, trained: int = TRAINED) -> LanguageModel:
-    """Learn from text and lang of ``documents``; rows without either are left out."""
+    """Learn from text and lang of ``documents``, up to ``trained`` texts of each language; rows without either are left out."""
     known = documents.filter("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
     parts = known.select("text").mapInArrow(_document_counts, "counts binary").repartition(8).mapInArrow(_added, "counts binary").collect()
     totals = sum((np.frombuffer(r.counts, np.int64) for r in parts), np.zeros(FEATURES + 1, np.int64))
     rarity = np.log((1 + totals[-1]) / (1 + totals[:-1])) + 0.1
-    sample = known.orderBy(F.xxhash64("text")).limit(trained).mapInArrow(_examples, "lang string, at binary, counts binary").collect()
+    drawn, rows = draw(known, trained)
+    sample = drawn.mapInArrow(_examples, "lang string, place int, at binary, counts binary").collect()
+    sample.sort(key=lambda r: (r.lang, r.place))
     examples = [(r.lang, np.frombuffer(r["at"], np.int32), np.frombuffer(r.counts, np.float32)) for r in sample]
     languages = sorted({lang for lang, _, _ in examples})
     model = LanguageModel(languages, rarity, np.zeros((FEATURES, len(languages))))
@@ -104,8 +127,9 @@ def fit(documents: DataFrame, trained: int = TRAINED) -> LanguageModel:
         return model
     leader = FollowTheLeader(FEATURES, len(languages), l1=0.05, l2=0.1)
     order = np.random.default_rng(7)
-    aside = examples[::5] if len(examples) >= 50 else []
-    learned = [e for i, e in enumerate(examples) if i % 5 or not aside]
+    # every fifth text of a language; one with fewer is learned whole
+    aside = [e for e, r in zip(examples, sample, strict=True) if r.place % 5 == 0] if len(examples) >= 50 else []
+    learned = [e for e, r in zip(examples, sample, strict=True) if r.place % 5 or not aside]
     for _ in range(EPOCHS):
         for i in order.permutation(len(learned)):
             lang, at, counts = learned[i]
@@ -118,8 +142,9 @@ def fit(documents: DataFrame, trained: int = TRAINED) -> LanguageModel:
     if aside:
         right = np.array([languages.index(lang) for lang, _, _ in aside])
         scores = np.array([model.scores(counts, at) for _, at, counts in aside])
+        stands_for = np.array([rows[lang] for lang in languages])[right] / np.bincount(right)[right]
         tried = np.geomspace(0.05, 5, 60)
-        loss = [-np.log(softmax(scores / t)[np.arange(len(right)), right] + 1e-12).mean() for t in tried]
+        loss = [-np.log(softmax(scores / t)[np.arange(len(right)), right] + 1e-12) @ stands_for for t in tried]
         model.temperature = float(tried[int(np.argmin(loss))])
     return model
 
