@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_benchmark, without_near_copies
+from tillroll.llm import repeated_passages
 from tillroll.llm.components import components
 from tillroll.llm.embedding_copies import link_vectors
 from tillroll.llm.filters import keep_decided, row_id
@@ -89,8 +90,8 @@ def test_merge_keeps_shared_prefixes():
         assert shared == prefixes(strings)
 
 
-@pytest.mark.parametrize("length", [20, 200])
-def test_repeated_passages(spark, length):
+@pytest.mark.parametrize(("length", "many"), [(20, 10_000), (200, 10_000), (20, 5), (200, 0)])
+def test_repeated_passages(spark, length, many):
     rng = random.Random(5)
     words = ["".join(rng.choices("abé ", k=rng.randrange(1, 9))) for _ in range(50)]
     shared = ["".join(rng.choices(words, k=70)) for _ in range(5)]
@@ -102,10 +103,30 @@ def test_repeated_passages(spark, length):
         raw = (text or "").encode()
         gone = {j for i in range(len(raw) - length + 1) if starts[raw[i : i + length]] > 1 for j in range(i, i + length)}
         expected.add((doc, len(raw), sum(j - 1 not in gone for j in gone), hashlib.sha256(bytes(c for j, c in enumerate(raw) if j not in gone)).hexdigest()))
-    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length)
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length, many)
     assert {tuple(r) for r in found.selectExpr("doc_id", "n_bytes", "size(removed)", "sha2(kept, 256)").collect()} == expected
 
 
+def test_common_line_is_not_merged_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    line = "".join(rng.choices("abcdefgh ", k=150))
+    around = [["".join(rng.choices("abcdefgh ", k=200)) for _ in range(2)] for _ in range(300)]
+    texts = spark.createDataFrame([(i, a + line + b) for i, (a, b) in enumerate(around)], "doc_id long, text string")
+    crowded = spark.sparkContext.accumulator(0)
+
+    def counted(length, batches):
+        keys = [k for batch in batches for r in batch.to_pylist() for k in repeated_passages._unpacked(r["run"], r["size"], length)[0]["key"].tolist()]
+        crowded.add(sum(n > 100 for n in Counter(keys).values()))
+        yield from ()
+
+    monkeypatch.setattr(repeated_passages, "_repeats", counted)
+    remove_repeated_passages(texts, 200).count()
+    assert crowded.value > 0
+    crowded.value = 0
+    remove_repeated_passages(texts, 200, many=100).count()
+    assert crowded.value == 0
+
+
 def test_keep_decided(spark):
     rows = [(1, "a"), (2, "b"), (2, "c"), (2, "c"), (None, "d"), (None, "e"), (None, "f"), (None, "f"), (3, None), (3, None)]
     documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id int, text string, _mark string")

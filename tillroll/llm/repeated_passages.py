@@ -19,6 +19,10 @@ whose run occurs again.
 4. In that order, suffixes that share enough lie side by side; with as many equal
    bytes before the anchor, the string occurs twice.
 
+A run that stands in very many places, such as the edge of a common footer, would fill
+the one task that merges its suffixes. Of such runs the strings around the anchor are
+counted by their hashes instead, which each task does for its own texts first.
+
 Matches never cross texts. Texts are taken as UTF-8 bytes, null as empty. A text
 shorter than ``length`` is kept. Of a string that occurs twice, both copies go.
 """
@@ -40,6 +44,9 @@ from tillroll.sources.storage import new_location, write_parquet
 #: Low bits of a sort key that hold a position in a batch; the others hold the hash.
 _PLACE = np.uint64((1 << 30) - 1)
 
+#: Places of a run from which on its strings are counted by hash; the merge holds about half a kilobyte for each place.
+MANY_PLACES = 10_000
+
 
 def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Anchors of all strings of ``length`` bytes in the texts, and the prefix sums of their hashes."""
@@ -98,13 +105,18 @@ def _record(length: int) -> np.dtype:
     return np.dtype([("key", "<i8"), ("context", "<i8"), ("copies", "<i4"), ("left", "<i4"), ("right", "<i4"), ("shared", "<i4"), ("before", "u1", length - half)])
 
 
-def _at_repeated(length: int, buckets: int | None, held, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted suffixes at repeated anchors by bucket; without ``buckets``, where their surroundings stand."""
+def _at_repeated(length: int, buckets: int | None, held, left_out, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Front-coded sorted suffixes at repeated anchors by bucket; without ``buckets``, where their surroundings stand.
+
+    Anchors are those in ``held`` and not in ``left_out``.
+    """
     half = length // 2
     for batch in blocks(batches):
         data, ends = flat(batch.column("text"))
         found = _surroundings(data, ends, length)
         some = may_hold(held.value, found[2])
+        if left_out is not None:
+            some &= ~may_hold(left_out.value, found[2])
         at, text, keys, low, high, contexts = (x[some] for x in found)
         if not len(at):
             continue
@@ -135,6 +147,51 @@ def _at_repeated(length: int, buckets: int | None, held, batches: Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.int64()), strict=True)], ["bucket", "run", "size"])
 
 
+def _strings(length: int, held, often, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the strings around anchors in ``held``, and how often each occurs in a block of texts.
+
+    With ``often``, only those in that filter, for each surrounding and with the bytes before the anchor.
+    """
+    for batch in blocks(batches):
+        data, ends = flat(batch.column("text"))
+        at, _, keys, low, high, contexts = _surroundings(data, ends, length)
+        some = np.flatnonzero(may_hold(held.value, keys))
+        if often is not None:
+            some = some[np.unique(contexts[some], return_index=True)[1]]
+        if not len(some):
+            continue
+        at, low, high, contexts = at[some], low[some], high[some], contexts[some]
+        sums = prefix_hashes(data)
+        hashes, places, before = [], [], []
+        for ahead in range(length - length // 2 + 1):
+            fits = np.flatnonzero((at - low >= ahead) & (high - at >= length - ahead))
+            start = at[fits] - ahead
+            # equal strings have their anchor at the same place, so others needn't meet
+            found = mix(span_hashes(sums, start, start + length) + np.uint64(ahead + 1))
+            if often is not None:
+                met = may_hold(often.value, found)
+                found, fits = found[met], fits[met]
+            hashes.append(found)
+            places.append(fits)
+            before.append(np.full(len(fits), ahead))
+        found = np.concatenate(hashes).view(np.int64)
+        if often is None:
+            found, counts = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["string", "n"])
+        else:
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(contexts[np.concatenate(places)]), pa.array(np.concatenate(before))], ["string", "context", "ahead"])
+
+
+def _counted_repeats(texts: DataFrame, length: int, held) -> DataFrame:
+    """The same as ``_repeats`` finds, for the anchors in ``held``, without bringing a run's places together."""
+    strings = texts.select("text").mapInArrow(lambda b: _strings(length, held, None, b), "string long, n long")
+    strings = strings.groupBy("string").agg(F.sum("n").alias("n")).filter("n > 1").select("string")
+    strings = write_parquet(strings, new_location(texts.sparkSession, "repeated_strings"))
+    often = hash_filter(strings, "string")
+    met = texts.select("text").mapInArrow(lambda b: _strings(length, held, often, b), "string long, context long, ahead long")
+    return met.join(strings, "string", "left_semi").groupBy("context").agg((-F.max("ahead")).alias("start"), (length - F.min("ahead")).alias("stop"))
+
+
 def _unpacked(run: bytes, size: int, length: int) -> tuple[np.ndarray, list[bytes]]:
     raw = pa.decompress(run, size, "zstd", asbytes=True)
     kind = _record(length)
@@ -261,11 +318,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 200, many: int = MANY_PLACES) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): doc_id, n_bytes, removed (start and end of each run), kept.
 
     ``kept`` holds the remaining bytes; a cut can split a character. ``length`` is
-    even and at most 4000.
+    even and at most 4000. Runs with more than ``many`` places are counted, not merged;
+    the result is the same.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("text_id", F.xxhash64("doc_id", "text"))
@@ -273,11 +331,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     keys = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("context"), F.max("context").alias("other")).filter("n > 1")
     keys = write_parquet(keys, new_location(spark, "repeated_runs"))
     repeated, mixed = hash_filter(keys, "key"), hash_filter(keys.filter("context <> other"), "key")
+    frequent = keys.filter((F.col("context") != F.col("other")) & (F.col("n") > many))
+    crowded = None if frequent.isEmpty() else hash_filter(frequent, "key")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The texts are read once for the runs and once for the places: less to write than both together.
-    runs = texts.select("text").mapInArrow(lambda b: _at_repeated(length, buckets, mixed, b), _RUNS).repartition(buckets // 4, "bucket")
+    runs = texts.select("text").mapInArrow(lambda b: _at_repeated(length, buckets, mixed, crowded, b), _RUNS).repartition(buckets // 4, "bucket")
     repeats = runs.mapInArrow(lambda b: _repeats(length, b), "context long, start long, stop long")
-    places = texts.select("text", "text_id").mapInArrow(lambda b: _at_repeated(length, None, repeated, b), _PLACES)
+    if crowded is not None:
+        repeats = repeats.union(_counted_repeats(texts, length, crowded))
+    places = texts.select("text", "text_id").mapInArrow(lambda b: _at_repeated(length, None, repeated, None, b), _PLACES)
     whole = keys.filter("context = other").select("context", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("stop"))
     start, stop = F.coalesce("start", -F.col("left")), F.coalesce("stop", "right")
     spans = places.join(repeats.union(whole), "context").select("text_id", F.struct((F.col("place") + start).alias("start"), (F.col("place") + stop).alias("end")).alias("span"))
