@@ -23,6 +23,7 @@ from tillroll.llm.token_files import EliasFano, read_token_files, write_token_fi
 
 TEXTS = [
     "Plain words, plain words.", "", None, "  two  spaces \n\n and\tlines ", "it's '! x's <|endoftext|>", "J̌ é è ≠ ≮ 漢字　テスト",
+    "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>b <|startoftext|>\n<|endoftext", "|>",
     "»,« '’s 12 345a6 DON'T", "ΣΑΣ ab\x85 c\x1c d", "long " * 3000,
 ]
 
@@ -34,7 +35,6 @@ def documents(spark):
 
 def encoded(path: str, end: int) -> dict:
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     rows = [(None, "no id"), *((i * 7, t) for i, t in enumerate(TEXTS))]
     return {i: [*own.encode(t or "", add_special_tokens=False).ids, end] for i, t in rows}
 

@@ -4,7 +4,9 @@ Encoding a text afresh costs about a microsecond a byte, nearly all of it for
 words that the same task has met before. Here a text is cut into pieces at
 places where the tokenizer's own splitting always ends a token, distinct
 pieces are encoded once per task process, and the ids are gathered from
-there. The result is the same as that of encoding each text as a whole.
+there. The result is the same as that of encoding each text as a whole; a token
+that the tokenizer file adds to its vocabulary, such as <|endoftext|>, is a piece of
+its own where a text has it.
 
 The cuts hold for tokenizers that split at white space and between letters
 and signs, whether a space is dropped or belongs to the word behind it.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import array
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
@@ -42,8 +45,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where the pieces of the texts start, with the end of the last one."""
+def piece_starts(data: np.ndarray, ends: np.ndarray, added: re.Pattern[bytes] | None = None) -> np.ndarray:
+    """Where the pieces of the texts start, with the end of the last one; what ``added`` matches is one piece."""
     if not len(data):
         return np.zeros(1, np.int64)
     kind = _KIND[data]
@@ -56,6 +59,11 @@ def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     cut |= (here == _SPACE) & (plain | wide)
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = cut
+    if added and added.search(raw := data.tobytes()):
+        for low, high in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            for found in added.finditer(raw, low, high):
+                starts[found.start() : found.end()] = False
+                starts[[found.start(), found.end()]] = True
     starts[ends] = True
     return np.flatnonzero(starts)
 
@@ -68,8 +76,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
+        tokens = self.tokenizer.get_added_tokens_decoder().values()
+        # These look at the text around them or at its normalised form, where no cut is safe.
+        self._whole = any(t.lstrip or t.rstrip or t.single_word or (t.normalized and self.tokenizer.normalizer) for t in tokens)
+        self._added_tokens = {t.content.encode() for t in tokens}
+        longest_first = sorted(self._added_tokens, key=len, reverse=True)
+        self._added = re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
         self._by_word = self._word_rule()
         self._clear()
 
@@ -102,7 +115,7 @@ class Encoder:
         rule, tokenize = self._by_word, self.tokenizer.model.tokenize
         for piece in pieces:
             text = piece.decode()
-            if rule and (text[1:] if text[0] == " " else text).isalpha() and max(text) <= "ÿ":
+            if rule and piece not in self._added_tokens and (text[1:] if text[0] == " " else text).isalpha() and max(text) <= "ÿ":
                 words.append(piece)
                 kept.append([t.id for t in tokenize(rule(text))])
             else:
@@ -117,7 +130,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start and end."""
         data, ends = flat(texts)
-        starts = piece_starts(data, ends)
+        starts = np.unique(ends) if self._whole else piece_starts(data, ends, self._added)
         if len(starts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         column = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
