@@ -35,9 +35,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that share ten words in a row, or a whole shorter item, with the folder's benchmark."""
+    """Drop the documents that share ten words in a row with the folder's benchmark.
+
+    A whole item of fewer words, such as a short answer, is no reason: ``find_leaks`` reports it, and clean texts have it too.
+    """
     found = decontamination.find_leaks(docs.select(row_id().alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return keep_decided(docs, found.select(F.col("doc_id").alias("row_id"), (F.col("n_hit") == 0).alias("kept")))
+    return keep_decided(docs, found.select(F.col("doc_id").alias("row_id"), (~F.exists("spans", lambda s: s["end"] - s["start"] >= 10)).alias("kept")))
 
 
 def with_masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

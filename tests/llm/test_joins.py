@@ -145,6 +145,6 @@ def test_documents_without_own_id_stay(spark, tmp_path):
     kept = sorted(map(str, without_near_copies(spark, documents, "").collect()))
     assert kept == sorted(str(Row(doc_id=d, text=t)) for d, t in [rows[0], rows[1], rows[2], rows[3], rows[6], rows[8], rows[9]])
 
-    spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, texts[0]), (2, texts[2]), (3, "b7"), (4, "d1 d2 d3 d4 d5 d6 d7 d8 d9")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = without_benchmark(spark, documents, str(tmp_path)).collect()
     assert sorted(str(r.text) for r in clean) == sorted(str(t) for _, t in rows if t not in (texts[0], texts[2]))
