@@ -5,6 +5,7 @@ Texts, addresses and card numbers are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from tillroll.llm import language, toxicity
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.packing import pack
-from tillroll.llm.personal_data import KINDS, find_personal_data, luhn, spans_of
+from tillroll.llm.personal_data import KINDS, LIKELY, find_personal_data, luhn, personal_data_by_document, spans_of
 from tillroll.llm.token_counts import TokenTotals
 from tillroll.llm.token_files import EliasFano, read_token_files, write_token_files
 
@@ -114,10 +115,36 @@ def test_personal_data(spark):
         expected = [(k, *m.span()) for k, (pattern, valid) in plain.items() for m in re.finditer(pattern, text) if valid(m[0])]
         assert [(s["kind"], s["start"], s["end"]) for s in spans_of(text) if s["kind"] in KINDS[:4]] == expected
     rows = [(1, "write to a.b@c.org, IBAN GB82 WEST 1234 5698 7654 32"), (2, None), (3, ""), (4, "1" * 200_000)]
-    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), mask=True).orderBy("doc_id").collect()
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), mask_from=0.5).orderBy("doc_id").collect()
     assert [r.text for r in found][:3] == ["write to [EMAIL], IBAN [IBAN]", None, ""]
 
 
+def test_personal_data_of_odd_texts():
+    def found(text: str) -> list[tuple]:
+        return [(s["kind"], text[s["start"] : s["end"]]) for s in spans_of(text)]
+
+    zeros = "0" * 5000 + ".1.1.1"
+    assert found(zeros) == [("ip", zeros)]
+    account = "DE89 3704 0044 0532 0130 00"
+    assert found(f"IBAN {account} BIC COBADEFFXXX") == [("iban", account)]
+    assert found("DE89 3704 0044 0532 0130 01") == found("QQ89 3704 0044 0532 0130 00") == []
+
+
+def test_nearby_words_decide_what_is_masked(spark):
+    texts = ["version 1.2.3.4 is out", "server 1.2.3.4 is out", "version of host 1.2.3.4", "1.2.3.4"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), mask_from=LIKELY).orderBy("doc_id")
+    assert [r.text for r in found.collect()] == [texts[0], "server [IP] is out", "version of host [IP]", "[IP]"]
+
+
+def test_personal_data_digests(spark, tmp_path):
+    text = "é a@b.org 10.0.0.1"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    one, two = personal_data_by_document(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert one.spans == "email:2:9,ip:10:18"
+    assert (one.base_sha256, two.base_sha256) == tuple(hashlib.sha256(s.encode()).hexdigest() for s in (one.spans, ""))
+    assert (one.n_email, one.n_ip, one.n_card, two.n_email, two.spans) == (1, 1, 0, 0, "")
+
+
 def test_classifiers(spark):
     rng = random.Random(6)
     words = {"en": "the of and that with".split(), "fr": "le des et que avec".split()}
@@ -142,3 +169,10 @@ def test_classifiers(spark):
     assert max(women, men) < toxicity.THRESHOLD < toxic
     assert abs(women - men) < 0.05
     assert 0 <= none <= 1
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, 0), (3, None)]])
+def test_without_usable_labels_nothing_is_toxic(spark, tmp_path, labels):
+    spark.createDataFrame([(i, "some text") for i in range(9)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert [(r.score, r.predicted) for r in toxicity.document_toxicity(spark, str(tmp_path)).collect()] == [(0.0, 0)] * 9

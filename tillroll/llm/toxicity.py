@@ -8,7 +8,8 @@ not of whom, so neutral mentions of a group that is often insulted stay clean.
 
 The model is fitted on a bounded sample of labelled texts (TRAINED of each label,
 whole texts). Null and empty texts get the score of a text without known words.
-Rows whose label is null aren't learned from.
+Rows whose label is null aren't learned from, and texts with the same words and label
+count once. Without labels of both kinds there is nothing to learn, and every text scores 0.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.labels import draw_labelled
 from tillroll.llm.linear import FollowTheLeader, sigmoid
 from tillroll.llm.texts import blocks, read_table
 from tillroll.llm.words import ALPHANUMERIC, Words, mix, prefix_hashes, span_hashes
-from tillroll.sources.storage import new_location, write_parquet
 
 FEATURES = 1 << 20
 #: Labelled texts of each label that the model is fitted on, at most.
@@ -94,8 +95,8 @@ def telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     return ratio >= EVIDENCE
 
 
-def fit(labelled: DataFrame, trained: int = TRAINED, drawn_from: dict[int, int] | None = None) -> np.ndarray:
-    """Weights of the features and, at the end, the constant; from ``labelled`` (text, toxic).
+def fit(labelled: DataFrame, trained: int = TRAINED, drawn_from: dict[int, int] | None = None) -> np.ndarray | None:
+    """Weights of the features and, at the end, the constant; from ``labelled`` (text, toxic: 0 or 1). None if one kind is missing.
 
     If ``labelled`` is itself a sample, ``drawn_from`` has the number of rows of each label behind it.
     """
@@ -104,6 +105,8 @@ def fit(labelled: DataFrame, trained: int = TRAINED, drawn_from: dict[int, int]
     for label in sorted(counts):
         sample = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(trained)
         rows += sample.mapInArrow(_examples, "toxic int, at binary, swapped binary").collect()
+    if len({r.toxic for r in rows}) < 2:
+        return None
     taken = {label: min(trained, count) for label, count in counts.items()}
     rows = list({(r["at"], r.toxic): r for r in rows}.values())  # copies say a thing once
     own = [np.frombuffer(r["at"], np.int32) for r in rows]
@@ -130,9 +133,11 @@ def fit(labelled: DataFrame, trained: int = TRAINED, drawn_from: dict[int, int]
     return leader.weights()[:, 0].astype(np.float32)
 
 
-def score_toxicity(documents: DataFrame, weights: np.ndarray, column: str = "toxicity") -> DataFrame:
-    """``documents`` with a score from 0 to 1; a column of that name is replaced."""
+def score_toxicity(documents: DataFrame, weights: np.ndarray | None, column: str = "toxicity") -> DataFrame:
+    """``documents`` with a score from 0 to 1; a column of that name is replaced. Without weights all score 0."""
     kept = documents.drop(column)
+    if weights is None:
+        return kept.withColumn(column, F.lit(0.0))
     sent = documents.sparkSession.sparkContext.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,22 +148,13 @@ def score_toxicity(documents: DataFrame, weights: np.ndarray, column: str = "tox
     return kept.mapInArrow(scored, kept.withColumn(column, F.lit(0.0)).schema)
 
 
-def fit_by_id(documents: DataFrame, labels: DataFrame, trained: int = TRAINED) -> np.ndarray:
-    """Fit on the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
-
-    The sample is drawn from the labels, so no more than ``trained`` ids of each label
-    go out to the texts, and the texts aren't shuffled.
-    """
-    known = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
-    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    sample = known.limit(0)
-    for label in sorted(counts):
-        sample = sample.union(known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(trained))
-    labelled = documents.join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    return fit(write_parquet(labelled, new_location(documents.sparkSession, "labelled")), trained, counts)
+def fit_by_id(documents: DataFrame, labels: DataFrame, trained: int = TRAINED) -> np.ndarray | None:
+    """Fit on the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) covers."""
+    labelled, counts = draw_labelled(documents.select("doc_id", "text"), labels.filter("toxic in (0, 1)"), "toxic", trained)
+    return fit(labelled, trained, counts)
 
 
-def fit_folder(spark: SparkSession, folder: str) -> np.ndarray:
+def fit_folder(spark: SparkSession, folder: str) -> np.ndarray | None:
     """Fit on a folder's ``documents`` and ``labels``, but for ids whose CRC-32 leaves 2 modulo 4."""
     labels = read_table(spark, folder, "labels").filter(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
     return fit_by_id(read_table(spark, folder, "documents"), labels)
