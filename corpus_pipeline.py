@@ -21,7 +21,10 @@ from tillroll.sources.storage import new_location, write_parquet
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the folder's labels finds toxic."""
     weights = toxicity.fit_folder(spark, folder)
-    return toxicity.score_toxicity(docs, weights, "_toxicity").filter(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+    score = "_toxicity"
+    while score in docs.columns:
+        score += "_"
+    return toxicity.score_toxicity(docs, weights, score).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +49,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def with_masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind, such as [EMAIL], and bring n_chars up to date."""
     columns = docs.columns
-    masked = personal_data.find_personal_data(docs, mask=True)
+    masked = personal_data.find_personal_data(docs, mask_from=personal_data.LIKELY)
     if "n_chars" in columns:
         masked = masked.withColumn("n_chars", F.when(F.size("personal_data") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return masked.select(*columns)
