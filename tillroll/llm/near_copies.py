@@ -22,6 +22,7 @@ without words or text has none and is linked with nothing. Hashes have 64 bits.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,14 +32,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.filters import hash_filter, may_hold
-from tillroll.llm.texts import blocks, read_table
+from tillroll.llm.filters import hash_filter, may_hold, row_id
+from tillroll.llm.texts import BLOCK_BYTES, blocks, read_table
 from tillroll.llm.words import UNSPACED, Words, mix
 from tillroll.sources.storage import new_location, write_parquet
 
 #: Documents in a block of a tile.
 BLOCK_DOCUMENTS = 256
 BITMAP_WORDS = 16
+#: Shingles in a bucket, which one task counts at once.
+KEYS_HELD = 2_000_000
+#: A shingle that one in so many sets of a block has may be one of the most frequent of all.
+FEW = 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -70,28 +75,43 @@ def _identity(hashes: np.ndarray) -> int:
     return int(np.sum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64).view(np.int64))
 
 
+def _often(sets: list[np.ndarray]) -> tuple[bytes | None, bytes | None]:
+    """Shingles that at least one in FEW of a block's sets has, and how many have each."""
+    if len(sets) < 4:
+        return None, None
+    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
+    often = counts >= max(4, len(sets) / FEW)
+    return hashes[often].tobytes(), counts[often].astype(np.int64).tobytes()
+
+
+_SIZES = "n_shingles long, set_id long, often binary, counts binary"
+
+
 def _sizes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and identity of every text's set; a block's first row also has the shingles that are frequent there."""
     for batch in blocks(batches):
-        sets = [(len(s), _identity(s) if len(s) else None) for s in shingle_sets(batch.column("text"), size)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+        sets = list(shingle_sets(batch.column("text"), size))
+        own = [_identity(s) if len(s) else None for s in sets]
+        often, counts = _often([s for i, s in dict(zip(own, sets, strict=True)).items() if i is not None])
+        rest = [None] * (len(sets) - 1)
+        columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(own, pa.int64()), pa.array([often, *rest], pa.binary()), pa.array([counts, *rest], pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), *columns], ["doc_id", "row_id", *(c.split()[0] for c in _SIZES.split(", "))])
 
 
-def _dealt(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Arrays of equal length cut up by bucket: one row for each bucket, with the bytes of its part of every array."""
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    has = np.flatnonzero(np.diff(bounds))
-    parts = [pa.array([x[bounds[b] : bounds[b + 1]].tobytes() for b in has], pa.binary()) for x in (column[order] for column in columns.values())]
-    return pa.RecordBatch.from_arrays([pa.array(has.astype(np.int32)), *parts], ["bucket", *columns])
+def _frequent(sizes: DataFrame, sets: int) -> np.ndarray:
+    """The shingles that very many of all sets have, the rarest of them first.
 
+    At most 2 * FEW for each shingle of an average set, however large the corpus is.
+    """
 
-def _gathered(batches: Iterator[pa.RecordBatch], columns: dict[str, type]) -> list[np.ndarray]:
-    """The arrays of all rows of a task, joined."""
-    parts: dict[str, list] = {name: [np.zeros(0, kind)] for name, kind in columns.items()}
-    for batch in batches:
-        for name, kind in columns.items():
-            parts[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
-    return [np.concatenate(x) for x in parts.values()]
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for often, counts in zip(batch.column("often"), batch.column("counts"), strict=True):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(c.as_buffer(), np.int64)) for c in (often, counts)], ["shingle", "n"])
+
+    found = sizes.filter("often is not null").select("often", "counts").mapInArrow(listed, "shingle long, n long")
+    found = found.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") * 2 * FEW >= sets)
+    return found.orderBy("n", "shingle").toArrow().column("shingle").to_numpy().view(np.uint64)
 
 
 def _starts(*columns: np.ndarray) -> np.ndarray:
@@ -101,103 +121,133 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _occurrences(size: int, percent: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of all sets by bucket, as half a hash each, and how many of them each set has there.
+def _read(row: dict, **kinds: type) -> list[np.ndarray]:
+    return [np.frombuffer(row[name] or b"", kind) for name, kind in kinds.items()]
+
+
+_KEYS = "bucket int, block binary, keys binary, places binary"
+#: What one row of each block has for all its sets: ids, how many keys each can leave out, and frequent shingles to compare by.
+_TABLE = "ids binary, spare binary, common binary, common_places binary"
 
-    Bucket and half hash are a shingle's key. ``spare`` says how many of its keys a
-    set can leave out, from the most frequent on, and still share one with every
-    set it links with.
+
+def _occurrences(size: int, percent: int, buckets: int, elected, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of all sets, by bucket: half a hash each, and the place of its set in the block.
+
+    Bucket and half hash are a shingle's key. Frequent shingles stay behind, as they come last in the order.
     """
-    for batch in blocks(batches, size=8_000_000):
+    ranks = np.argsort(frequent.value)
+    known = frequent.value[ranks]
+    for batch in blocks(batches, size=2 * BLOCK_BYTES):
+        batch = batch.filter(pa.array(may_hold(elected.value, batch.column("row_id").to_numpy())))
         sets: dict[int, np.ndarray] = {}
         for part in blocks(iter([batch])):
             sets.update((_identity(s), s) for s in shingle_sets(part.column("text"), size) if len(s))
         if not sets:
             continue
-        own, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
-        hashes, place = np.concatenate(list(sets.values())), np.repeat(np.arange(len(own)), sizes)
-        bucket, half = (hashes % np.uint64(buckets)).astype(np.int32), (hashes >> np.uint64(32)).astype(np.uint32)
-        # shingles of a set that have the same key stand side by side, and count as one
-        same = np.zeros(len(half), bool)
-        same[1:] = (half[1:] == half[:-1]) & (bucket[1:] == bucket[:-1]) & (place[1:] == place[:-1])
-        spare = -(-percent * sizes // 100) - 1 - np.bincount(place[same], minlength=len(own))
-        order = np.argsort(bucket[~same], kind="stable")
-        bucket, half, place = (x[~same][order] for x in (bucket, half, place))
-        runs = _starts(bucket, place)
-        ends = np.searchsorted(bucket, np.arange(buckets), "right")
-        shingles = [half[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True) if b > a]
-        counts = np.diff(np.append(runs, len(half))).astype(np.uint32)
-        by_set = _dealt(bucket[runs], buckets, {"sets": own[place[runs]], "counts": counts, "spare": spare[place[runs]].astype(np.int32)})
-        yield by_set.append_column("shingles", pa.array(shingles, pa.binary()))
-
-
-def _shared(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each key that several sets have: its sets and their number, dealt by set."""
-    keys, sets, spare = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        ids, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
+        hashes, place = np.concatenate(list(sets.values())), np.repeat(np.arange(len(ids), dtype=np.uint32), sizes)
+        spare = -(-percent * sizes // 100) - 1
+
+        at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+        common = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+        rank, common_place, shingles = ranks[at[common]] if len(known) else at[common], place[common], hashes[common]
+        order = np.lexsort((rank, common_place))
+        first = np.concatenate(([0], np.cumsum(np.bincount(common_place, minlength=len(ids)))))
+        kept = np.arange(len(order)) - first[common_place[order]] < (np.diff(first) - spare)[common_place[order]]
+        shingles, common_place = shingles[order][kept], common_place[order][kept]
+        spare = np.maximum(spare - np.diff(first), 0)
+
+        hashes, place = hashes[~common], place[~common]
+        bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        bucket, half, place = bucket[order], (hashes[order] >> np.uint64(32)).astype(np.uint32), place[order]
+        one = _starts(bucket, place, half) if len(half) else np.zeros(0, np.int64)  # shingles of a set with the same key count as one
+        spare -= np.bincount(place, minlength=len(ids)) - np.bincount(place[one], minlength=len(ids))
+        bucket, half, place = bucket[one], half[one], place[one]
+
+        block = uuid.uuid4().bytes
+        has = _starts(bucket) if len(bucket) else np.zeros(0, np.int64)
+        rows = [(int(bucket[a]), block, half[a:b].tobytes(), place[a:b].astype(np.uint16 if len(ids) <= 1 << 16 else np.uint32).tobytes()) for a, b in zip(has, [*has[1:], len(bucket)], strict=True)]
+        rows = rows or [(0, block, b"", b"")]
+        table = [ids.tobytes(), spare.astype(np.int64).tobytes(), shingles.tobytes(), common_place.tobytes()]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)]
+        columns += [pa.array([t] + [None] * (len(rows) - 1), pa.binary()) for t in table]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in f"{_KEYS}, {_TABLE}".split(", ")])
+
+
+def _grouped(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows that are equal in ``column``, by which they come sorted."""
+    rows: list[dict] = []
     for batch in batches:
-        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
-            own, counts, left, half = (
-                np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in (("sets", np.int64), ("counts", np.uint32), ("spare", np.int32), ("shingles", np.uint32))
-            )
-            keys.append(half.astype(np.uint64) | np.uint64(bucket << 32))
-            sets.append(np.repeat(own, counts))
-            spare.append(np.repeat(left, counts))
-    key, own, left = np.concatenate(keys), np.concatenate(sets), np.concatenate(spare)
-    del keys, sets, spare
-
-    def several(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of rows in the order of their keys, those whose key has more than one, and how many it has."""
-        starts = _starts(key[order])
-        counts = np.diff(np.append(starts, len(order)))
-        return order[np.repeat(counts > 1, counts)], np.repeat(counts, counts)[np.repeat(counts > 1, counts)]
-
-    some, _ = several(np.argsort(key))
-    some = some[np.lexsort((own[some], key[some]))]
-    some, number = several(some[_starts(key[some], own[some])])  # equal sets from several tasks are one
-    if len(some):
-        columns = {"keys": key[some], "sets": own[some], "number": number.astype(np.uint32), "spare": left[some]}
-        yield _dealt((own[some].view(np.uint64) % np.uint64(buckets)).astype(np.int32), buckets, columns)
-
-
-def _rarest(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's shared keys without the most frequent ones that it can spare, dealt by key."""
-    key, own, number, spare = _gathered(batches, {"keys": np.uint64, "sets": np.int64, "number": np.uint32, "spare": np.int32})
-    if not len(key):
-        return
-    order = np.lexsort((key, number, own))
-    key, own, spare = key[order], own[order], spare[order]
-    starts = _starts(own)
-    ends = np.append(starts[1:], len(own))
-    kept = np.repeat(ends, ends - starts) - np.arange(len(own)) > spare
-    if kept.any():
-        yield _dealt((key[kept] % np.uint64(buckets)).astype(np.int32), buckets, {"keys": key[kept], "sets": own[kept]})
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every key of several sets, links from the least of them to the others."""
-    key, own = _gathered(batches, {"keys": np.uint64, "sets": np.int64})
-    if not len(key):
-        return
-    order = np.argsort(key)
-    key, own = key[order], own[order]
-    starts = _starts(key)
-    least = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(key))))
-    links = np.unique(np.stack([least, own], 1)[least != own], axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
-
-
-def candidate_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+        for at in range(0, batch.num_rows, 100):
+            for row in batch.slice(at, 100).to_pylist():
+                if rows and rows[0][column] != row[column]:
+                    yield rows
+                    rows = []
+                rows.append(row)
+    if rows:
+        yield rows
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the keys that several sets have, with the size of that number; a bucket at a time."""
+    names = [c.split()[0] for c in f"{_KEYS}, classes binary, {_TABLE}".split(", ")]
+    for rows in _grouped("bucket", batches):
+        keys = [np.frombuffer(r["keys"], np.uint32) for r in rows]
+        key, ends = np.concatenate(keys), np.cumsum([len(k) for k in keys])
+        order = np.argsort(key)
+        starts = _starts(key[order]) if len(key) else np.zeros(0, np.int64)
+        counts = np.diff(np.append(starts, len(key)))
+        number = np.empty(len(key), np.int64)
+        number[order] = np.repeat(counts, counts)
+        classes = (8 * np.log2(np.maximum(number, 1))).astype(np.uint8)
+        for row, half, end in zip(rows, keys, ends, strict=True):
+            own = slice(end - len(half), end)
+            several = number[own] > 1
+            if several.any() or row["ids"] is not None:
+                places = np.frombuffer(row["places"], f"u{len(row['places']) // max(1, len(half)) or 2}")
+                row |= {"keys": half[several].tobytes(), "places": places[several].astype(np.uint32).tobytes(), "classes": classes[own][several].tobytes()}
+                yield pa.RecordBatch.from_arrays([pa.array([row[n]], pa.int32() if n == "bucket" else pa.binary()) for n in names], names)
+
+
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's shared keys without the most frequent ones that it can leave out; a block at a time."""
+    for rows in _grouped("block", batches):
+        (table,) = (r for r in rows if r["ids"] is not None)
+        ids, spare, common, common_place = _read(table, ids=np.int64, spare=np.int64, common=np.int64, common_places=np.uint32)
+        parts = [(*_read(r, keys=np.uint32, places=np.uint32, classes=np.uint8), r["bucket"]) for r in rows]
+        key = np.concatenate([half.astype(np.uint64) | np.uint64(bucket << 32) for half, _, _, bucket in parts])
+        place, number = np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts])
+        order = np.lexsort((key, number, place))
+        key, place = key[order], place[order]
+        ends = np.cumsum(np.bincount(place, minlength=len(ids)))
+        kept = ends[place] - np.arange(len(place)) > spare[place]
+        columns = [np.concatenate([mix(key[kept]).view(np.int64), common]), ids[np.concatenate([place[kept], common_place])]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set_id"])
+
+
+def candidate_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between sets that hold together all sets with a rare shingle in common.
 
-    How many sets have a shingle is counted exactly, each bucket of shingles in a task
-    of its own, so the order stays as sharp in a large corpus as in a small one.
+    ``sizes`` has what :func:`_sizes` found for ``texts``. How many sets have a shingle is
+    counted exactly, so the order stays as sharp in a large corpus as in a small one. Only
+    the shingles that a good part of all sets has, which would fill one task, are counted
+    by block and come last. A task holds one bucket of shingles, or those of one block of texts.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * partitions
-    found = texts.select("text").mapInArrow(lambda b: _occurrences(size, percent, buckets, b), "bucket int, sets binary, counts binary, spare binary, shingles binary")
-    shared = found.repartition(partitions, "bucket").mapInArrow(lambda b: _shared(buckets, b), "bucket int, keys binary, sets binary, number binary, spare binary")
-    rare = shared.repartition(partitions, "bucket").mapInArrow(lambda b: _rarest(buckets, b), "bucket int, keys binary, sets binary")
-    return rare.repartition(partitions, "bucket").mapInArrow(_neighbours, "a long, b long")
+    spark = texts.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # of equal sets one is enough; where the filter lets more pass, they count as neighbours of themselves
+    classes = sizes.filter("set_id is not null").groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n"))
+    classes = write_parquet(classes, new_location(spark, "set_classes"))
+    sets, shingles = classes.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    elected, frequent = hash_filter(classes, "row_id"), spark.sparkContext.broadcast(_frequent(sizes, sets))
+    buckets = max(2 * partitions, shingles // KEYS_HELD)
+    found = texts.select("row_id", "text").mapInArrow(lambda b: _occurrences(size, percent, buckets, elected, frequent, b), f"{_KEYS}, {_TABLE}")
+    shared = found.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared, f"{_KEYS}, classes binary, {_TABLE}")
+    rare = shared.repartition(partitions, "block").sortWithinPartitions("block").mapInArrow(_rarest, "key long, set_id long")
+    rare = write_parquet(rare, new_location(spark, "rare_shingles"))
+    least = rare.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a < b").select("key", "a")
+    return rare.join(least, "key").filter("set_id > a").select("a", F.col("set_id").alias("b")).distinct()
 
 
 def _held_sets(size: int, held, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,12 +319,12 @@ def link_near_copies(documents: DataFrame, size: int, percent: int) -> DataFrame
     its own included. A doc_id can be of any type that has an order.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.col("text").cast("string"))
+    texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("row_id", row_id())
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sizes = texts.mapInArrow(lambda b: _sizes(size, b), f"doc_id {kind}, n_shingles long, set_id long")
+    sizes = texts.mapInArrow(lambda b: _sizes(size, b), f"doc_id {kind}, row_id long, {_SIZES}")
     sizes = write_parquet(sizes, new_location(spark, "shingle_sets"))
 
-    clusters = write_parquet(components(candidate_links(texts, size, percent)).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
+    clusters = write_parquet(components(candidate_links(texts, sizes, size, percent)).withColumnRenamed("node", "set_id"), new_location(spark, "clusters"))
 
     tops = size_bands(percent).tolist()
     band = F.expr(f"size(filter(array({', '.join(f'{t}L' for t in tops)}), t -> t < n))")
