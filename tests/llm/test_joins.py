@@ -90,8 +90,8 @@ def test_merge_keeps_shared_prefixes():
         assert shared == prefixes(strings)
 
 
-@pytest.mark.parametrize(("length", "many"), [(20, 10_000), (200, 10_000), (20, 5), (200, 0)])
-def test_repeated_passages(spark, length, many):
+@pytest.mark.parametrize("length", [20, 70, 200])
+def test_repeated_passages(spark, length):
     rng = random.Random(5)
     words = ["".join(rng.choices("abé ", k=rng.randrange(1, 9))) for _ in range(50)]
     shared = ["".join(rng.choices(words, k=70)) for _ in range(5)]
@@ -103,27 +103,31 @@ def test_repeated_passages(spark, length, many):
         raw = (text or "").encode()
         gone = {j for i in range(len(raw) - length + 1) if starts[raw[i : i + length]] > 1 for j in range(i, i + length)}
         expected.add((doc, len(raw), sum(j - 1 not in gone for j in gone), hashlib.sha256(bytes(c for j, c in enumerate(raw) if j not in gone)).hexdigest()))
-    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length, many)
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length)
     assert {tuple(r) for r in found.selectExpr("doc_id", "n_bytes", "size(removed)", "sha2(kept, 256)").collect()} == expected
 
 
 def test_common_line_is_not_merged_in_one_task(spark, monkeypatch):
+    """However many texts have a line, strings are merged by cores that only a few bytes can stand next to."""
     rng = random.Random(8)
-    line = "".join(rng.choices("abcdefgh ", k=150))
-    around = [["".join(rng.choices("abcdefgh ", k=200)) for _ in range(2)] for _ in range(300)]
-    texts = spark.createDataFrame([(i, a + line + b) for i, (a, b) in enumerate(around)], "doc_id long, text string")
-    crowded = spark.sparkContext.accumulator(0)
+    line = "".join(rng.choices("abcdefgh ", k=260))
+    around = [["".join(rng.choices("ab", k=200)) for _ in range(2)] for _ in range(900)]
+    texts = spark.createDataFrame([(i, a + line + b) for i, (a, b) in enumerate(around)], "doc_id long, text string").coalesce(1)
+    merged, crowded = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
     def counted(length, batches):
-        keys = [k for batch in batches for r in batch.to_pylist() for k in repeated_passages._unpacked(r["run"], r["size"], length)[0]["key"].tolist()]
-        crowded.add(sum(n > 100 for n in Counter(keys).values()))
+        sizes = Counter()
+        for batch in batches:
+            for r in batch.to_pylist():
+                sizes[r["bucket"]] += len(repeated_passages._unpacked(r["run"], r["size"], length)[0])
+        merged.add(sum(sizes.values()))
+        crowded.add(sum(n > 200 for n in sizes.values()))
         yield from ()
 
+    monkeypatch.setattr(repeated_passages, "PLACES_HELD", 1)
     monkeypatch.setattr(repeated_passages, "_repeats", counted)
-    remove_repeated_passages(texts, 200).count()
-    assert crowded.value > 0
-    crowded.value = 0
-    remove_repeated_passages(texts, 200, many=100).count()
+    remove_repeated_passages(texts, 200)
+    assert merged.value > 900
     assert crowded.value == 0
 
 

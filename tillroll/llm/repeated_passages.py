@@ -6,23 +6,22 @@ that, at several hundred times the size of the texts. Here each string has an
 anchor: of the runs of half its length that start in its first half, the one with
 the least hash. Equal strings have equal anchors at equal places, so only
 suffixes at anchors are sorted, one in about fifty, and of those only the ones
-whose run occurs again.
-
-1. Count the runs at anchors. Where all copies of a run have the same surroundings,
-   these are repeated as a whole, and the next two steps leave them out.
-2. Each task sorts its suffixes at repeated anchors and front-codes them: the
-   length of the prefix shared with the one before, and the rest. Equal
-   surroundings are kept once for a task, however many copies it has.
-3. The sorted runs are exchanged by anchor and merged with a loser tree. It knows
+that counting doesn't settle.
+
+1. All strings around an anchor share the run there. Count the runs: one that occurs
+   once has no repeated strings, and where all copies of one have the same surroundings
+   these are repeated as a whole. For the others, divide the strings by how far they start
+   before the anchor. Those of a part share a longer core, which is counted in the same way.
+2. What is left after SPLITS differs only in a few bytes at its ends. Each task sorts
+   these suffixes and front-codes them: the length of the prefix shared with the one
+   before, and the rest. Equal surroundings are kept once for a task, however many copies
+   it has, so the edge of a footer that a third of all texts have takes little room.
+3. The sorted runs are exchanged by core and merged with a loser tree. It knows
    how long a prefix each contender shares with the last winner and compares only
    what comes after. The merged order gives the prefixes that neighbours share.
 4. In that order, suffixes that share enough lie side by side; with as many equal
    bytes before the anchor, the string occurs twice.
 
-A run that stands in very many places, such as the edge of a common footer, would fill
-the one task that merges its suffixes. Of such runs the strings around the anchor are
-counted by their hashes instead, which each task does for its own texts first.
-
 Matches never cross texts. Texts are taken as UTF-8 bytes, null as empty. A text
 shorter than ``length`` is kept. Of a string that occurs twice, both copies go.
 """
@@ -30,6 +29,7 @@ shorter than ``length`` is kept. Of a string that occurs twice, both copies go.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,10 @@ from tillroll.sources.storage import new_location, write_parquet
 #: Low bits of a sort key that hold a position in a batch; the others hold the hash.
 _PLACE = np.uint64((1 << 30) - 1)
 
-#: Places of a run from which on its strings are counted by hash; the merge holds about half a kilobyte for each place.
-MANY_PLACES = 10_000
+#: Into how many parts the strings around an anchor are divided, and each part again.
+SPLITS = (4, 5)
+#: Places of cores that a task merges at once, about half a kilobyte each.
+PLACES_HELD = 50_000
 
 
 def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,19 +75,37 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return np.flatnonzero(chosen), sums
 
 
-def _surroundings(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For all anchors: position, text, hash of the run there, bounds and hash of what strings with it can cover."""
+def _cores(data: np.ndarray, ends: np.ndarray, length: int, mixed: list) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each step of dividing, the cores around anchors: position, text, key, left, right, context.
+
+    A core stands for the strings that start from ``low`` to ``high`` bytes before the anchor. Its
+    key is a hash of what they all share, its context one of all that they cover, which reaches from
+    ``left`` before the anchor to ``right`` behind it. Only cores in ``mixed`` are divided.
+    """
     at, sums = anchors(data, ends, length)
     text = np.searchsorted(ends, at, "right") - 1
-    low, high = np.maximum(ends[text], at - (length - length // 2)), np.minimum(ends[text + 1], at + length)
-    contexts = mix(span_hashes(sums, low, high) + ((at - low) * 4096 + high - at).astype(np.uint64)).view(np.int64)
-    return at, text, span_hashes(sums, at, at + length // 2), low, high, contexts
-
-
-def _anchor_keys(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    low, high = np.zeros(len(at), np.int64), np.full(len(at), length - length // 2)
+    keys = np.zeros(0, np.uint64)
+    for step in range(len(mixed) + 1):
+        if step:
+            parts = SPLITS[step - 1]
+            some = np.repeat(np.flatnonzero(may_hold(mixed[step - 1].value, keys)), parts)
+            part, count = np.arange(len(some)) % parts, high[some] - low[some] + 1
+            at, text = at[some], text[some]
+            low, high = low[some] + count * part // parts, low[some] + count * (part + 1) // parts - 1
+            fits = np.maximum(low, length - (ends[text + 1] - at)) <= np.minimum(high, at - ends[text])
+            at, text, low, high = at[fits], text[fits], low[fits], high[fits]
+        left, right = np.minimum(high, at - ends[text]), np.minimum(length - low, ends[text + 1] - at)
+        keys = mix(span_hashes(sums, at - low, at + length - high) + (low * 8192 + high).astype(np.uint64))
+        yield at, text, keys, left, right, mix(span_hashes(sums, at - left, at + right) + keys + (left * 8192 + right).astype(np.uint64))
+
+
+def _counted(length: int, mixed: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cores of the last step, each context once for a block of texts."""
     for batch in blocks(batches):
-        _, _, keys, _, _, contexts = _surroundings(*flat(batch.column("text")), length)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(contexts)], ["key", "context"])
+        *_, (_, _, keys, _, _, contexts) = _cores(*flat(batch.column("text")), length, mixed)
+        _, first, copies = np.unique(contexts, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(contexts[first].view(np.int64)), pa.array(copies)], ["key", "context", "n"])
 
 
 def _around(data: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
@@ -96,47 +116,34 @@ def _around(data: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndar
     return out
 
 
-_RUNS = "bucket int, run binary, size long"
-_PLACES = "context long, text_id long, place long, left long, right long"
-
-
 def _record(length: int) -> np.dtype:
     half = length // 2
-    return np.dtype([("key", "<i8"), ("context", "<i8"), ("copies", "<i4"), ("left", "<i4"), ("right", "<i4"), ("shared", "<i4"), ("before", "u1", length - half)])
-
+    return np.dtype([("context", "<i8"), ("copies", "<i4"), ("left", "<i4"), ("right", "<i4"), ("shared", "<i4"), ("before", "u1", length - half)])
 
-def _at_repeated(length: int, buckets: int | None, held, left_out, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted suffixes at repeated anchors by bucket; without ``buckets``, where their surroundings stand.
 
-    Anchors are those in ``held`` and not in ``left_out``.
-    """
+def _suffixes(length: int, buckets: int, mixed: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Front-coded sorted suffixes at the anchors of cores that are still mixed, by bucket."""
     half = length // 2
     for batch in blocks(batches):
         data, ends = flat(batch.column("text"))
-        found = _surroundings(data, ends, length)
-        some = may_hold(held.value, found[2])
-        if left_out is not None:
-            some &= ~may_hold(left_out.value, found[2])
-        at, text, keys, low, high, contexts = (x[some] for x in found)
+        *_, found = _cores(data, ends, length, mixed[:-1])
+        some = may_hold(mixed[-1].value, found[2])
+        at, _, keys, left, right, contexts = (x[some] for x in found)
         if not len(at):
             continue
-        if buckets is None:
-            own = batch.column("text_id").to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(contexts), pa.array(own), pa.array(at - ends[text]), pa.array(at - low), pa.array(high - at)], ["context", "text_id", "place", "left", "right"])
-            continue
-
         _, first, copies = np.unique(contexts, return_index=True, return_counts=True)
-        suffixes = _around(data, at[first], low[first], high[first], length)
-        bucket = (keys[first] % np.uint64(buckets)).astype(np.int32)
+        at, keys, left, right, contexts = (x[first] for x in (at, keys, left, right, contexts))
+        suffixes = _around(data, at, at - left, at + right, length)
+        bucket = (keys % np.uint64(buckets)).astype(np.int32)
         order = np.lexsort((suffixes.view(f"S{length}").ravel(), bucket))
-        first, copies, suffixes, bucket = first[order], copies[order], suffixes[order], bucket[order]
+        suffixes, bucket = suffixes[order], bucket[order]
         differ = suffixes[1:] != suffixes[:-1]
-        shared = np.zeros(len(first), np.int64)
+        shared = np.zeros(len(at), np.int64)
         shared[1:] = np.where(differ.any(1), differ.argmax(1), length) * (bucket[1:] == bucket[:-1])
-        records = np.zeros(len(first), _record(length))
-        records["key"], records["context"], records["copies"] = keys[first].view(np.int64), contexts[first], copies
-        records["left"], records["right"], records["shared"] = (at - low)[first], (high - at)[first], shared
-        records["before"] = _around(data, at[first] - (length - half), low[first], high[first], length - half)
+        records = np.zeros(len(at), _record(length))
+        records["context"], records["copies"], records["left"], records["right"] = contexts[order].view(np.int64), copies[order], left[order], right[order]
+        records["shared"] = shared
+        records["before"] = _around(data, at - (length - half), at - left, at + right, length - half)[order]
         rest = np.arange(length) >= shared[:, None]
         bounds = np.searchsorted(bucket, np.arange(buckets + 1))
         rows = []
@@ -147,49 +154,15 @@ def _at_repeated(length: int, buckets: int | None, held, left_out, batches: Iter
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.int64()), strict=True)], ["bucket", "run", "size"])
 
 
-def _strings(length: int, held, often, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the strings around anchors in ``held``, and how often each occurs in a block of texts.
-
-    With ``often``, only those in that filter, for each surrounding and with the bytes before the anchor.
-    """
+def _places(length: int, mixed: list, repeated, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the contexts in ``repeated`` stand."""
     for batch in blocks(batches):
         data, ends = flat(batch.column("text"))
-        at, _, keys, low, high, contexts = _surroundings(data, ends, length)
-        some = np.flatnonzero(may_hold(held.value, keys))
-        if often is not None:
-            some = some[np.unique(contexts[some], return_index=True)[1]]
-        if not len(some):
-            continue
-        at, low, high, contexts = at[some], low[some], high[some], contexts[some]
-        sums = prefix_hashes(data)
-        hashes, places, before = [], [], []
-        for ahead in range(length - length // 2 + 1):
-            fits = np.flatnonzero((at - low >= ahead) & (high - at >= length - ahead))
-            start = at[fits] - ahead
-            # equal strings have their anchor at the same place, so others needn't meet
-            found = mix(span_hashes(sums, start, start + length) + np.uint64(ahead + 1))
-            if often is not None:
-                met = may_hold(often.value, found)
-                found, fits = found[met], fits[met]
-            hashes.append(found)
-            places.append(fits)
-            before.append(np.full(len(fits), ahead))
-        found = np.concatenate(hashes).view(np.int64)
-        if often is None:
-            found, counts = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["string", "n"])
-        else:
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(contexts[np.concatenate(places)]), pa.array(np.concatenate(before))], ["string", "context", "ahead"])
-
-
-def _counted_repeats(texts: DataFrame, length: int, held) -> DataFrame:
-    """The same as ``_repeats`` finds, for the anchors in ``held``, without bringing a run's places together."""
-    strings = texts.select("text").mapInArrow(lambda b: _strings(length, held, None, b), "string long, n long")
-    strings = strings.groupBy("string").agg(F.sum("n").alias("n")).filter("n > 1").select("string")
-    strings = write_parquet(strings, new_location(texts.sparkSession, "repeated_strings"))
-    often = hash_filter(strings, "string")
-    met = texts.select("text").mapInArrow(lambda b: _strings(length, held, often, b), "string long, context long, ahead long")
-    return met.join(strings, "string", "left_semi").groupBy("context").agg((-F.max("ahead")).alias("start"), (length - F.min("ahead")).alias("stop"))
+        ids = batch.column("text_id").to_numpy()
+        for at, text, _, left, right, contexts in _cores(data, ends, length, mixed):
+            some = may_hold(repeated.value, contexts)
+            at, text, left, right, contexts = (x[some] for x in (at, text, left, right, contexts))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (contexts.view(np.int64), ids[text], at - ends[text], left, right)], ["context", "text_id", "place", "left", "right"])
 
 
 def _unpacked(run: bytes, size: int, length: int) -> tuple[np.ndarray, list[bytes]]:
@@ -260,10 +233,21 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]], length: int) -> tuple[
 
 
 def _repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every surrounding with a repeated string: how far the repeated strings reach from the anchor."""
-    runs = [_unpacked(run.as_py(), size.as_py(), length) for batch in batches for run, size in zip(batch.column("run"), batch.column("size"), strict=True)]
-    if not runs:
-        return
+    """Merges bucket after bucket; the rows come sorted by bucket."""
+    runs, last = [], None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if runs and row["bucket"] != last:
+                yield _reach(length, runs)
+                runs = []
+            last = row["bucket"]
+            runs.append(_unpacked(row["run"], row["size"], length))
+    if runs:
+        yield _reach(length, runs)
+
+
+def _reach(length: int, runs: list[tuple[np.ndarray, list[bytes]]]) -> pa.RecordBatch:
+    """For every context with a repeated string: how far the repeated strings reach from the anchor."""
     merged, shared = merge_runs([(strings, records["shared"].tolist()) for records, strings in runs], length)
     first = np.cumsum([0] + [len(records) for records, _ in runs])
     order = np.array([first[run] + place for run, place in merged])
@@ -295,7 +279,7 @@ def _repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         start[hit] = np.minimum(start[hit], -ahead)
         stop[hit] = np.maximum(stop[hit], length - ahead)
     hit = np.flatnonzero(stop)
-    yield pa.RecordBatch.from_arrays([pa.array(records["context"][hit]), pa.array(start[hit]), pa.array(stop[hit])], ["context", "start", "stop"])
+    return pa.RecordBatch.from_arrays([pa.array(records["context"][hit]), pa.array(start[hit]), pa.array(stop[hit])], ["context", "start", "stop"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,35 +302,51 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 200, many: int = MANY_PLACES) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): doc_id, n_bytes, removed (start and end of each run), kept.
 
     ``kept`` holds the remaining bytes; a cut can split a character. ``length`` is
-    even and at most 4000. Runs with more than ``many`` places are counted, not merged;
-    the result is the same.
+    even and at most 4000.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("text_id", F.xxhash64("doc_id", "text"))
-    keys = texts.select("text").mapInArrow(lambda b: _anchor_keys(length, b), "key long, context long")
-    keys = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("context"), F.max("context").alias("other")).filter("n > 1")
-    keys = write_parquet(keys, new_location(spark, "repeated_runs"))
-    repeated, mixed = hash_filter(keys, "key"), hash_filter(keys.filter("context <> other"), "key")
-    frequent = keys.filter((F.col("context") != F.col("other")) & (F.col("n") > many))
-    crowded = None if frequent.isEmpty() else hash_filter(frequent, "key")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The texts are read once for the runs and once for the places: less to write than both together.
-    runs = texts.select("text").mapInArrow(lambda b: _at_repeated(length, buckets, mixed, crowded, b), _RUNS).repartition(buckets // 4, "bucket")
-    repeats = runs.mapInArrow(lambda b: _repeats(length, b), "context long, start long, stop long")
-    if crowded is not None:
-        repeats = repeats.union(_counted_repeats(texts, length, crowded))
-    places = texts.select("text", "text_id").mapInArrow(lambda b: _at_repeated(length, None, repeated, None, b), _PLACES)
-    whole = keys.filter("context = other").select("context", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("stop"))
+    only = texts.select("text")
+    mixed: list = []  # filters of the cores to divide, step by step
+    settled, unsettled = [], None
+    for _ in range(len(SPLITS) + 1):
+        found = only.mapInArrow(lambda b, above=tuple(mixed): _counted(length, list(above), b), "key long, context long, n long")
+        cores = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.max("context").alias("other")).filter("n > 1")
+        cores = write_parquet(cores, new_location(spark, "repeated_cores"))
+        settled.append(cores.filter("context = other").select("context", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("stop")))
+        unsettled = cores.filter("context <> other")
+        mixed.append(hash_filter(unsettled, "key"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, (unsettled.agg(F.sum("n")).first()[0] or 0) // PLACES_HELD)
+    runs = only.mapInArrow(lambda b: _suffixes(length, buckets, mixed, b), "bucket int, run binary, size long").repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    merged = runs.mapInArrow(lambda b: _repeats(length, b), "context long, start long, stop long")
+    repeats = write_parquet(reduce(DataFrame.union, settled, merged), new_location(spark, "repeated_contexts"))
+
+    repeated = hash_filter(repeats, "context")
+    places = texts.select("text", "text_id").mapInArrow(lambda b: _places(length, mixed[:-1], repeated, b), "context long, text_id long, place long, left long, right long")
     start, stop = F.coalesce("start", -F.col("left")), F.coalesce("stop", "right")
-    spans = places.join(repeats.union(whole), "context").select("text_id", F.struct((F.col("place") + start).alias("start"), (F.col("place") + stop).alias("end")).alias("span"))
-    spans = spans.groupBy("text_id").agg(F.collect_set("span").alias("spans"))
+    spans = places.join(repeats, "context").select("text_id", F.struct((F.col("place") + start).alias("start"), (F.col("place") + stop).alias("end")).alias("span"))
+    spans = write_parquet(spans.groupBy("text_id").agg(F.collect_set("span").alias("spans")), new_location(spark, "repeated_spans"))
+
+    # texts without spans stay where they are
+    cut = hash_filter(spans, "text_id")
+
+    def part(with_spans: bool) -> DataFrame:
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(cut.value, batch.column("text_id").to_numpy()) == with_spans))
+
+        return texts.mapInArrow(chosen, texts.schema)
+
     kind = documents.schema["doc_id"].dataType.simpleString()
-    joined = texts.join(spans, "text_id", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_without, f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    schema = f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    joined = part(True).join(spans, "text_id", "left").select("doc_id", "text", "spans")
+    whole = part(False).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return joined.mapInArrow(_without, schema).union(whole.mapInArrow(_without, schema))
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
