@@ -8,10 +8,11 @@ the least hash. Equal strings have equal anchors at equal places, so only
 suffixes at anchors are sorted, one in about fifty, and of those only the ones
 that counting doesn't settle.
 
-1. All strings around an anchor share the run there. Count the runs: one that occurs
-   once has no repeated strings, and where all copies of one have the same surroundings
-   these are repeated as a whole. For the others, divide the strings by how far they start
-   before the anchor. Those of a part share a longer core, which is counted in the same way.
+1. All strings around an anchor share the run there. Count the runs and their surroundings:
+   a run that occurs once has no repeated strings, and surroundings that occur twice are
+   repeated as a whole. Where a run has different ones, one copy of each is looked at again,
+   its strings divided by how far they start before the anchor. Those of a part share a longer
+   core, which is counted in the same way.
 2. What is left after SPLITS differs only in a few bytes at its ends. Each task sorts
    these suffixes and front-codes them: the length of the prefix shared with the one
    before, and the rest. Equal surroundings are kept once for a task, however many copies
@@ -33,6 +34,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ from tillroll.llm.texts import blocks, flat, read_table
 from tillroll.llm.words import mix, prefix_hashes, span_hashes
 from tillroll.sources.storage import new_location, write_parquet
 
+_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+
 #: Low bits of a sort key that hold a position in a batch; the others hold the hash.
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -75,37 +79,41 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return np.flatnonzero(chosen), sums
 
 
-def _cores(data: np.ndarray, ends: np.ndarray, length: int, mixed: list) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each step of dividing, the cores around anchors: position, text, key, left, right, context.
+def _cores(batch: pa.RecordBatch, length: int, divided: list) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each step of dividing, the cores around anchors: place, position, text, key, left, right, context.
 
     A core stands for the strings that start from ``low`` to ``high`` bytes before the anchor. Its
     key is a hash of what they all share, its context one of all that they cover, which reaches from
-    ``left`` before the anchor to ``right`` behind it. Only cores in ``mixed`` are divided.
+    ``left`` before the anchor to ``right`` behind it. Only cores whose place is in ``divided`` are divided.
     """
+    data, ends = flat(batch.column("text"))
     at, sums = anchors(data, ends, length)
     text = np.searchsorted(ends, at, "right") - 1
+    own = batch.column("text_id").to_numpy().view(np.uint64)
     low, high = np.zeros(len(at), np.int64), np.full(len(at), length - length // 2)
-    keys = np.zeros(0, np.uint64)
-    for step in range(len(mixed) + 1):
+    places = np.zeros(0, np.uint64)
+    for step in range(len(divided) + 1):
         if step:
             parts = SPLITS[step - 1]
-            some = np.repeat(np.flatnonzero(may_hold(mixed[step - 1].value, keys)), parts)
+            some = np.repeat(np.flatnonzero(may_hold(divided[step - 1].value, places)), parts)
             part, count = np.arange(len(some)) % parts, high[some] - low[some] + 1
             at, text = at[some], text[some]
             low, high = low[some] + count * part // parts, low[some] + count * (part + 1) // parts - 1
             fits = np.maximum(low, length - (ends[text + 1] - at)) <= np.minimum(high, at - ends[text])
             at, text, low, high = at[fits], text[fits], low[fits], high[fits]
         left, right = np.minimum(high, at - ends[text]), np.minimum(length - low, ends[text + 1] - at)
-        keys = mix(span_hashes(sums, at - low, at + length - high) + (low * 8192 + high).astype(np.uint64))
-        yield at, text, keys, left, right, mix(span_hashes(sums, at - left, at + right) + keys + (left * 8192 + right).astype(np.uint64))
+        part = (low * 8192 + high).astype(np.uint64)
+        keys = mix(span_hashes(sums, at - low, at + length - high) + part)
+        places = mix(mix(own[text] + (at - ends[text]).astype(np.uint64)) + part)
+        yield places, at, text, keys, left, right, mix(span_hashes(sums, at - left, at + right) + keys + (left * 8192 + right).astype(np.uint64))
 
 
-def _counted(length: int, mixed: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cores of the last step, each context once for a block of texts."""
+def _counted(length: int, divided: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cores of the last step, each context once for a block of texts, with one of its places."""
     for batch in blocks(batches):
-        *_, (_, _, keys, _, _, contexts) = _cores(*flat(batch.column("text")), length, mixed)
+        *_, (places, _, _, keys, _, _, contexts) = _cores(batch, length, divided)
         _, first, copies = np.unique(contexts, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(contexts[first].view(np.int64)), pa.array(copies)], ["key", "context", "n"])
+        yield pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in (keys, contexts, places)), pa.array(copies)], ["key", "context", "place", "n"])
 
 
 def _around(data: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
@@ -121,14 +129,14 @@ def _record(length: int) -> np.dtype:
     return np.dtype([("context", "<i8"), ("copies", "<i4"), ("left", "<i4"), ("right", "<i4"), ("shared", "<i4"), ("before", "u1", length - half)])
 
 
-def _suffixes(length: int, buckets: int, mixed: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted suffixes at the anchors of cores that are still mixed, by bucket."""
+def _suffixes(length: int, buckets: int, divided: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Front-coded sorted suffixes at the anchors of cores that differ after the last step, by bucket."""
     half = length // 2
     for batch in blocks(batches):
-        data, ends = flat(batch.column("text"))
-        *_, found = _cores(data, ends, length, mixed[:-1])
-        some = may_hold(mixed[-1].value, found[2])
-        at, _, keys, left, right, contexts = (x[some] for x in found)
+        data, _ = flat(batch.column("text"))
+        *_, found = _cores(batch, length, divided[:-1])
+        some = may_hold(divided[-1].value, found[0])
+        _, at, _, keys, left, right, contexts = (x[some] for x in found)
         if not len(at):
             continue
         _, first, copies = np.unique(contexts, return_index=True, return_counts=True)
@@ -154,12 +162,12 @@ def _suffixes(length: int, buckets: int, mixed: list, batches: Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.int64()), strict=True)], ["bucket", "run", "size"])
 
 
-def _places(length: int, mixed: list, repeated, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(length: int, divided: list, repeated, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the contexts in ``repeated`` stand."""
     for batch in blocks(batches):
-        data, ends = flat(batch.column("text"))
+        _, ends = flat(batch.column("text"))
         ids = batch.column("text_id").to_numpy()
-        for at, text, _, left, right, contexts in _cores(data, ends, length, mixed):
+        for _, at, text, _, left, right, contexts in _cores(batch, length, divided):
             some = may_hold(repeated.value, contexts)
             at, text, left, right, contexts = (x[some] for x in (at, text, left, right, contexts))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (contexts.view(np.int64), ids[text], at - ends[text], left, right)], ["context", "text_id", "place", "left", "right"])
@@ -298,8 +306,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(raw))
             removed.append(joined)
             kept.append(b"".join(raw[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(_SPAN)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -310,24 +317,25 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("text_id", F.xxhash64("doc_id", "text"))
-    only = texts.select("text")
-    mixed: list = []  # filters of the cores to divide, step by step
-    settled, unsettled = [], None
+    read = texts.select("text", "text_id")
+    divided: list = []  # filters of the places whose cores are divided, step by step
+    settled, rest = [], None
     for _ in range(len(SPLITS) + 1):
-        found = only.mapInArrow(lambda b, above=tuple(mixed): _counted(length, list(above), b), "key long, context long, n long")
-        cores = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.max("context").alias("other")).filter("n > 1")
-        cores = write_parquet(cores, new_location(spark, "repeated_cores"))
-        settled.append(cores.filter("context = other").select("context", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("stop")))
-        unsettled = cores.filter("context <> other")
-        mixed.append(hash_filter(unsettled, "key"))
+        found = read.mapInArrow(lambda b, above=tuple(divided): _counted(length, list(above), b), "key long, context long, place long, n long")
+        contexts = found.groupBy("key", "context").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+        contexts = write_parquet(contexts, new_location(spark, "contexts"))
+        settled.append(contexts.filter("n > 1").select("context", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("stop")))
+        several = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
+        rest = write_parquet(contexts.join(several, "key", "left_semi").select("place"), new_location(spark, "divided"))
+        divided.append(hash_filter(rest, "place"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, (unsettled.agg(F.sum("n")).first()[0] or 0) // PLACES_HELD)
-    runs = only.mapInArrow(lambda b: _suffixes(length, buckets, mixed, b), "bucket int, run binary, size long").repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    buckets = max(partitions, rest.count() // PLACES_HELD)
+    runs = read.mapInArrow(lambda b: _suffixes(length, buckets, divided, b), "bucket int, run binary, size long").repartition(partitions, "bucket").sortWithinPartitions("bucket")
     merged = runs.mapInArrow(lambda b: _repeats(length, b), "context long, start long, stop long")
     repeats = write_parquet(reduce(DataFrame.union, settled, merged), new_location(spark, "repeated_contexts"))
 
     repeated = hash_filter(repeats, "context")
-    places = texts.select("text", "text_id").mapInArrow(lambda b: _places(length, mixed[:-1], repeated, b), "context long, text_id long, place long, left long, right long")
+    places = read.mapInArrow(lambda b: _places(length, divided[:-1], repeated, b), "context long, text_id long, place long, left long, right long")
     start, stop = F.coalesce("start", -F.col("left")), F.coalesce("stop", "right")
     spans = places.join(repeats, "context").select("text_id", F.struct((F.col("place") + start).alias("start"), (F.col("place") + stop).alias("end")).alias("span"))
     spans = write_parquet(spans.groupBy("text_id").agg(F.collect_set("span").alias("spans")), new_location(spark, "repeated_spans"))
@@ -335,18 +343,21 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     # texts without spans stay where they are
     cut = hash_filter(spans, "text_id")
 
-    def part(with_spans: bool) -> DataFrame:
-        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(may_hold(cut.value, batch.column("text_id").to_numpy()) == with_spans))
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(cut.value, batch.column("text_id").to_numpy())))
 
-        return texts.mapInArrow(chosen, texts.schema)
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~may_hold(cut.value, batch.column("text_id").to_numpy())))
+            kept = pc.fill_null(batch.column("text"), "").cast(pa.binary())
+            none = pa.array([[]] * batch.num_rows, pa.list_(_SPAN))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_length(kept).cast(pa.int64()), none, kept], ["doc_id", "n_bytes", "removed", "kept"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    joined = part(True).join(spans, "text_id", "left").select("doc_id", "text", "spans")
-    whole = part(False).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
-    return joined.mapInArrow(_without, schema).union(whole.mapInArrow(_without, schema))
+    joined = texts.mapInArrow(touched, texts.schema).join(spans, "text_id", "left").select("doc_id", "text", "spans")
+    return joined.mapInArrow(_without, schema).union(texts.mapInArrow(untouched, schema))
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
