@@ -26,10 +26,10 @@ import pyarrow as pa
 
 from tillroll.llm.texts import flat, spread
 
-#: Distinct pieces that a task process keeps before it starts over (about 170 MB).
-KEPT_PIECES = 1_000_000
+#: Distinct pieces that a task process keeps before it starts over (about 70 MB).
+KEPT_PIECES = 400_000
 #: Bytes of text encoded at once, which bounds the arrays made of them; with less, more look-ups of pieces that the texts share.
-ENCODED_BYTES = 3_000_000
+ENCODED_BYTES = 1_500_000
 
 _SIGN, _LETTER, _SPACE, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
