@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from builders import d, m, tables, ts
 from tillroll import Tables
 from tillroll.operators.grouping import number_within_groups
-from tillroll.operators.ordering import kth_smallest, percentile_cont, sequential_index
+from tillroll.operators.ordering import counts_in_order, kth_smallest, percentile_cont, sequential_index
 from tillroll.operators.transfers import settle
 from tillroll.operators.trigrams import build_postings, search, write_postings
 from tillroll.plans import layout, maintenance, stores
@@ -44,7 +44,7 @@ def test_percentiles_match_brute_force(spark):
         lo = math.floor(h)
         want = s[lo - 1] + (h - lo) * (s[min(lo, len(s) - 1)] - s[lo - 1])
         assert percentile_cont(df, "x", p).collect()[0].value == pytest.approx(want)
-    picked = kth_smallest(df, "x", [1, 500, 1001], len(values), narrow_above=100)
+    picked = kth_smallest(counts_in_order(df, "x"), "x", [1, 500, 1001])
     assert {r.rank: float(r.value) for r in picked.collect()} == {1: s[0], 500: s[499], 1001: s[1000]}
 
 

@@ -2,9 +2,8 @@
 
 The planner estimates a filtered scan as large as the whole table, so a
 selective lookup (one customer's receipt ids, the customers with one first
-name) would be joined by shuffling both sides. Counting the side first -
-stopping as soon as it exceeds the limit - proves the bound; past it the
-join is left to the planner and adaptive execution.
+name) would be joined by shuffling both sides. Counting the side first proves
+the bound; past it the join is left to the planner and adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,5 +17,4 @@ BROADCAST_ROWS = 1_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -10,9 +10,11 @@ operators keep the work spread out:
   position within the sorted partition in the lower ones - writes that once
   to the shared folder, and turns it into a dense 1-based index with one
   small per-partition count table.
-* :func:`kth_smallest` narrows the candidates with a mergeable quantile
-  sketch, verifies the narrowing with exact counts, and indexes only the
-  narrow window.
+* :func:`total_before` sums a column over all earlier rows in the same way:
+  within each sorted partition, then over the totals of the partitions.
+* Order statistics and ranks count the rows of each distinct value first,
+  which map tasks combine, however often a value occurs, and then sum these
+  counts in the order of the values.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.sources.storage import new_location, write_parquet
 
@@ -56,51 +57,36 @@ def sequential_index(df: DataFrame, order: list, name: str = "idx") -> DataFrame
     )
 
 
-def _is_numeric(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)
+def total_before(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all earlier rows in the global ``order`` (0 for the first).
 
+    ``order`` must end with a unique column. Each sorted partition is summed up by
+    its own task; one row per partition carries the totals over to the next ones.
+    """
+    spark = df.sparkSession
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn("_mid", F.monotonically_increasing_id())
+    stable = write_parquet(ranged, new_location(spark, "running_total")).withColumn("_pid", F.shiftright("_mid", _POS_BITS))
+    earlier = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = stable.groupBy("_pid").agg(F.sum(value).alias("_all"))
+    offsets = totals.select("_pid", F.sum("_all").over(before).alias("_off"))
+    running = F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
+    return stable.join(F.broadcast(offsets), "_pid").withColumn(name, running).drop("_mid", "_pid", "_off")
 
-def kth_smallest(
-    values: DataFrame,
-    col: str,
-    ranks: list[int],
-    n: int,
-    accuracy: int = 10000,
-    narrow_above: int = 200_000,
-) -> DataFrame:
-    """Rows ``(rank, value)``: the value at each 1-based rank of non-NULL ``col``.
 
-    ``n`` is the number of non-NULL values. For large numeric inputs a
-    quantile sketch (rank error n / accuracy) bounds a value window around
-    the requested ranks; two exact counts confirm the window holds them,
-    otherwise the whole column is indexed.
-    """
-    v = values.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    lo_k, hi_k = min(ranks), max(ranks)
-    window, shift = v, 0
-    if n > narrow_above and _is_numeric(values.schema[col].dataType):
-        eps = 1.0 / accuracy
-        p_lo = max(0.0, (lo_k - 1) / n - 2 * eps)
-        p_hi = min(1.0, hi_k / n + 2 * eps)
-        lo_v, hi_v = v.agg(F.percentile_approx("_v", [p_lo, p_hi], accuracy)).first()[0]
-        below, upto = v.agg(
-            F.count(F.when(F.col("_v") < F.lit(lo_v), 1)),
-            F.count(F.when(F.col("_v") <= F.lit(hi_v), 1)),
-        ).first()
-        if below < lo_k and upto >= hi_k:
-            window = v.filter((F.col("_v") >= F.lit(lo_v)) & (F.col("_v") <= F.lit(hi_v)))
-            shift = below
-    indexed = sequential_index(window, ["_v"], name="_idx")
-    wanted = sorted({k - shift for k in ranks})
-    return indexed.filter(F.col("_idx").isin(wanted)).select(
-        (F.col("_idx") + shift).alias("rank"), F.col("_v").alias("value")
-    )
+def counts_in_order(values: DataFrame, col: str, descending: bool = False) -> DataFrame:
+    """Per distinct non-NULL ``col``: the value, its rows ``n`` and the rows ``before`` it in order."""
+    counts = values.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    summed = total_before(counts, [F.desc(col) if descending else F.asc(col)], "n", "before")
+    return write_parquet(summed, new_location(values.sparkSession, "counts_in_order"))
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """Write a narrow input once so that the count, sketch and index passes
-    read it instead of recomputing the plan that produced it."""
-    return write_parquet(df, new_location(df.sparkSession, "order_statistic_input"))
+def kth_smallest(counts: DataFrame, col: str, ranks: list[int]) -> DataFrame:
+    """Rows ``(rank, value)`` for 1-based ranks, from what :func:`counts_in_order` gives."""
+    held = F.filter(F.array(*(F.lit(k).cast("long") for k in sorted(set(ranks)))), lambda k: (k > F.col("before")) & (k <= F.col("before") + F.col("n")))
+    return counts.select(F.explode(held).alias("rank"), F.col(col).alias("value"))
 
 
 def percentile_cont(values: DataFrame, col: str, p: float) -> DataFrame:
@@ -110,33 +96,26 @@ def percentile_cont(values: DataFrame, col: str, p: float) -> DataFrame:
     linearly between the values at floor(h) and floor(h) + 1. NULL when
     there are no values.
     """
-    v = _materialised(values.select(F.col(col)).filter(F.col(col).isNotNull()))
-    n = v.count()
-    if n == 0:
-        return v.agg(F.lit(None).cast("double").alias("value"))
+    counts = counts_in_order(values, col)
+    n = counts.agg(F.sum("n")).first()[0]
+    if not n:
+        return counts.agg(F.lit(None).cast("double").alias("value"))
     h = 1 + p * (n - 1)
     lo = min(n, max(1, math.floor(h)))
     hi = min(n, lo + 1)
-    frac = h - lo
-    picked = kth_smallest(v, col, [lo, hi], n)
+    picked = kth_smallest(counts, col, [lo, hi])
     vlo = F.max(F.when(F.col("rank") == lo, F.col("value"))).cast("double")
     vhi = F.max(F.when(F.col("rank") == hi, F.col("value"))).cast("double")
-    return picked.agg((vlo + F.lit(frac) * (vhi - vlo)).alias("value"))
+    return picked.agg((vlo + F.lit(h - lo) * (vhi - vlo)).alias("value"))
 
 
 def percentile_disc_timestamp(values: DataFrame, col: str, p: float, name: str) -> DataFrame:
     """One row: the first timestamp whose cumulative share reaches ``p``.
 
-    That is the ceil(p m)-th smallest of the m non-NULL values, exact to the
-    microsecond; NULL when m = 0. Timestamps are ranked as microseconds since
-    an epoch, computed zone-free on timestamp_ntz.
+    That is the ceil(p m)-th smallest of the m non-NULL values; NULL when m = 0.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(col))
-    v = _materialised(values.select(micros.alias("_us")).filter(F.col("_us").isNotNull()))
-    m = v.count()
-    if m == 0:
-        return v.agg(F.lit(None).cast("timestamp_ntz").alias(name))
-    k = max(1, math.ceil(p * m))
-    picked = kth_smallest(v, "_us", [k], m)
-    return picked.agg(F.timestamp_add("MICROSECOND", F.max("value"), epoch).alias(name))
+    counts = counts_in_order(values, col)
+    m = counts.agg(F.sum("n")).first()[0]
+    if not m:
+        return counts.agg(F.lit(None).cast("timestamp_ntz").alias(name))
+    return kth_smallest(counts, col, [max(1, math.ceil(p * m))]).select(F.col("value").alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (
+    as_date,
     as_datetime,
     month_bounds,
     month_name,
@@ -21,8 +22,9 @@ from tillroll.functions.dates import (
     whole_days,
 )
 from tillroll.functions.numbers import money, ratio
-from tillroll.operators.ordering import percentile_disc_timestamp, sequential_index
+from tillroll.operators.ordering import counts_in_order, percentile_disc_timestamp, sequential_index
 from tillroll.plans.shared_sql import money_div_sql, with_clean
+from tillroll.sources.storage import new_location, write_parquet
 from tillroll.sources.tables import as_tables
 
 
@@ -94,12 +96,12 @@ def largest_receipt_share_by_month(spark: SparkSession, source) -> DataFrame:
     """Mean share of lifetime spend held by each customer's largest receipt, by that receipt's month.
 
     One aggregate per customer finds both the largest receipt (ties: earliest
-    dt, then smallest id) and the lifetime total. The mean share is rounded
+    dt, a NULL dt last, then smallest id) and the lifetime total. The mean share is rounded
     to 3 places, then multiplied by 100.
     """
     t = as_tables(spark, source)
     largest = F.struct(
-        (-F.col("cheque_sum")).alias("_neg"), F.col("dt").alias("dt"), F.col("id").alias("id"),
+        (-F.col("cheque_sum")).alias("_neg"), F.col("dt").isNull().alias("_undated"), F.col("dt").alias("dt"), F.col("id").alias("id"),
         F.col("cheque_sum").alias("cheque_sum"),
     )
     per_customer = (
@@ -118,7 +120,7 @@ LARGEST_RECEIPT_SHARE_BY_MONTH_SQL = with_clean("""
 , kept AS (SELECT * FROM clean_receipts WHERE customer_id IS NOT NULL AND cheque_sum IS NOT NULL),
 top AS (SELECT customer_id, dt, cheque_sum, sum(cheque_sum) OVER (PARTITION BY customer_id) AS total
         FROM kept
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cheque_sum DESC, dt ASC NULLS FIRST, id) = 1)
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cheque_sum DESC, dt ASC NULLS LAST, id) = 1)
 SELECT (year(dt) * 100 + month(dt))::INTEGER AS month_id,
        round(avg(cheque_sum::DOUBLE / total::DOUBLE), 3) * 100 AS ratio
 FROM top WHERE total <> 0 GROUP BY 1
@@ -435,3 +437,41 @@ FROM buyers b LEFT JOIN buyers p
   ON p.store_id = b.store_id AND p.customer_id = b.customer_id AND p.month_start = b.month_start - INTERVAL 1 MONTH
 GROUP BY 1, 2
 """)
+
+
+def customer_rfm_scores(spark: SparkSession, source, as_of="2025-09-01") -> DataFrame:
+    """Buyers before a date, scored 1 to 5 on recency, frequency and spend.
+
+    A score is 1 plus the share of buyers who are strictly worse, in fifths, so
+    equal buyers get equal scores. The worse ones are counted by distinct value.
+    """
+    t = as_tables(spark, source)
+    until = as_date(as_of)
+    buyers = (
+        t.clean_receipts.filter(F.col("customer_id").isNotNull() & (F.col("dt") < ts(until)))
+        .groupBy("customer_id")
+        .agg(
+            F.date_diff(F.lit(until), F.max("dt").cast("date")).alias("recency_days"),
+            F.count(F.lit(1)).alias("receipts"),
+            F.coalesce(F.sum("cheque_sum"), F.lit(0)).cast("decimal(20,2)").alias("spend"),
+        )
+    )
+    found = buyers = write_parquet(buyers, new_location(spark, "buyers"))
+    number = buyers.count()
+    measures = {"r_score": "recency_days", "f_score": "receipts", "m_score": "spend"}
+    for score, measure in measures.items():
+        worse = counts_in_order(buyers, measure, descending=measure == "recency_days")
+        found = found.join(worse.select(measure, F.expr(f"cast(1 + 5 * before div {max(number, 1)} as int)").alias(score)), measure)
+    return found.select("customer_id", *measures.values(), *measures)
+
+
+CUSTOMER_RFM_SCORES_SQL = with_clean("""
+, b AS (SELECT customer_id, DATE '2025-09-01' - max(dt)::DATE AS recency_days, count(*) AS receipts,
+               coalesce(sum(cheque_sum), 0) AS spend
+        FROM clean_receipts WHERE customer_id IS NOT NULL AND dt < TIMESTAMP '2025-09-01' GROUP BY 1)
+SELECT customer_id, recency_days, receipts, spend,
+       1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS r_score,
+       1 + 5 * (rank() OVER (ORDER BY receipts) - 1) // count(*) OVER () AS f_score,
+       1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS m_score
+FROM b
+""")

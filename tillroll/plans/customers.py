@@ -25,6 +25,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.numbers import money, ratio, whole
 from tillroll.operators.cleaning import receipts_of
+from tillroll.operators.components import components
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.shared_sql import money_div_sql, with_clean
 from tillroll.sources.schemas import CUSTOMER_COLUMNS
@@ -584,3 +585,48 @@ FROM (SELECT DISTINCT id FROM (VALUES (1), (2), (3), (2), (-1)) v(id)) k
 LEFT JOIN receipts r ON r.customer_id = k.id
 GROUP BY k.id
 """
+
+
+def resolve_duplicate_customers(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Map every customer to one person, and write the mapping.
+
+    Customers with equal first and last names who share a phone or an email are one
+    person, and so are those whom a chain of such matches connects. Customers with a
+    value in common are linked through the smallest id among them, so a number that
+    thousands share makes thousands of links and not all pairs.
+    """
+    t = as_tables(spark, source)
+
+    def plain(name: str):
+        text = F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+        return F.when(text != "", text)
+
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    contacts = F.array(
+        F.struct(F.lit("phone").alias("kind"), F.when(F.length(digits) >= 10, F.right(digits, F.lit(10))).alias("value")),
+        F.struct(F.lit("email").alias("kind"), plain("email").alias("value")),
+    )
+    named = t["customers"].select("id", plain("first_name").alias("first"), plain("last_name").alias("last"), F.explode(contacts).alias("contact"))
+    keys = ["first", "last", "kind", "value"]
+    known = named.select("id", "first", "last", "contact.*").dropna(subset=keys)
+    least = known.groupBy(*keys).agg(F.min("id").alias("a"), F.max("id").alias("_b")).filter("a < _b").drop("_b")
+    people = components(known.join(least, keys).select("a", F.col("id").alias("b")))
+    mapped = t["customers"].select(F.col("id").alias("customer_id")).join(people.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+    mapped = mapped.select("customer_id", F.coalesce("component", "customer_id").alias("person_id"))
+    sizes = mapped.groupBy("person_id").agg(F.count(F.lit(1)).alias("registrations"))
+    return write_parquet(mapped.join(sizes, "person_id").select("customer_id", "person_id", "registrations"), output or new_location(spark, "customer_persons"))
+
+
+RESOLVE_DUPLICATE_CUSTOMERS_SQL = """
+WITH RECURSIVE c AS (
+  SELECT id, nullif(lower(trim(first_name)), '') AS f, nullif(lower(trim(last_name)), '') AS l,
+         nullif(lower(trim(email)), '') AS e, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM customers),
+k AS (SELECT id, f, l, 'e' || e AS v FROM c WHERE e IS NOT NULL
+      UNION ALL SELECT id, f, l, 'p' || right(d, 10) FROM c WHERE length(d) >= 10),
+links AS (SELECT DISTINCT x.id AS a, y.id AS b FROM k x JOIN k y ON x.f = y.f AND x.l = y.l AND x.v = y.v),
+reached AS (SELECT id AS customer_id, id AS other FROM c
+            UNION SELECT r.customer_id, n.b FROM reached r JOIN links n ON n.a = r.other),
+persons AS (SELECT customer_id, min(other) AS person_id FROM reached GROUP BY 1)
+SELECT customers.id AS customer_id, person_id, count(*) OVER (PARTITION BY person_id) AS registrations
+FROM customers JOIN persons ON customers.id = customer_id
+"""

@@ -7,7 +7,7 @@ place), together with a report of what it did not apply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import sequential_index
@@ -62,18 +62,19 @@ def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
-def sign_ups(customers: DataFrame, requests: DataFrame, base_id: DataFrame | None = None) -> DataFrame:
-    """New customers from 'new' requests, ids M+1, M+2, ... in ascending seq.
+def sign_ups(customers: DataFrame, requests: DataFrame, base_id: DataFrame | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """New customers from 'new' requests, ids M+1, M+2, ... in ascending seq; with the request's columns ``also``.
 
     M is the largest existing id (or ``base_id``'s single value). The dense
     numbering is a distributed sequential index, not a single-task window.
     """
     new = _normalised_kind(requests).filter(F.col("_kind") == "new")
-    indexed = sequential_index(new.select("seq", *[c for c in CUSTOMER_COLUMNS if c != "id"]), ["seq"])
+    indexed = sequential_index(new.select("seq", *[c for c in CUSTOMER_COLUMNS if c != "id"], *also), ["seq"])
     top = base_id if base_id is not None else customers.agg(F.max("id").alias("_m"))
     return indexed.crossJoin(F.broadcast(top)).select(
         (F.coalesce(F.col("_m"), F.lit(0)) + F.col("idx")).cast("bigint").alias("id"),
         *[c for c in CUSTOMER_COLUMNS if c != "id"],
+        *also,
     )
 
 
@@ -114,6 +115,67 @@ FROM req WHERE k = 'new'
 """
 
 
+def customer_versions(customers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every version of each customer, with the time from and to which it was valid.
+
+    A request that leaves its value as it was makes no version. One customer's requests
+    are put in order by one task, as they are few.
+    """
+    known = _normalised_kind(requests).filter(F.col("_kind").isin(*UPDATE_KINDS)).select("seq", "_kind", F.col("customer_id").alias("id"), "first_name", "email", "requested_at")
+    base = customers.withColumns({"seq": F.lit(None).cast("long"), "_kind": F.lit("base"), "requested_at": F.lit(None).cast("timestamp_ntz")})
+    events = base.unionByName(known.join(customers.select("id"), "id", "left_semi"), allowMissingColumns=True)
+    order = Window.partitionBy("id").orderBy(F.asc_nulls_first("seq"))
+    until = order.rowsBetween(Window.unboundedPreceding, 0)
+    fixed = [c for c in CUSTOMER_COLUMNS if c not in ("id", *UPDATE_KINDS.values())]
+    state = events.select(
+        "id", "seq", "requested_at",
+        *[F.last(F.when(F.col("_kind").isin("base", kind), F.struct(c)), ignorenulls=True).over(until)[c].alias(c) for kind, c in UPDATE_KINDS.items()],
+        *[F.first(c).over(until).alias(c) for c in fixed],
+    )
+    same = [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in UPDATE_KINDS.values()]
+    changed = state.withColumn("_same", F.col("seq").isNotNull() & same[0] & same[1]).filter("not _same")
+    added = sign_ups(customers, requests, also=("requested_at",)).withColumn("seq", F.lit(None).cast("long"))
+    return changed.drop("_same").unionByName(added).select(
+        F.col("id").alias("customer_id"),
+        F.row_number().over(order).alias("version"),
+        *[c for c in CUSTOMER_COLUMNS if c != "id"],
+        F.col("requested_at").alias("valid_from"),
+        F.lead("requested_at").over(order).alias("valid_to"),
+    )
+
+
+def customer_history(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Write the history of all customers over the request batch and return it read back.
+
+    A report finds the name and email valid at a moment by valid_from and valid_to;
+    the versions without valid_to are the customers as they are after the batch.
+    """
+    t = as_tables(spark, source)
+    return write_parquet(customer_versions(t["customers"], t["customer_requests"]), output or new_location(spark, "customer_history"))
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH req AS (SELECT *, lower(trim(kind)) AS k FROM customer_requests),
+ev AS (SELECT id, 0 AS seq, NULL::TIMESTAMP AS since FROM customers
+       UNION ALL SELECT customer_id, seq, requested_at FROM req
+       WHERE k IN ('rename', 'email') AND customer_id IN (SELECT id FROM customers)),
+st AS (SELECT ev.*, c.birth_dt, c.last_name, c.phone, c.gender,
+         coalesce((SELECT max(struct_pack(s := r.seq, v := r.first_name)) FROM req r WHERE r.k = 'rename' AND r.customer_id = ev.id AND r.seq <= ev.seq),
+                  struct_pack(s := -1, v := c.first_name)).v AS first_name,
+         coalesce((SELECT max(struct_pack(s := r.seq, v := r.email)) FROM req r WHERE r.k = 'email' AND r.customer_id = ev.id AND r.seq <= ev.seq),
+                  struct_pack(s := -1, v := c.email)).v AS email
+       FROM ev JOIN customers c ON c.id = ev.id),
+ch AS (SELECT *, lag(first_name) OVER w AS f0, lag(email) OVER w AS e0, row_number() OVER w AS n FROM st WINDOW w AS (PARTITION BY id ORDER BY seq)),
+kept AS (SELECT id, seq, since, birth_dt, first_name, last_name, phone, email, gender FROM ch
+         WHERE n = 1 OR first_name IS DISTINCT FROM f0 OR email IS DISTINCT FROM e0
+         UNION ALL SELECT (SELECT max(id) FROM customers) + row_number() OVER (ORDER BY seq), seq, requested_at,
+                birth_dt, first_name, last_name, phone, email, gender FROM req WHERE k = 'new')
+SELECT id AS customer_id, row_number() OVER w AS version, birth_dt, first_name, last_name, phone, email, gender,
+       since AS valid_from, lead(since) OVER w AS valid_to
+FROM kept WINDOW w AS (PARTITION BY id ORDER BY seq)
+"""
+
+
 def delete_inactive_customers(spark: SparkSession, source, output: str | None = None) -> DataFrame:
     """Keep customers with at least one receipt row and write the next snapshot."""
     t = as_tables(spark, source)
@@ -189,6 +251,25 @@ def assign_grades(grades: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def grades_snapshot(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+    """Grade the ``grades`` table by the batch of ``score_requests`` and write the next snapshot.
+
+    Applying the same batch to the snapshot again changes nothing.
+    """
+    t = as_tables(spark, source)
+    return write_parquet(assign_grades(t["grades"], t["score_requests"]), output or new_location(spark, "grades_snapshot"))
+
+
+GRADES_SNAPSHOT_SQL = """
+WITH s AS (SELECT student_id, subject, score FROM score_requests
+           QUALIFY row_number() OVER (PARTITION BY student_id, subject ORDER BY seq DESC) = 1)
+SELECT g.student_id, g.subject,
+       CASE WHEN s.student_id IS NULL THEN g.final_grade WHEN s.score >= 90 THEN 'A'
+            WHEN s.score >= 80 THEN 'B' WHEN s.score >= 70 THEN 'C' ELSE 'F' END AS final_grade
+FROM grades g LEFT JOIN s ON s.student_id = g.student_id AND s.subject = g.subject
+"""
+
+
 def generate_numbers(spark: SparkSession, start: int, end: int) -> DataFrame:
     """The integers start..end as column ``id`` (none when start > end), generated in parallel."""
     return spark.range(start, end + 1).select(F.col("id").cast("int").alias("id"))

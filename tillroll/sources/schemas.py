@@ -34,6 +34,8 @@ CUSTOMER_REQUESTS = (
     "seq bigint, kind string, customer_id bigint, first_name string, last_name string, "
     "birth_dt date, phone string, email string, gender bigint, requested_at timestamp_ntz"
 )
+GRADES = "student_id bigint, subject string, final_grade string"
+SCORE_REQUESTS = "seq bigint, student_id bigint, subject string, score bigint"
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 SCHEMAS = {
@@ -49,6 +51,8 @@ SCHEMAS = {
     "accounts": ACCOUNTS,
     "transfer_requests": TRANSFER_REQUESTS,
     "customer_requests": CUSTOMER_REQUESTS,
+    "grades": GRADES,
+    "score_requests": SCORE_REQUESTS,
     "documents": DOCUMENTS,
 }
 
