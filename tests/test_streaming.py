@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from builders import d, receipt, tables, ts
 from tillroll.plans.maintenance import next_customers
 from tillroll.plans.quality import split_receipts
-from tillroll.sources.schemas import CUSTOMER_REQUESTS
+from tillroll.sources.schemas import CUSTOMER_REQUESTS, RECEIPT_COLUMNS
 from tillroll.streaming.customers import resolve_customers, run_request_stream
-from tillroll.streaming.receipts import resolve_hourly, resolve_receipts, run_receipt_stream
+from tillroll.streaming.receipts import read_quarantine, read_table, run_receipt_stream
 
 RECEIPT_ARROW = pa.schema(
     [("id", pa.string()), ("dt", pa.timestamp("us")), ("customer_id", pa.int64()), ("store_id", pa.int64()),
@@ -70,7 +70,7 @@ def test_receipt_stream_survives_restart(spark):
     _write(feed, "part-1.parquet", FEED_1, RECEIPT_ARROW)
     _write(feed, "part-2.parquet", FEED_2, RECEIPT_ARROW)
     run_receipt_stream(spark, feed, "*.parquet", out, out + "/_checkpoint", max_files=1)
-    first = {r.id for r in resolve_receipts(spark, out + "/changes").collect()}
+    first = {r.id for r in read_table(spark, out, "receipts").collect()}
     assert first == {"a", "d", "e"}
 
     _write(feed, "part-3.parquet", FEED_3, RECEIPT_ARROW)
@@ -79,11 +79,11 @@ def test_receipt_stream_survives_restart(spark):
 
     everything = tables(spark, receipts=FEED_1 + FEED_2 + FEED_3)
     clean, quarantine = split_receipts(everything["receipts"])
-    got = resolve_receipts(spark, out + "/changes")
-    assert sorted(got.collect()) == sorted(clean.collect())
-    assert sorted(resolve_hourly(spark, out + "/hourly_deltas").collect()) == sorted(_batch_hourly(clean).collect())
-    missing = spark.read.parquet(out + "/quarantine")
-    assert sorted(r.id for r in missing.collect()) == ["c", "g"]
+    assert sorted(read_table(spark, out, "receipts").collect()) == sorted(clean.collect())
+    assert sorted(read_table(spark, out, "hourly").collect()) == sorted(_batch_hourly(clean).collect())
+    rejected = [sorted(map(str, q.select(*RECEIPT_COLUMNS, "reason").collect())) for q in (read_quarantine(spark, out), quarantine)]
+    assert rejected[0] == rejected[1]
+    assert sum("id='b'" in r for r in rejected[0]) == 3
 
 
 def test_request_stream_equals_batch_merge(spark):

@@ -9,12 +9,13 @@ batch.
 Sinks are append-only logs with one sub-folder per batch id, written in
 overwrite mode: when a batch is replayed after a failure it rewrites the
 same folder with the same rows, so nothing is doubled or lost. Tables are
-read back by resolving the log (merge on read).
+read back by resolving the log, or kept as versions that a merge brings up to date.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,36 @@ def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(log)
 
 
+def merged_batches(spark: SparkSession, table: str) -> list[int]:
+    """The batches up to which whole versions of a merged table go, in ascending order."""
+    if not path_exists(spark, table):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in found]
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith("upto=") and path_exists(spark, f"{table}/{n}/_SUCCESS"))
+
+
+def read_merged(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The latest whole version of a merged table; empty if there is none."""
+    versions = merged_batches(spark, table)
+    return spark.read.schema(schema).parquet(f"{table}/upto={versions[-1]}") if versions else spark.createDataFrame([], schema)
+
+
+def merge_log(
+    spark: SparkSession, log: str, log_schema: str, table: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Write the next version of ``table``: ``merge(latest version, batches of the log since then)``.
+
+    Only the new batches are read. Without new batches nothing is written.
+    """
+    done = max(merged_batches(spark, table), default=-1)
+    changes = read_log(spark, log, log_schema).filter(F.col("batch") > done)
+    last = changes.agg(F.max("batch")).first()[0]
+    if last is not None:
+        merge(read_merged(spark, table, schema), changes).write.mode("overwrite").parquet(f"{table}/upto={last}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the storage the session writes to."""
     jvm = spark.sparkContext._jvm
