@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from builders import m, receipt, tables, ts
+from builders import d, m, receipt, tables, ts
 
-from tillroll.plans import behaviour, customers, maintenance, products
+from tillroll.plans import behaviour, customers, maintenance, products, stores
 
 
 def customer(i, first="Анна", last="Орлова", phone=None, email=None):
@@ -84,3 +84,31 @@ def test_grading_twice_changes_nothing(spark):
     once = maintenance.grades_snapshot(spark, t)
     twice = maintenance.assign_grades(once, t["score_requests"])
     assert sorted(once.collect()) == sorted(twice.collect()) == [(1, "math", "F"), (1, "math", "F"), (2, "art", "B")]
+
+
+def test_swapped_periods_swap_the_categories(spark):
+    goods = [(1, 10, None, m("5.00"), "шт"), (2, 20, None, m("5.00"), "шт")]
+    lines = [(f"r{day}{who}", ts(f"2025-0{day}-01 10:00:00"), who, 1, art, m("1.000")) for who in (1, 2) for day, art in ((4, who), (4, 2), (7, 1))]
+    t = tables(spark, products=goods, receipt_lines=lines)
+    periods = [("2025-04-01", "2025-04-30"), ("2025-07-01", "2025-07-31")]
+    # customer 1 spends the same on both categories at first, so the smaller id counts
+    assert [tuple(r) for r in behaviour.category_switching(spark, t, *periods).collect()] == [(20, 10, 1)]
+    assert [tuple(r) for r in behaviour.category_switching(spark, t, *periods[::-1]).collect()] == [(10, 20, 1)]
+
+
+def store(i, opened, closed=None, city=1):
+    return (i, f"S{i}", city, 1, None, d(opened), closed and d(closed))
+
+
+def test_a_leap_day_is_compared_with_the_day_before_it(spark):
+    sales = [receipt("a", "2023-02-28 12:00:00", cheque="50.00"), receipt("b", "2024-02-29 12:00:00", cheque="75.00"), receipt("c", "2024-02-28 12:00:00")]
+    shops = [store(1, "2023-02-28"), store(2, "2020-01-01"), store(3, "2023-03-01"), store(4, "2020-01-01", "2024-02-29")]
+    found = stores.like_for_like_growth(spark, tables(spark, receipts=sales, stores=shops), "2024-02-29", "2024-02-29").collect()
+    assert [tuple(r) for r in found] == [(1, 2, m("50.00"), m("75.00"), 0.5)]
+
+
+def test_runs_of_missing_days_end_at_delivered_ones(spark):
+    sales = [receipt("a", "2025-01-05 23:59:59"), receipt("b", "2025-01-09 00:00:00"), receipt("c", None), receipt("x", "2025-01-03 10:00:00", store=9)]
+    shops = [store(1, "2025-01-03"), store(2, "2024-01-01", "2025-01-04"), store(3, "2025-02-01")]
+    found = stores.missing_store_days(spark, tables(spark, receipts=sales, stores=shops), "2025-01-01", "2025-01-11")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, d("2025-01-06"), d("2025-01-08"), 3), (2, d("2025-01-01"), d("2025-01-04"), 4)]

@@ -475,3 +475,36 @@ SELECT customer_id, recency_days, receipts, spend,
        1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS m_score
 FROM b
 """)
+
+
+def category_switching(
+    spark: SparkSession, source, old=("2025-03-01", "2025-05-31"), new=("2025-06-01", "2025-08-31")
+) -> DataFrame:
+    """How many customers moved from one main category to another between two periods.
+
+    A customer's main category has the largest spend above 0; ties go to the smallest id.
+    Both periods are summed up in one pass.
+    """
+    t = as_tables(spark, source)
+    products = t["products"].select(F.col("id").alias("art_id"), "category_id", "price")
+    periods = {"old": whole_days(F.col("dt"), *old), "new": whole_days(F.col("dt"), *new)}
+    lines = t.lines.filter(F.col("customer_id").isNotNull() & (periods["old"] | periods["new"])).join(products, "art_id")
+    spend = F.col("qnty") * F.col("price")
+    sums = lines.groupBy("customer_id", "category_id").agg(*[F.sum(F.when(within, spend)).alias(name) for name, within in periods.items()])
+
+    def main(name: str):
+        return F.max(F.when(F.col(name) > 0, F.struct(name, (-F.col("category_id")).alias("_c"))))["_c"]
+
+    switched = sums.groupBy("customer_id").agg(*[(-main(name)).alias(f"{name}_category_id") for name in periods]).filter("old_category_id <> new_category_id")
+    return switched.groupBy("old_category_id", "new_category_id").agg(F.count(F.lit(1)).alias("customers"))
+
+
+CATEGORY_SWITCHING_SQL = """
+WITH l AS (SELECT DISTINCT * FROM receipt_lines),
+s AS (SELECT l.customer_id, p.category_id, l.dt >= TIMESTAMP '2025-06-01' AS late, sum(l.qnty * p.price) AS spend
+      FROM l JOIN products p ON p.id = l.art_id
+      WHERE l.customer_id IS NOT NULL AND l.dt >= TIMESTAMP '2025-03-01' AND l.dt < TIMESTAMP '2025-09-01' GROUP BY 1, 2, 3),
+m AS (SELECT * FROM s WHERE spend > 0 QUALIFY row_number() OVER (PARTITION BY customer_id, late ORDER BY spend DESC, category_id) = 1)
+SELECT a.category_id AS old_category_id, b.category_id AS new_category_id, count(*) AS customers
+FROM m a JOIN m b ON a.customer_id = b.customer_id AND NOT a.late AND b.late AND a.category_id <> b.category_id GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ from tillroll.functions.dates import (
     as_datetime,
     month_start,
     shift_months,
+    shift_years,
     ts,
     whole_days,
 )
@@ -661,3 +662,57 @@ SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY city_id, month_start) = 0 TH
                ELSE revenue::DOUBLE / sum(revenue) OVER (PARTITION BY city_id, month_start) END AS revenue_share
 FROM per_format
 """)
+
+
+def like_for_like_growth(spark: SparkSession, source, first="2025-01-01", last="2025-06-30") -> DataFrame:
+    """Revenue growth per city over the same days a year before, for stores open throughout both periods."""
+    t = as_tables(spark, source)
+    now = (as_date(first), as_date(last))
+    before = tuple(shift_years(day, -1) for day in now)
+    stores = t["stores"].filter((F.col("open_dt") <= F.lit(before[0])) & (F.col("close_dt").isNull() | (F.col("close_dt") > F.lit(now[1]))))
+    periods = {"previous_revenue": whole_days(F.col("dt"), *before), "current_revenue": whole_days(F.col("dt"), *now)}
+    sums = t.clean_receipts.groupBy("store_id").agg(*[F.sum(F.when(within, F.col("cheque_sum"))).alias(name) for name, within in periods.items()])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).cast("decimal(20,2)").alias(name) for name in periods]
+    cities = stores.join(sums, F.col("id") == F.col("store_id"), "left").groupBy("city_id").agg(F.count(F.lit(1)).alias("stores"), *totals)
+    growth = F.when(F.col("previous_revenue") > 0, ratio(F.col("current_revenue"), F.col("previous_revenue")) - 1)
+    return cities.withColumn("growth", growth)
+
+
+LIKE_FOR_LIKE_GROWTH_SQL = with_clean("""
+SELECT s.city_id, count(DISTINCT s.id) AS stores,
+       coalesce(sum(r.cheque_sum) FILTER (year(r.dt) = 2024), 0) AS previous_revenue,
+       coalesce(sum(r.cheque_sum) FILTER (year(r.dt) = 2025), 0) AS current_revenue,
+       CASE WHEN previous_revenue > 0 THEN current_revenue::DOUBLE / previous_revenue::DOUBLE - 1 END AS growth
+FROM stores s LEFT JOIN clean_receipts r ON r.store_id = s.id AND year(r.dt) IN (2024, 2025) AND month(r.dt) <= 6
+WHERE s.open_dt <= DATE '2024-01-01' AND (s.close_dt IS NULL OR s.close_dt > DATE '2025-06-30') GROUP BY 1
+""")
+
+
+def missing_store_days(spark: SparkSession, source, first="2024-01-01", last="2025-09-30", min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` days on which an open store delivered no receipts.
+
+    The days with receipts are put in order for each store, between the days before and after
+    its expected ones; what lies between two neighbours is missing. A store has at most
+    one row a day there, so no window grows with the receipts.
+    """
+    t = as_tables(spark, source)
+    start, end = as_date(first), as_date(last)
+    opened = F.greatest("open_dt", F.lit(start))
+    closed = F.least(F.coalesce("close_dt", F.lit(end)), F.lit(end))
+    stores = t["stores"].select(F.col("id").alias("store_id"), opened.alias("_from"), closed.alias("_to")).filter("_from <= _to")
+    delivered = t["receipts"].filter(whole_days(F.col("dt"), start, end)).select("store_id", F.to_date("dt").alias("day")).distinct()
+    inside = delivered.join(stores, "store_id").filter("day between _from and _to").select("store_id", "day")
+    ends = stores.select("store_id", F.explode(F.array(F.date_sub("_from", 1), F.date_add("_to", 1))).alias("day"))
+    earlier = F.lag("day").over(Window.partitionBy("store_id").orderBy("day"))
+    gaps = inside.union(ends).select("store_id", F.date_add(earlier, 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"))
+    return gaps.withColumn("days", F.date_diff("last_day", "first_day") + 1).filter(F.col("days") >= max(min_days, 1))
+
+
+MISSING_STORE_DAYS_SQL = """
+WITH d AS (SELECT s.id AS store_id, unnest(generate_series(greatest(open_dt, DATE '2024-01-01'),
+             least(coalesce(close_dt, DATE '2025-09-30'), DATE '2025-09-30'), INTERVAL 1 DAY))::DATE AS day FROM stores s),
+m AS (SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM receipts r WHERE r.store_id = d.store_id AND r.dt::DATE = d.day)),
+g AS (SELECT *, day - row_number() OVER (PARTITION BY store_id ORDER BY day)::INTEGER AS run FROM m)
+SELECT store_id, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS days
+FROM g GROUP BY store_id, run HAVING count(*) >= 3
+"""
