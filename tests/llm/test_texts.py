@@ -9,7 +9,8 @@ import hashlib
 import os
 import random
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import language, toxicity
 from tillroll.llm.decontamination import find_leaks
-from tillroll.llm.packing import pack
+from tillroll.llm.packing import Packer, Piece, pack
 from tillroll.llm.personal_data import KINDS, LIKELY, find_personal_data, luhn, personal_data_by_document, spans_of
 from tillroll.llm.token_counts import TokenTotals
 from tillroll.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -57,11 +58,15 @@ def test_token_files_round_trip(documents, tokenizers_folder, tmp_path):
         at += len(ids)
 
 
-def test_packing(documents, tokenizers_folder):
+@pytest.mark.parametrize("capacity", [1, 7, 64, 1024])
+def test_packing(documents, tokenizers_folder, capacity):
     path = os.path.join(tokenizers_folder, "byte_bpe_50k.json")
     texts, sequences = defaultdict(dict), defaultdict(dict)
-    for row in pack(documents, path, 0, capacity=64).collect():
-        texts[row.doc_id][row.start] = np.frombuffer(row.ids, "<u4").tolist()
+    tokens = {doc: len(ids) for doc, ids in encoded(path, 0).items()}
+    for row in pack(documents.coalesce(1), path, 0, capacity=capacity).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert (row.length, row.doc_tokens, row.ids_crc32) == (len(ids), tokens[row.doc_id], zlib.crc32(row.ids))
+        texts[row.doc_id][row.start] = ids
         sequences[row.sequence_id][row.offset] = row.length
     assert {doc: [i for _, ids in sorted(parts.items()) for i in ids] for doc, parts in texts.items()} == encoded(path, 0)
     for parts in sequences.values():
@@ -69,7 +74,23 @@ def test_packing(documents, tokenizers_folder):
         for offset, length in sorted(parts.items()):
             assert offset == total
             total += length
-        assert total <= 64 and total & (total - 1) == 0
+        assert total <= capacity
+
+
+def test_packing_cuts_little_and_pads_one_sequence():
+    rng = np.random.default_rng(5)
+    for lengths in ([700] * 500, [1] * 3000, [513, 511] * 200, [341] * 400, [3, 5000], rng.integers(1, 3000, 2000), rng.geometric(0.01, 2000)):
+        packer = Packer(1024, 0)
+        for i, n in enumerate(map(int, lengths)):
+            packer.add(Piece(i, 0, n, n, bytes(4 * n), False))
+        packer.finish()
+        held, pieces = Counter(), Counter()
+        for doc, _, length, _, sequence, _, _, _ in packer.rows:
+            held[sequence] += length
+            pieces[doc] += 1
+        assert sum(held.values()) == sum(lengths) and max(held.values()) <= 1024
+        assert all(pieces[i] <= n // 1024 + 2 for i, n in enumerate(lengths))
+        assert 1024 * len(held) - sum(lengths) < 2 * 1024
 
 
 def test_token_totals(spark, tmp_path):

@@ -1,15 +1,15 @@
 """Packing documents into training sequences by harmonic classes.
 
 Sequences hold ``capacity`` tokens. A document gives as many full sequences as
-it can; what remains is cut into pieces whose lengths are the capacity divided
-by 2, 4, 8 and so on. Pieces of one length form a class, and a sequence of a
-class takes a fixed number of them: two halves, four quarters. So no task has
-to know what fits where. Each numbers its own pieces, a small table of counts by
-task and class says where its numbers start, and the number alone gives the
-sequence and the place in it.
+it can; what remains of it stays whole and belongs to a class by its length: class k
+holds lengths of which k, but not k + 1, fit into a sequence. A sequence of class k takes
+k of them. The little room that they leave is filled with the first
+tokens of the next document, the only place where a document is cut. So a
+document has at most two pieces besides its full sequences.
 
-The last pieces of a class that don't fill a sequence go to sequences of half,
-a quarter, ... of the capacity, so that no sequence needs padding.
+No task has to know what others hold: each fills its own sequences, whose ids start
+with the number of the task. Pieces whose class has too few of them at the
+end of a task share sequences, and only the last of these is padded.
 
 Null texts count as empty and hold the end token alone. Other columns of the
 input are not read. Repeated documents are packed as often as they occur.
@@ -18,116 +18,131 @@ input are not read. Repeated documents are packed as often as they occur.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right, insort
+from collections import defaultdict
 from collections.abc import Iterator
+from operator import attrgetter
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import ENCODED_BYTES, encoder, tokenizer_path, with_end
-from tillroll.llm.texts import blocks, read_table, spread
-from tillroll.sources.storage import new_location, write_parquet
-
-_PIECES = "doc_id long, start long, length long, doc_tokens long, part int, number long, ids_crc32 long, ids binary"
-
-
-def cut(tokens: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of documents of the given lengths: document, start, length, in that order."""
-    full = tokens // capacity
-    sizes = [capacity >> i for i in range(1, capacity.bit_length())]
-    docs = [np.repeat(np.arange(len(tokens)), full)]
-    starts = [spread(np.zeros(len(tokens), np.int64), full) * capacity]
-    lengths = [np.full(int(full.sum()), capacity)]
-    at = full * capacity
-    for size in sizes:
-        has = np.flatnonzero(tokens & size)
-        docs.append(has)
-        starts.append(at[has])
-        lengths.append(np.full(len(has), size))
-        at[has] += size
-    doc, start, length = map(np.concatenate, (docs, starts, lengths))
-    order = np.lexsort((start, doc))
-    return doc[order], start[order], length[order]
-
-
-def _pieces(path: str, end_id: int, capacity: int, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    own, part = encoder(path), TaskContext.get().partitionId()
-    counts = np.zeros(capacity.bit_length(), np.int64)  # pieces so far, by the exponent of their length
+from tillroll.llm.texts import blocks, read_table
+
+_COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
+_TASK_BITS = 33  # as in monotonically_increasing_id: the task's number stands above the count of its sequences
+
+
+class Piece(NamedTuple):
+    """Consecutive tokens of one document; ``ids`` has four bytes for each."""
+
+    doc_id: int | None
+    start: int
+    length: int
+    doc_tokens: int
+    ids: memoryview | bytes
+    cut: bool  # whether another sequence has the tokens before it because they filled its room
+
+    def split(self, length: int) -> tuple[Piece, Piece]:
+        head = self._replace(length=length, ids=self.ids[: 4 * length])
+        return head, self._replace(start=self.start + length, length=self.length - length, ids=self.ids[4 * length :], cut=True)
+
+
+class Packer:
+    """Fills the sequences of one task; ``rows`` has the pieces placed so far."""
+
+    def __init__(self, capacity: int, first_sequence: int):
+        self.capacity, self.sequence, self.room = capacity, first_sequence - 1, 0
+        self.waiting: dict[int, list[Piece]] = defaultdict(list)
+        self.rows: list[tuple] = []
+
+    def _place(self, piece: Piece) -> None:
+        """Put a piece into the current sequence, or into a new one if that is full."""
+        if not self.room:
+            self.sequence, self.room = self.sequence + 1, self.capacity
+        offset = self.capacity - self.room
+        self.rows.append((*piece[:4], self.sequence, offset, zlib.crc32(piece.ids), bytes(piece.ids)))
+        self.room -= piece.length
+
+    def add(self, document: Piece) -> None:
+        """Place a document, but for an end that waits for others of its class."""
+        rest = document
+        if 0 < self.room < rest.length:
+            head, rest = rest.split(self.room)
+            self._place(head)
+        elif self.room:
+            self._place(rest)
+            return
+        while rest.length >= self.capacity:
+            full, tail = rest.split(self.capacity)
+            self._place(full)
+            rest = tail._replace(cut=rest.cut)
+        if rest.length:
+            fitting = self.capacity // rest.length
+            same = self.waiting[fitting]
+            same.append(rest._replace(ids=bytes(rest.ids)))  # a copy, which doesn't hold on to the texts read with it
+            if len(same) == fitting:
+                for piece in self.waiting.pop(fitting):
+                    self._place(piece)
+
+    def finish(self) -> None:
+        """Place what still waits, the longest that fits first; a document not cut yet fills the room that no other fits."""
+        length = attrgetter("length")
+        left = sorted((piece for same in self.waiting.values() for piece in same), key=length)
+        self.waiting.clear()
+        while left:
+            fitting = bisect_right(left, self.room or self.capacity, key=length)
+            if fitting:
+                self._place(left.pop(fitting - 1))
+                continue
+            whole = next((i for i, piece in enumerate(left) if not piece.cut), None)
+            if whole is None:
+                self.room = 0
+                continue
+            head, tail = left.pop(whole).split(self.room)
+            self._place(head)
+            insort(left, tail, key=length)
+
+
+def _packed(path: str, end_id: int, capacity: int, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own, packer = encoder(path), Packer(capacity, TaskContext.get().partitionId() << _TASK_BITS)
+
+    def placed() -> pa.RecordBatch:
+        columns = dict(zip(_COLUMNS, zip(*packer.rows, strict=True), strict=True)) if packer.rows else dict.fromkeys(_COLUMNS, ())
+        packer.rows = []
+        return pa.RecordBatch.from_arrays([pa.array(columns[n], pa.binary() if n == "ids" else pa.int64()) for n in names], names)
+
     for batch in blocks(batches, size=ENCODED_BYTES):
         ids, ends = with_end(*own.encode(batch.column("text")), end_id)
-        ids = ids.astype("<u4")
-        tokens = np.diff(ends)
-        doc, start, length = cut(tokens, capacity)
-        kind = np.log2(length).astype(np.int64)
-        number = np.empty(len(doc), np.int64)
-        for k in np.unique(kind):
-            same = kind == k
-            number[same] = counts[k] + np.arange(same.sum())
-            counts[k] += same.sum()
-        at = ends[doc] + start
-        bounds = np.append(at, len(ids)) * 4  # pieces follow each other without gaps
-        raw = memoryview(ids).cast("B")
-        crc = np.fromiter((zlib.crc32(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)), np.int64, len(doc))
-        held = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(bounds), pa.py_buffer(ids)]).cast(pa.binary()) if with_ids else pa.nulls(len(doc), pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(tokens[doc]), pa.array(np.full(len(doc), part, np.int32)), pa.array(number), pa.array(crc), held],
-            [c.split()[0] for c in _PIECES.split(", ")],
-        )
+        raw, bounds = memoryview(ids.astype("<u4")).cast("B"), ends.tolist()
+        for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+            packer.add(Piece(doc_id, 0, high - low, high - low, raw[4 * low : 4 * high], False))
+        yield placed()
+    packer.finish()
+    yield placed()
 
 
 def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, with_ids: bool = True) -> DataFrame:
-    """Place all tokens of ``documents`` (doc_id, text) in sequences of at most ``capacity``, a power of two.
+    """Place all tokens of ``documents`` (doc_id, text) in sequences of at most ``capacity``.
 
     One row per piece: doc_id, start and length within the document's tokens,
     doc_tokens, sequence_id, offset within the sequence, ids_crc32 and, if
     ``with_ids``, the ids as little-endian unsigned 32-bit integers. Each
     document's ids are followed by ``end_id``. Sorting a sequence's pieces by
     offset gives the sequence.
+
+    Documents are packed in the order in which a task reads them. Write the result
+    before using it twice if that order may change between runs.
     """
-    if capacity < 1 or capacity & (capacity - 1):
-        raise ValueError("the capacity must be a power of two")
-    spark = documents.sparkSession
+    if capacity < 1:
+        raise ValueError("the capacity must be at least 1")
+    names = _COLUMNS if with_ids else _COLUMNS[:-1]
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    made = texts.mapInArrow(lambda batches: _pieces(tokenizer, end_id, capacity, with_ids, batches), _PIECES)
-    pieces = write_parquet(made, new_location(spark, "pieces"))  # the numbers hold for this one run of the tasks
-    counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row for each task and class
-    before = counts.select(
-        "length",
-        "part",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("_n").over(Window.partitionBy("length")).alias("_all"),
-    )
-    number = F.col("_before") + F.col("number")
-    filled = F.expr(f"_all - _all % ({capacity} div length)")  # pieces in full sequences
-    # Of m pieces left over, those whose number first differs from m in bit j form the sequence of 2^j pieces.
-    left, place = F.col("_all") - F.col("_filled"), F.col("_number") - F.col("_filled")
-    bit = F.floor(F.log2(left.bitwiseXOR(place).cast("double"))).cast("int")
-    rest = F.col("_number") >= F.col("_filled")
-    placed = (
-        pieces.join(F.broadcast(before), ["length", "part"])
-        .withColumns({"_number": number, "_filled": filled})
-        .withColumn("_bit", F.when(rest, bit))
-        .withColumn("_bin", F.when(rest, F.expr(f"_filled div ({capacity} div length) + _bit")).otherwise(F.expr(f"_number div ({capacity} div length)")))
-        .withColumn(
-            "_slot",
-            F.when(rest, F.expr("(_number - _filled) - shiftleft(shiftright(_all - _filled, _bit + 1), _bit + 1)")).otherwise(F.expr(f"_number % ({capacity} div length)")),
-        )
-    )
-    classes = capacity.bit_length()
-    return placed.select(
-        "doc_id",
-        "start",
-        "length",
-        "doc_tokens",
-        (F.col("_bin") * classes + F.log2(F.col("length").cast("double")).cast("long")).alias("sequence_id"),
-        (F.col("_slot") * F.col("length")).alias("offset"),
-        "ids_crc32",
-        *(["ids"] if with_ids else []),
-    )
+    schema = ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in names)
+    return texts.mapInArrow(lambda batches: _packed(tokenizer, end_id, capacity, names, batches), schema)
 
 
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
