@@ -20,7 +20,7 @@ from tillroll.llm import language, toxicity
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.packing import Packer, Piece, pack
 from tillroll.llm.personal_data import KINDS, LIKELY, find_personal_data, luhn, personal_data_by_document, spans_of
-from tillroll.llm.token_counts import TokenTotals
+from tillroll.llm.token_counts import TokenTotals, corpus_token_totals
 from tillroll.llm.token_files import EliasFano, read_token_files, write_token_files
 
 TEXTS = [
@@ -103,6 +103,29 @@ def test_token_totals(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "v1", 2, 14)]
 
 
+def test_corpus_token_totals(spark, tokenizers_folder, tmp_path):
+    texts = ["one  two", "one  two", "a\n\nb ", None, None, "", "", "plain words", "ab " * 500]
+    rows = [(i, text, source, lang) for i, (text, source, lang) in enumerate((t, s, n) for t in texts for s, n in (("x", "en"), (None, None)))]
+    rows += [(None, "no id", "x", "en"), (None, "no  id", "x", "en"), rows[-1]]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    files = {name: os.path.join(tokenizers_folder, f"{name}.json") for name in ("byte_bpe_50k", "word_bpe_49k")}
+    whole, found = Counter(), {tuple(r)[:3]: tuple(r)[3:] for r in corpus_token_totals(spark, str(tmp_path), files).collect()}
+    clean = Counter()
+    for version, path in files.items():
+        own = Tokenizer.from_file(path)
+        counted = {t: len(own.encode(t or "", add_special_tokens=False).ids) for t in {*(r[1] for r in rows), *(" ".join((r[1] or "").split()) for r in rows)}}
+        for _, text, source, lang in rows:
+            whole[source, lang, version, "documents"] += 1
+            whole[source, lang, version, "tokens"] += counted[text]
+        kept = {r[1]: counted[" ".join(r[1].split())] for r in rows if r[1] is not None}
+        clean[version, "tokens"] = sum(n * (2 if text == rows[-1][1] else 1) for text, n in kept.items())
+    assert {key: value[:2] for key, value in found.items()} == {key[:3]: (whole[*key[:3], "documents"], whole[*key[:3], "tokens"]) for key in whole}
+    for version in files:
+        mine = [value[2:] for key, value in found.items() if key[2] == version]
+        # 7 different texts, one of them in a row sent twice, and 4 rows without text
+        assert (sum(n for n, _ in mine), sum(n for _, n in mine)) == (12, clean[version, "tokens"])
+
+
 def test_leaks(spark):
     rng = random.Random(4)
     items = [(i, " ".join(rng.choices("abcdefgh", k=rng.choice([1, 4, 12, 30])))) for i in range(12)] + [(90, None), (91, "")]

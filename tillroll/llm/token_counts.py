@@ -14,6 +14,8 @@ and languages form groups of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 from urllib.parse import quote
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import ENCODED_BYTES, encoder, tokenizer_path
+from tillroll.llm.filters import row_id
 from tillroll.llm.texts import blocks, read_table
 from tillroll.sources.storage import new_location, write_parquet
 
@@ -80,25 +83,52 @@ class TokenTotals:
         summed.write.mode("overwrite").parquet(self._batch(name))
         return True
 
-    def totals(self) -> DataFrame:
-        """Documents and tokens by group, over all committed batches; groups with no document left are gone."""
-        deltas = self.spark.read.schema(_DELTAS).option("basePath", self.path).parquet(f"{self.path}/batch=*")
+    def totals(self, batches: list[str] | None = None) -> DataFrame:
+        """Documents and tokens by group, over all committed batches or the named ones; groups with no document left are gone."""
+        paths = [f"{self.path}/batch=*"] if batches is None else [self._batch(name) for name in batches]
+        deltas = self.spark.read.schema(_DELTAS).option("basePath", self.path).parquet(*paths)
         summed = deltas.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return summed.filter((F.col("documents") != 0) | (F.col("tokens") != 0))
 
 
-def corpus_token_totals(spark: SparkSession, folder: str, tokenizer: str | None = None, version: str = "byte_bpe_50k") -> DataFrame:
-    """Token totals of a folder's ``documents`` after loading them and taking exact copies out again.
+#: Tokenizer versions counted by default, with their files.
+TOKENIZERS = {"byte_bpe_50k": "byte_bpe_50k.json", "word_bpe_49k": "word_bpe_49k.json"}
+_SALTS = 32
 
-    The first batch inserts all documents; the second deletes every document
-    whose text an earlier document has. Returns the totals by group.
+
+def exact_copies(documents: DataFrame) -> DataFrame:
+    """Row ids of documents whose text one with a smaller row id has; null texts are copies of nothing."""
+    texts = documents.filter("text is not null").select(row_id().alias("doc_id"), F.sha2("text", 256).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    # The copies of one text are dealt over several tasks.
+    first = first.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    salted = texts.withColumn("salt", F.pmod("doc_id", F.lit(_SALTS)).cast("int"))
+    return salted.join(first, ["digest", "salt"]).filter("doc_id > first").select("doc_id").distinct()
+
+
+def corpus_token_totals(spark: SparkSession, folder: str, tokenizers: dict[str, str] | None = None) -> DataFrame:
+    """Token totals of a folder's ``documents`` as they are and after cleaning, by source, language and tokenizer.
+
+    ``documents`` and ``tokens`` cover the whole table. ``clean_documents`` and ``clean_tokens``
+    are the totals after two more batches: one deletes exact copies of other
+    documents, one revises the counts of texts in which runs of white space become one space.
+    Rows that repeat an id with its text are one document sent again: they stay or go together.
     """
+    tokenizers = tokenizers or {version: tokenizer_path(file) for version, file in TOKENIZERS.items()}
     documents = read_table(spark, folder, "documents")
-    digests = documents.withColumn("digest", F.sha2("text", 256)).select("doc_id", "digest")
-    counts = write_parquet(count_tokens(documents, {version: tokenizer or tokenizer_path("byte_bpe_50k.json")}), new_location(spark, "token_counts"))
-    first = digests.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("_first"))
-    copies = digests.join(first, "digest").filter("doc_id > _first").select("doc_id")
+    rows = documents.select(row_id().alias("doc_id"), "text", "source", "lang")
+    counts = write_parquet(count_tokens(rows, tokenizers), new_location(spark, "token_counts"))
+    copies = write_parquet(exact_copies(documents), new_location(spark, "exact_copies"))
+    tidy = F.trim(F.regexp_replace("text", r"\s+", " "))
+    untidy = rows.join(copies, "doc_id", "left_anti").filter(F.col("text") != tidy).withColumn("text", tidy)
+    old = counts.select("doc_id", "tokenizer", F.col("n_tokens").alias("old_tokens")).dropDuplicates(["doc_id", "tokenizer"])
+
     totals = TokenTotals(spark, new_location(spark, "token_totals"))
     totals.commit("load", inserted=counts)
     totals.commit("exact copies", deleted=counts.join(copies, "doc_id", "left_semi"))
-    return totals.totals()
+    totals.commit("white space", revised=count_tokens(untidy, tokenizers).join(old, ["doc_id", "tokenizer"]))
+    clean = totals.totals().select(*(F.col(c).alias(f"_{c}") for c in GROUP), F.col("documents").alias("clean_documents"), F.col("tokens").alias("clean_tokens"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP))
+    return totals.totals(["load"]).join(clean, same, "left").select(
+        *GROUP, "documents", "tokens", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("clean_documents", "clean_tokens"))
+    )
