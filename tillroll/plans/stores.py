@@ -9,6 +9,7 @@ is left to Spark, which knows their sizes.
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -716,3 +717,99 @@ g AS (SELECT *, day - row_number() OVER (PARTITION BY store_id ORDER BY day)::IN
 SELECT store_id, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS days
 FROM g GROUP BY store_id, run HAVING count(*) >= 3
 """
+
+
+def assortment_gaps(spark: SparkSession, source, first="2025-04-01", last="2025-09-30", min_share=0.8) -> DataFrame:
+    """Products that a store doesn't sell although at least ``min_share`` of the other stores of its format do.
+
+    Compared are open stores that sold something and had opened by the first day. Only
+    products that enough stores of a format sell meet that format's stores, so the
+    rows made are at most 1 / ``min_share`` times the store and product pairs with sales.
+    """
+    t = as_tables(spark, source)
+    lines = t["receipt_lines"].filter(whole_days(F.col("dt"), first, last) & (F.col("qnty") > 0)).distinct()
+    sold = write_parquet(lines.groupBy("store_id", "art_id").agg(F.sum("qnty").alias("units")), new_location(spark, "store_assortments"))
+    stores = (
+        t["stores"].filter(F.col("frmt").isNotNull() & (F.col("open_dt") <= F.lit(as_date(first))) & F.col("close_dt").isNull())
+        .select(F.col("id").alias("store_id"), "frmt")
+        .join(sold, "store_id", "left_semi")
+    )
+    peers = stores.groupBy("frmt").agg((F.count(F.lit(1)) - 1).alias("peers"))
+    sellers = sold.join(stores, "store_id").groupBy("frmt", "art_id").agg(F.count(F.lit(1)).alias("selling_peers"), F.sum("units").alias("units"))
+    usual = sellers.join(peers, "frmt").filter(
+        (F.col("selling_peers") <= F.col("peers")) & (F.col("selling_peers") >= F.lit(Decimal(str(min_share))) * F.col("peers"))
+    )
+    return (
+        usual.join(stores, "frmt")
+        .join(sold.select("store_id", "art_id"), ["store_id", "art_id"], "left_anti")
+        .select("store_id", "art_id", "peers", "selling_peers", ratio(F.col("units"), F.col("selling_peers")).alias("units_per_peer"))
+    )
+
+
+ASSORTMENT_GAPS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM receipt_lines WHERE dt::DATE BETWEEN '2025-04-01' AND '2025-09-30' AND qnty > 0),
+c AS (SELECT id, frmt FROM stores WHERE frmt IS NOT NULL AND open_dt <= DATE '2025-04-01' AND close_dt IS NULL
+      AND id IN (SELECT store_id FROM l)),
+n AS (SELECT a.id, a.frmt, count(b.id) AS peers FROM c a JOIN c b ON a.frmt = b.frmt AND a.id <> b.id GROUP BY 1, 2)
+SELECT n.id AS store_id, l.art_id, n.peers, count(DISTINCT l.store_id) AS selling_peers,
+       sum(l.qnty)::DOUBLE / selling_peers AS units_per_peer
+FROM n JOIN c ON c.frmt = n.frmt AND c.id <> n.id JOIN l ON l.store_id = c.id
+WHERE NOT EXISTS (SELECT 1 FROM l own WHERE own.store_id = n.id AND own.art_id = l.art_id)
+GROUP BY n.id, l.art_id, n.peers HAVING selling_peers >= 0.8 * n.peers
+"""
+
+
+def new_store_effect(spark: SparkSession, source, first="2024-04-01", last="2025-06-30", days: int = 90) -> DataFrame:
+    """What the buyers of each store opened in a period spent there, and at other stores before and after.
+
+    Receipts are summed by customer, store and day first, so a customer with
+    very many receipts has few rows when their purchases at all stores are compared.
+    """
+    t = as_tables(spark, source)
+    opened = t["stores"].filter(F.col("open_dt").between(F.lit(as_date(first)), F.lit(as_date(last)))).select(F.col("id").alias("store_id"), "open_dt")
+    known = t.clean_receipts.filter("dt is not null and customer_id is not null")
+    daily = write_parquet(
+        known.groupBy("customer_id", "store_id", F.to_date("dt").alias("day")).agg(F.coalesce(F.sum("cheque_sum"), F.lit(0)).alias("spend")),
+        new_location(spark, "daily_spend"),
+    )
+    after = F.col("day").between(F.col("open_dt"), F.date_add("open_dt", days - 1))
+    before = F.col("day").between(F.date_sub("open_dt", days), F.date_sub("open_dt", 1))
+    buyers = daily.join(opened, "store_id").filter(after).groupBy("store_id", "open_dt", "customer_id").agg(F.sum("spend").alias("spend"))
+    elsewhere = F.col("other_store") != F.col("store_id")
+    habits = (
+        buyers.join(daily.select("customer_id", F.col("store_id").alias("other_store"), "day", F.col("spend").alias("paid")), "customer_id")
+        .groupBy("store_id", "customer_id", "spend")
+        .agg(
+            (F.min("day") >= F.first("open_dt")).alias("new"),
+            F.sum(F.when(before & elsewhere, F.col("paid"))).alias("before"),
+            F.sum(F.when(after & elsewhere, F.col("paid"))).alias("after"),
+        )
+    )
+    sums = habits.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if("new").alias("new_buyers"),
+        F.sum("spend").alias("spend"),
+        F.sum(F.when(F.col("new"), F.col("spend"))).alias("new_buyer_spend"),
+        F.sum(F.when(~F.col("new"), F.col("before"))).alias("elsewhere_before"),
+        F.sum(F.when(~F.col("new"), F.col("after"))).alias("elsewhere_after"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("buyers", "new_buyers")]
+    money_sums = [F.coalesce(c, F.lit(0)).cast("decimal(20,2)").alias(c) for c in ("spend", "new_buyer_spend", "elsewhere_before", "elsewhere_after")]
+    return opened.join(sums, "store_id", "left").select("store_id", *counts, *money_sums)
+
+
+NEW_STORE_EFFECT_SQL = with_clean("""
+, r AS (SELECT customer_id, store_id, dt::DATE AS day, coalesce(cheque_sum, 0) AS paid
+        FROM clean_receipts WHERE dt IS NOT NULL AND customer_id IS NOT NULL),
+s AS (SELECT id, open_dt FROM stores WHERE open_dt BETWEEN '2024-04-01' AND '2025-06-30'),
+b AS (SELECT s.id, s.open_dt, r.customer_id, sum(r.paid) AS spend,
+             NOT EXISTS (SELECT 1 FROM r e WHERE e.customer_id = r.customer_id AND e.day < s.open_dt) AS fresh
+      FROM s JOIN r ON r.store_id = s.id AND r.day >= s.open_dt AND r.day < s.open_dt + 90 GROUP BY ALL),
+o AS (SELECT b.id, sum(r.paid) FILTER (r.day < b.open_dt) AS was, sum(r.paid) FILTER (r.day >= b.open_dt) AS now
+      FROM b JOIN r ON r.customer_id = b.customer_id AND r.store_id <> b.id AND r.day >= b.open_dt - 90 AND r.day < b.open_dt + 90
+      WHERE NOT b.fresh GROUP BY 1)
+SELECT s.id AS store_id, count(b.customer_id) AS buyers, count(*) FILTER (b.fresh) AS new_buyers,
+       coalesce(sum(b.spend), 0) AS spend, coalesce(sum(b.spend) FILTER (b.fresh), 0) AS new_buyer_spend,
+       coalesce(any_value(o.was), 0) AS elsewhere_before, coalesce(any_value(o.now), 0) AS elsewhere_after
+FROM s LEFT JOIN b ON b.id = s.id LEFT JOIN o ON o.id = s.id GROUP BY s.id
+""")
