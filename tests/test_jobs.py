@@ -15,11 +15,12 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import d, m, tables, ts
 from tillroll import Tables
-from tillroll.operators.grouping import number_within_groups
+from tillroll.operators.grouping import add_earlier_sums, number_within_groups, sort_into_pieces
 from tillroll.operators.ordering import counts_in_order, kth_smallest, percentile_cont, sequential_index
 from tillroll.operators.transfers import settle
 from tillroll.operators.trigrams import build_postings, search, write_postings
@@ -263,32 +264,29 @@ def test_approximate_percentile_rank_error(spark, data_root):
         assert ranks and min(abs(r - 0.5 * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_spread_strategies_equal_windows(spark, data_root):
-    from tillroll.operators.grouping import sum_of_earlier_rows
-
+def test_sums_within_groups_equal_windows(spark, data_root):
     receipts = Tables(spark, root=os.path.join(data_root, "odd")).clean_receipts.select("customer_id", "dt", "id")
-    window, spread = (
-        number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")], strategy=strategy) for strategy in ("window", "spread")
-    )
-    assert window.exceptAll(spread).isEmpty() and spread.exceptAll(window).isEmpty()
+    plain = receipts.withColumn("rn", F.row_number().over(Window.partitionBy("customer_id").orderBy("dt", "id")).cast("long"))
+    numbered = number_within_groups(receipts, ["customer_id"], [F.col("dt"), F.col("id")])
+    assert plain.exceptAll(numbered).isEmpty() and numbered.exceptAll(plain).isEmpty()
     rng = random.Random(11)
-    rows = [(rng.choice([None, 1, 2, 3]), i, rng.randint(-9, 9)) for i in range(400)]
+    rows = [(rng.choice([None, 1, 1, 1, 2, 3]), i, rng.randint(-9, 9)) for i in range(400)]  # group 1 fills several pieces
     df = spark.createDataFrame(rows, "g long, o long, v long")
-    got = {}
-    for strategy in ("window", "spread"):
-        out = sum_of_earlier_rows(df, ["g"], [F.col("o")], "v", "before", strategy=strategy)
-        got[strategy] = sorted((r.g or -1, r.o, r.before) for r in out.collect())
-    assert got["window"] == got["spread"]
-    mine = sorted(settle_rows(spark, data_root, "spread"))
-    assert mine == sorted(settle_rows(spark, data_root, "window"))
+    placed = sort_into_pieces(df, ["g"], [F.col("o")])
+    assert placed.filter("g = 1").select("_piece").distinct().count() > 2
+    got = {r.o: r.before for r in add_earlier_sums(placed, ["g"], {"before": F.col("v")}).collect()}
+    assert got == {o: sum(v for h, p, v in rows if h == g and p < o) for g, o, _ in rows}
 
 
-def settle_rows(spark, data_root, strategy):
-    folder = os.path.join(data_root, "sf0.01")
-    accounts = spark.read.parquet(os.path.join(folder, "accounts.parquet"))
-    requests = spark.read.parquet(os.path.join(folder, "transfer_requests.parquet"))
-    outcomes, _ = settle(accounts, requests, strategy=strategy)
-    return [tuple(r) for r in outcomes.collect()]
+def test_transfers_in_long_chains(spark):
+    # Each of the first accounts can pay only with what the one before it paid; so could the others, but the first of these is short of money.
+    accounts = [(i, "A", 5 if i == 0 else 0) for i in range(61)] + [(100 + i, "B", 4 if i == 0 else 0) for i in range(7)]
+    pairs = [(i, i + 1) for i in range(60)] + [(100 + i, 101 + i) for i in range(6)]
+    requests = [(n, a, b, m("5.00"), ts("2025-09-01 00:00:00")) for n, (a, b) in enumerate(pairs)]
+    t = tables(spark, accounts=accounts, transfer_requests=requests)
+    outcomes, balances = settle(t["accounts"], t["transfer_requests"])
+    assert {r.seq: r.status for r in outcomes.collect()} == {n: "accepted" if n < 60 else "rejected" for n in range(66)}
+    assert {r.id: r.balance for r in balances.collect() if r.balance} == {60: 5, 100: 4}
 
 
 def test_grades_numbers_and_log(spark):

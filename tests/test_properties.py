@@ -66,8 +66,8 @@ transfer_rows = st.lists(
 
 
 @SETTINGS
-@given(transfer_rows, st.sampled_from(["window", "spread"]))
-def test_transfers_match_python(spark, rows, strategy):
+@given(transfer_rows)
+def test_transfers_match_python(spark, rows):
     accounts = [(1, "A", 10), (2, "B", 0), (3, "C", 25)]
     requests = [(i + 1, f, t, a, BASE) for i, (f, t, a) in enumerate(rows)]
     bal = {a: b for a, _, b in accounts}
@@ -87,7 +87,7 @@ def test_transfers_match_python(spark, rows, strategy):
             bal[to] += int(a)
         want[seq] = ("accepted" if reason is None else "rejected", reason, bal.get(f))
     t = tables(spark, accounts=accounts, transfer_requests=requests)
-    outcomes, balances = settle(t["accounts"], t["transfer_requests"], strategy=strategy)
+    outcomes, balances = settle(t["accounts"], t["transfer_requests"])
     assert {r.seq: (r.status, r.reason, r.balance_after) for r in outcomes.collect()} == want
     assert {r.id: r.balance for r in balances.collect()} == bal
 

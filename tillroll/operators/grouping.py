@@ -1,17 +1,11 @@
-"""Order-dependent work inside groups that stays distributed when one group is huge.
-
-``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group
-to one task. That is the right plan while every group is small, and a
-bottleneck when one group holds a large share of the data (anonymous sales
-all share a NULL customer; one account may make most transfers). So each
-operator here first measures the largest group - one aggregate with a
-map-side step - and
-
-* takes the plain window when every group fits ``WINDOW_LIMIT`` rows;
-* otherwise sorts globally by (group, order) with balanced ranges, takes a
-  dense global index (:func:`tillroll.operators.ordering.sequential_index`)
-  and derives the per-group result from it with aggregates and joins whose
-  skewed keys adaptive execution splits.
+"""Order-dependent sums inside groups that stay distributed when one group is huge.
+
+``sum(...) OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to one
+task, and one group may hold a large share of the data (anonymous sales all
+share a NULL customer; one account may make most transfers). Here the rows are
+sorted by group and order into balanced pieces once. Each piece is summed up by
+itself. Only the first group of a piece can have begun in an earlier one, so at
+most one row per piece carries sums over, and that small table is broadcast.
 """
 
 from __future__ import annotations
@@ -19,106 +13,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import sequential_index
-
-# Rows one window task handles comfortably; larger groups take the
-# distributed path.
-WINDOW_LIMIT = 2_000_000
-
-
-def choose_strategy(df: DataFrame, keys: list[str], window_limit: int = WINDOW_LIMIT) -> str:
-    """'window' when the largest group fits one task, else 'spread'."""
-    return "window" if largest_group(df, keys) <= window_limit else "spread"
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the biggest group of ``keys`` (NULL keys grouped together)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def _group_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
-    """Replace keys by NULL-free (is-null flag, value) pairs usable as join keys."""
-    cols = []
-    for i, k in enumerate(keys):
-        df = df.withColumn(f"_gn{i}", F.col(k).isNull()).withColumn(
-            f"_gk{i}", F.coalesce(F.col(k), F.lit(0).cast(df.schema[k].dataType))
-        )
-        cols += [f"_gn{i}", f"_gk{i}"]
-    return df, cols
+from tillroll.sources.storage import new_location, write_parquet
 
 
-def number_within_groups(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    name: str = "rn",
-    strategy: str = "auto",
-    keep_index: bool = False,
-) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group of ``keys`` following ``order``.
+def sort_into_pieces(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Write the rows sorted by ``keys`` and ``order``, with ``_piece`` and ``_place`` for :func:`add_earlier_sums`.
 
-    NULL key values form their own group. ``order`` should end with a unique
-    column so that numbering is deterministic. With ``keep_index`` the
-    distributed path also keeps ``_gidx``, the dense global position, which
-    is consecutive within a group. ``strategy`` is 'auto' (measure), 'window'
-    or 'spread'.
+    ``order`` should end with a unique column, so that the places are deterministic.
     """
-    if strategy == "auto" and not keep_index:
-        strategy = choose_strategy(df, keys)
-    if strategy == "window" and not keep_index:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
-    tagged, group_cols = _group_columns(df, keys)
-    indexed = sequential_index(tagged, [F.col(c) for c in group_cols] + list(order), name="_gidx")
-    firsts = indexed.groupBy(*group_cols).agg(F.min("_gidx").alias("_gfirst"))
-    out = indexed.join(firsts, group_cols).withColumn(name, F.col("_gidx") - F.col("_gfirst") + 1)
-    drop = group_cols + ["_gfirst"] + ([] if keep_index else ["_gidx"])
-    return out.drop(*drop)
+    by = [F.col(k) for k in keys] + list(order)
+    pieces = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = df.repartitionByRange(pieces, *by).sortWithinPartitions(*by).withColumn("_place", F.monotonically_increasing_id())
+    written = write_parquet(placed, new_location(df.sparkSession, "pieces"))
+    return written.withColumn("_piece", F.shiftright("_place", 33))  # the id's upper bits number the partition
 
 
-def sum_of_earlier_rows(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    value: str,
-    name: str,
-    strategy: str = "auto",
-    blocks: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over the earlier rows of the same group (0 for the first).
+def add_earlier_sums(placed: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add, per name in ``sums``, the sum of its value over earlier rows of the same group (0 for the first).
 
-    The distributed path cuts the global order into equal blocks: a window
-    per block gives running sums inside blocks, a small table of block
-    totals gives each block's offset, and subtracting the running total at
-    the group's first row leaves the sum within the group. ``strategy`` is
-    'auto' (measure), 'window' or 'spread'.
+    ``placed`` comes from :func:`sort_into_pieces`; rows may have been left out and columns
+    changed since. NULL keys form their own group.
     """
-    if strategy == "auto":
-        strategy = choose_strategy(df, keys)
-    if strategy == "window":
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.coalesce(F.sum(value).over(earlier), F.lit(0)))
-    spark = df.sparkSession
-    parts = blocks or 4 * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tagged, group_cols = _group_columns(df, keys)
-    indexed = sequential_index(tagged, [F.col(c) for c in group_cols] + list(order), name="_gidx")
-    total = indexed.count()
-    size = max(1, -(-total // parts))
-    indexed = indexed.withColumn("_blk", F.floor((F.col("_gidx") - 1) / size))
-    block_totals = indexed.groupBy("_blk").agg(F.sum(value).alias("_bt"))
-    before_block = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_totals.select("_blk", F.coalesce(F.sum("_bt").over(before_block), F.lit(0)).alias("_off"))
-    in_block = Window.partitionBy("_blk").orderBy("_gidx").rowsBetween(Window.unboundedPreceding, -1)
-    prefixed = (
-        indexed.join(F.broadcast(offsets), "_blk")
-        .withColumn("_prefix", F.col("_off") + F.coalesce(F.sum(value).over(in_block), F.lit(0)))
-    )
-    starts = prefixed.groupBy(*group_cols).agg(
-        F.min(F.struct(F.col("_gidx"), F.col("_prefix"))).getField("_prefix").alias("_start")
-    )
-    return (
-        prefixed.join(starts, group_cols)
-        .withColumn(name, F.col("_prefix") - F.col("_start"))
-        .drop(*group_cols, "_gidx", "_blk", "_off", "_prefix", "_start")
-    )
+    in_piece = Window.partitionBy("_piece", *keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_piece", *keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    carried = totals.select(
+        F.col("_piece").alias("_to"),
+        *(F.col(k).alias(f"_to_{k}") for k in keys),
+        *(F.sum(name).over(before).alias(f"_carried_{name}") for name in sums),
+        F.count(F.lit(1)).over(before).alias("_pieces"),
+    ).filter("_pieces > 0")
+    same = F.col("_piece") == F.col("_to")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_to_{k}"))
+    summed = placed.withColumns({name: F.coalesce(F.sum(value).over(in_piece), F.lit(0)) for name, value in sums.items()})
+    joined = summed.join(F.broadcast(carried), same, "left")
+    return joined.withColumns({name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}).drop(*carried.columns)
+
+
+def number_within_groups(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn") -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group of ``keys`` following ``order``."""
+    numbered = add_earlier_sums(sort_into_pieces(df, keys, order), keys, {name: F.lit(1)})
+    return numbered.withColumn(name, F.col(name) + 1).drop("_piece", "_place")
