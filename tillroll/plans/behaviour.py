@@ -3,7 +3,7 @@
 Receipts are counted once per id. Per-customer statistics use grouped
 aggregates (map-side partial steps) wherever the result does not depend on
 row order; order-dependent numbering of a group that may be huge uses
-:func:`tillroll.operators.grouping.number_within_groups`.
+:func:`tillroll.operators.ordering.sequential_index`.
 """
 
 from __future__ import annotations
