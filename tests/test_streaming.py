@@ -11,6 +11,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from builders import d, receipt, tables, ts
@@ -18,6 +19,7 @@ from tillroll.plans.maintenance import next_customers
 from tillroll.plans.quality import split_receipts
 from tillroll.sources.schemas import CUSTOMER_REQUESTS, RECEIPT_COLUMNS
 from tillroll.streaming.customers import resolve_customers, run_request_stream
+from tillroll.streaming.feeds import write_batch
 from tillroll.streaming.receipts import read_quarantine, read_table, run_receipt_stream
 
 RECEIPT_ARROW = pa.schema(
@@ -116,3 +118,11 @@ def test_request_stream_equals_batch_merge(spark):
     assert (rows[10].first_name, rows[11].first_name) == ("Ян", "Ия")
     report = spark.read.parquet(out + "/report")
     assert [r.seq for r in report.collect()] == [7]
+
+
+def test_few_rows_of_a_batch_are_found_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 8000, 1, 8)
+    found = rows.filter("id % 1000 = 0").withColumn("task", F.udf(lambda _: TaskContext.get().partitionId(), "int")("id"))
+    write_batch(found, str(tmp_path / "log"), 0)
+    written = spark.read.parquet(str(tmp_path / "log"))
+    assert written.select("task").distinct().count() == 8 and len(written.inputFiles()) == 1

@@ -46,9 +46,11 @@ def write_batch(df: DataFrame, log: str, batch_id: int, rows: int | None = None)
     of one file per state partition, so the log does not collect many tiny
     files over thousands of micro-batches. ``rows`` is an upper bound on
     the row count when the caller knows one; otherwise the rows are counted.
+    The rows are shuffled into their files: with ``coalesce`` the few writing tasks
+    would also read and join everything that the rows come from.
     """
     files = max(1, -(-(df.count() if rows is None else rows) // ROWS_PER_FILE))
-    df.coalesce(files).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    df.repartition(files).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
