@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -34,6 +35,14 @@ def test_sales_mart_shares_out_all_money(spark, data_root, scale):
             assert abs(amount - exact) <= Decimal("0.0100001")
 
 
+def test_sales_mart_shuffles_lines_and_receipts_once(spark, data_root, monkeypatch):
+    plans = []
+    monkeypatch.setattr(mart, "write_parquet", lambda df, _: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    mart.sales_mart(spark, os.path.join(data_root, "sf0.01"))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:receipt_)?id#", plans[0])) == 2
+    assert not re.search(r"Exchange hashpartitioning\((?:art_id|store_id)#\d+L?, \d+\)", plans[0])
+
+
 def test_returns_beyond_what_was_bought(spark):
     rows = [("a", "2025-01-01", 2), ("b", "2025-01-02", -3), ("c", "2025-01-03", 1), ("d", "2025-01-04", -1)]
     lines = [(i, ts(day), 1, 1, 7, m(str(q))) for i, day, q in rows]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.quality import split_lines, split_receipts
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.plans.quality import PRODUCT_ROWS, split_receipts, tag_lines
 from tillroll.sources.storage import new_location, write_parquet
 from tillroll.sources.tables import as_tables
 
@@ -35,11 +36,13 @@ def sales_mart(spark: SparkSession, source, output: str | None = None) -> DataFr
     """Write the sales table, one row per clean receipt line, and return it read back.
 
     A receipt without clean lines has one row without a product, so that the
-    amounts add up to the money of all clean receipts.
+    amounts add up to the money of all clean receipts. Receipts and lines are each
+    shuffled once, by receipt; products and stores are sent to them.
     """
     t = as_tables(spark, source)
     receipts, _ = split_receipts(t["receipts"])
-    lines, _ = split_lines(t["receipt_lines"], t["receipts"], t["products"])
+    # Lines without a kept receipt find no partner in the join with the receipts below.
+    lines = tag_lines(t["receipt_lines"], t["products"]).filter("reason is null")
 
     def names(table: str, key: str, name: str) -> DataFrame:
         return t[table].select(F.col("id").alias(key), F.col("name").alias(name))
@@ -54,8 +57,8 @@ def sales_mart(spark: SparkSession, source, output: str | None = None) -> DataFr
         .join(names("cities", "city_id", "city"), "city_id", "left")
         .join(names("store_formats", "format_id", "store_format"), "format_id", "left")
     )
-    sold = lines.select(F.col("id").alias("receipt_id"), "art_id", "qnty").join(products, "art_id", "left")
+    sold = lines.select(F.col("id").alias("receipt_id"), "art_id", "qnty").join(broadcast_if_small(products, PRODUCT_ROWS), "art_id", "left")
     heads = receipts.select(F.col("id").alias("receipt_id"), "dt", "customer_id", "store_id", "cheque_sum")
-    shared = share_receipt_money(heads.join(sold, "receipt_id", "left")).join(stores, "store_id", "left")
+    shared = share_receipt_money(heads.join(sold, "receipt_id", "left")).join(broadcast_if_small(stores), "store_id", "left")
     columns = ["receipt_id", "dt", "customer_id", "store_id", "city", "store_format", "art_id", "category", "brand", "qnty", "amount"]
     return write_parquet(shared.select(*columns), output or new_location(spark, "sales_mart"))

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import receipt_versions
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.shared_sql import with_clean
 from tillroll.sources.schemas import LINE_COLUMNS, RECEIPT_COLUMNS
 from tillroll.sources.storage import new_location, write_parquet
 from tillroll.sources.tables import as_tables
 
 REQUIRED_RECEIPT_VALUES = ["dt", "store_id", "cheque_sum"]
+#: Products that may be sent to every executor: a few short columns each.
+PRODUCT_ROWS = 5_000_000
 
 
 def _missing(cols: list[str]):
@@ -66,6 +69,17 @@ SELECT * FROM valid QUALIFY count(*) OVER (PARTITION BY id) = 1
 """
 
 
+def tag_lines(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct line rows with the ``reason`` that the line itself gives to reject it, or NULL.
+
+    The lines are dealt out by receipt once, for the comparison of rows and for what is joined by receipt after it.
+    """
+    product_ids = broadcast_if_small(products.select(F.col("id").alias("art_id"), F.lit(True).alias("_has_product")).distinct(), PRODUCT_ROWS)
+    reason = F.when(_missing(["dt", "qnty"]), "missing_value").when(F.col("_has_product").isNull(), "unknown_product")
+    lines = raw_lines.select(*LINE_COLUMNS).repartition("id").distinct()
+    return lines.join(product_ids, "art_id", "left").select(*LINE_COLUMNS, reason.alias("reason"))
+
+
 def split_lines(raw_lines: DataFrame, raw_receipts: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean lines, quarantine) for distinct line rows.
 
@@ -74,20 +88,8 @@ def split_lines(raw_lines: DataFrame, raw_receipts: DataFrame, products: DataFra
     """
     kept, _ = split_receipts(raw_receipts)
     receipt_ids = kept.select("id", F.lit(True).alias("_has_receipt"))
-    product_ids = products.select(F.col("id").alias("art_id"), F.lit(True).alias("_has_product")).distinct()
-    tagged = (
-        raw_lines.select(*LINE_COLUMNS)
-        .distinct()
-        .join(product_ids, "art_id", "left")
-        .join(receipt_ids, "id", "left")
-        .withColumn(
-            "reason",
-            F.when(_missing(["dt", "qnty"]), "missing_value")
-            .when(F.col("_has_product").isNull(), "unknown_product")
-            .when(F.col("_has_receipt").isNull(), "missing_receipt"),
-        )
-        .select(*LINE_COLUMNS, "reason")
-    )
+    reason = F.coalesce("reason", F.when(F.col("_has_receipt").isNull(), "missing_receipt"))
+    tagged = tag_lines(raw_lines, products).join(receipt_ids, "id", "left").select(*LINE_COLUMNS, reason.alias("reason"))
     return tagged.filter(F.col("reason").isNull()).select(*LINE_COLUMNS), tagged.filter(F.col("reason").isNotNull())
 
 
