@@ -13,11 +13,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm import language, toxicity
+from tillroll.llm import encoding, language, toxicity
 from tillroll.llm.decontamination import find_leaks
+from tillroll.llm.encoding import TokenCounter
 from tillroll.llm.packing import Packer, Piece, pack
 from tillroll.llm.personal_data import KINDS, LIKELY, find_personal_data, luhn, personal_data_by_document, spans_of
 from tillroll.llm.token_counts import TokenTotals, corpus_token_totals
@@ -103,6 +105,18 @@ def test_token_totals(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "v1", 2, 14)]
 
 
+def test_tokenizers_share_the_cut_texts(tokenizers_folder, monkeypatch):
+    paths = tuple(os.path.join(tokenizers_folder, f"{name}.json") for name in ("byte_bpe_50k", "word_bpe_49k"))
+    cuts, cut = [], encoding.piece_starts
+    monkeypatch.setattr(encoding, "piece_starts", lambda *a: cuts.append(a) or cut(*a))
+    counter = TokenCounter(paths)
+    for texts, at_most in ((["plain  words", None, "", "plain Übung\n\n5 a.b"], 1), (TEXTS, 2), ([None, ""], 1), ([], 1)):
+        cuts.clear()
+        counted = [n.tolist() for n in counter.count(pa.array(texts, pa.string()))]
+        assert counted == [[len(own.encode(t or "", add_special_tokens=False).ids) for t in texts] for own in map(Tokenizer.from_file, paths)]
+        assert len(cuts) <= at_most
+
+
 def test_corpus_token_totals(spark, tokenizers_folder, tmp_path):
     texts = ["one  two", "one  two", "a\n\nb ", None, None, "", "", "plain words", "ab " * 500]
     rows = [(i, text, source, lang) for i, (text, source, lang) in enumerate((t, s, n) for t in texts for s, n in (("x", "en"), (None, None)))]

@@ -17,9 +17,10 @@ from __future__ import annotations
 import array
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,36 @@ def piece_starts(data: np.ndarray, ends: np.ndarray, added: re.Pattern[bytes] |
     return np.flatnonzero(starts)
 
 
+class Pieces(NamedTuple):
+    """Texts cut into pieces: the distinct ones, which of them stands at each place, and at which place each text starts and ends."""
+
+    distinct: list[bytes]
+    each: np.ndarray
+    ends: np.ndarray
+
+
+def _pieces(data: np.ndarray, ends: np.ndarray, cuts: re.Pattern[bytes] | bool | None) -> Pieces:
+    starts = np.unique(ends) if cuts is True else piece_starts(data, ends, cuts)
+    column = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    coded = column.dictionary_encode()
+    # by way of numpy, as Arrow's own list of Python objects takes several times longer
+    return Pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), np.searchsorted(starts, ends))
+
+
+def _looked_up(slots: dict[bytes, int], pieces: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(slots.__getitem__, pieces), np.int64, len(pieces))
+
+
+def latin_words(pieces: list[bytes], apart: set[bytes]) -> tuple[list[bytes], list[bytes]]:
+    """The pieces that are one word of Latin letters, with or without a space before it, and all others, such as those in ``apart``."""
+    words, others = [], []
+    for piece in pieces:
+        text = piece.decode()
+        word = (text[1:] if text[0] == " " else text).isalpha() and max(text) <= "ÿ" and piece not in apart
+        (words if word else others).append(piece)
+    return words, others
+
+
 class Encoder:
     """Encodes columns of texts with one tokenizer file."""
 
@@ -100,7 +131,12 @@ class Encoder:
 
         signs = ByteLevel(add_prefix_space=False, use_regex=False)
         spelled = {ord(c): signs.pre_tokenize_str(c)[0][0] for c in [" ", *map(chr, range(0xAA, 0x100))]}
-        rules = (lambda word: word.translate(spelled), lambda word: word.strip().lower().translate(spelled))
+        space = spelled[ord(" ")]
+
+        def spell(word: str) -> str:
+            return word.replace(" ", space) if word.isascii() else word.translate(spelled)
+
+        rules = (spell, lambda word: spell(word.strip().lower()))
         for rule in rules:
             if all(
                 [t.id for t in self.tokenizer.model.tokenize(rule(word))] == self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -109,45 +145,91 @@ class Encoder:
                 return rule
         return None
 
+    def _words(self, words: list[bytes]) -> Iterator[list]:
+        """Tokens of each word, for a tokenizer with a word rule."""
+        return map(self.tokenizer.model.tokenize, map(self._by_word, map(bytes.decode, words)))
+
+    def _others(self, pieces: list[bytes]) -> Iterator[list[int]]:
+        """Ids of each other piece."""
+        for at in range(0, len(pieces), 10_000):
+            some = [p.decode() for p in pieces[at : at + 10_000]]
+            yield from (e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces and keep their ids."""
-        words, kept, others = [], [], []
-        rule, tokenize = self._by_word, self.tokenizer.model.tokenize
-        for piece in pieces:
-            text = piece.decode()
-            if rule and piece not in self._added_tokens and (text[1:] if text[0] == " " else text).isalpha() and max(text) <= "ÿ":
-                words.append(piece)
-                kept.append([t.id for t in tokenize(rule(text))])
-            else:
-                others.append(piece)
-        for at in range(0, len(others), 10_000):
-            some = [p.decode() for p in others[at : at + 10_000]]
-            kept += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        words, others = latin_words(pieces, self._added_tokens) if self._by_word else ([], pieces)
+        kept = [[t.id for t in tokens] for tokens in self._words(words)] if words else []
+        kept += self._others(others)
         self._slots.update(zip(words + others, range(len(self._slots), len(self._slots) + len(pieces)), strict=True))
         self._ids.extend(chain.from_iterable(kept))
         self._starts.extend((self._starts[-1] + np.cumsum([len(ids) for ids in kept], dtype=np.int64)).tolist())
 
+    def _cuts(self, data: np.ndarray) -> re.Pattern[bytes] | bool | None:
+        """What decides where these bytes are cut, besides the bytes: added tokens found there, True for whole texts, else None."""
+        return self._whole or (self._added if self._added and self._added.search(data.tobytes()) else None)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start and end."""
         data, ends = flat(texts)
-        starts = np.unique(ends) if self._whole else piece_starts(data, ends, self._added)
-        if len(starts) < 2:
-            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        column = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-        coded = column.dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
+        pieces = _pieces(data, ends, self._cuts(data))
         if len(self._slots) > KEPT_PIECES:
             self._clear()
-        if new := [p for p in pieces if p not in self._slots]:
+        if new := [p for p in pieces.distinct if p not in self._slots]:
             self._learn(new)
-        slots = np.array(itemgetter(*pieces, pieces[0])(self._slots)[:-1], np.int64)
+        slots = _looked_up(self._slots, pieces.distinct)
         first = np.array(self._starts, np.int64)
         start, length = first[slots], first[slots + 1] - first[slots]
-        each = coded.indices.to_numpy()
-        lengths = length[each]
-        ids = np.array(self._ids, np.uint32)[spread(start[each], lengths)]
-        before = np.concatenate(([0], np.cumsum(lengths)))
-        return ids, before[np.searchsorted(starts, ends)]
+        lengths = length[pieces.each]
+        ids = np.array(self._ids, np.uint32)[spread(start[pieces.each], lengths)]
+        return ids, np.concatenate(([0], np.cumsum(lengths)))[pieces.ends]
+
+
+class TokenCounter:
+    """Counts the tokens of texts by several tokenizer files at once.
+
+    The tokenizers share the cut pieces and the table of known ones, which holds counts only.
+    """
+
+    def __init__(self, paths: tuple[str, ...]):
+        self.encoders = [Encoder(path) for path in paths]
+        self._added_tokens = set().union(*(e._added_tokens for e in self.encoders))
+        self._clear()
+
+    def _clear(self) -> None:
+        self._slots: dict[bytes, int] = {}
+        self._counts = [array.array("q") for _ in self.encoders]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        words, others = latin_words(pieces, self._added_tokens)
+        self._slots.update(zip(words + others, range(len(self._slots), len(self._slots) + len(pieces)), strict=True))
+        for own, counts in zip(self.encoders, self._counts, strict=True):
+            counts.extend(map(len, own._words(words) if own._by_word else own._others(words)))
+            counts.extend(map(len, own._others(others)))
+
+    def count(self, texts: pa.Array) -> list[np.ndarray]:
+        """The number of tokens of each text, by each tokenizer."""
+        data, ends = flat(texts)
+        if len(self._slots) > KEPT_PIECES:
+            self._clear()
+        cut: dict[re.Pattern[bytes] | bool | None, tuple[Pieces, np.ndarray]] = {}
+        found = []
+        for number, own in enumerate(self.encoders):
+            cuts = own._cuts(data)
+            if cuts not in cut:
+                pieces = _pieces(data, ends, cuts)
+                if new := [p for p in pieces.distinct if p not in self._slots]:
+                    self._learn(new)
+                cut[cuts] = pieces, _looked_up(self._slots, pieces.distinct)[pieces.each]
+            pieces, slots = cut[cuts]
+            lengths = np.array(self._counts[number], np.int64)[slots]
+            found.append(np.diff(np.concatenate(([0], np.cumsum(lengths)))[pieces.ends]))
+        return found
+
+
+@lru_cache(maxsize=1)
+def token_counter(paths: tuple[str, ...]) -> TokenCounter:
+    """The counter of this process for some tokenizer files."""
+    return TokenCounter(paths)
 
 
 @lru_cache(maxsize=2)

@@ -18,12 +18,11 @@ from functools import reduce
 from operator import and_
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.encoding import ENCODED_BYTES, encoder, tokenizer_path
+from tillroll.llm.encoding import ENCODED_BYTES, token_counter, tokenizer_path
 from tillroll.llm.filters import row_id
 from tillroll.llm.texts import blocks, read_table
 from tillroll.sources.storage import new_location, write_parquet
@@ -40,10 +39,10 @@ def count_tokens(documents: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, size=ENCODED_BYTES):
-            for version, path in tokenizers.items():
-                _, ends = encoder(path).encode(batch.column("text"))
-                columns = [batch.column(c) for c in ("doc_id", "source", "lang")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([version] * batch.num_rows), pa.array(np.diff(ends))], ["doc_id", *GROUP, "n_tokens"])
+            columns = [batch.column(c) for c in ("doc_id", "source", "lang")]
+            counts = token_counter(tuple(tokenizers.values())).count(batch.column("text"))
+            for version, n_tokens in zip(tokenizers, counts, strict=True):
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([version] * batch.num_rows), pa.array(n_tokens)], ["doc_id", *GROUP, "n_tokens"])
 
     texts = documents.select("doc_id", "text", *(F.col(c).cast("string") for c in ("source", "lang")))
     return texts.mapInArrow(counted, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, source string, lang string, tokenizer string, n_tokens long")
@@ -120,7 +119,8 @@ def corpus_token_totals(spark: SparkSession, folder: str, tokenizers: dict[str,
     counts = write_parquet(count_tokens(rows, tokenizers), new_location(spark, "token_counts"))
     copies = write_parquet(exact_copies(documents), new_location(spark, "exact_copies"))
     tidy = F.trim(F.regexp_replace("text", r"\s+", " "))
-    untidy = rows.join(copies, "doc_id", "left_anti").filter(F.col("text") != tidy).withColumn("text", tidy)
+    # Finding what ``tidy`` would change takes less than making it twice.
+    untidy = rows.join(copies, "doc_id", "left_anti").filter(F.col("text").rlike(r"^\s|\s\z|\s\s|[\t-\r]")).withColumn("text", tidy)
     old = counts.select("doc_id", "tokenizer", F.col("n_tokens").alias("old_tokens")).dropDuplicates(["doc_id", "tokenizer"])
 
     totals = TokenTotals(spark, new_location(spark, "token_totals"))
